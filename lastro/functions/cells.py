@@ -42,11 +42,12 @@ MISSING_MARKERS = (
 FOOTER_PHRASES = ("Total", "Nenhum Filtro Aplicado", "Filtros Aplicados")
 
 _NUMBER = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+_PLAIN_NUMBER = r"^-?[0-9]++\.?+[0-9]*+\z"
 _SERIAL = r"^ *[0-9]{1,5}(?:\.[0-9]+)? *\z"
 _TIME = r"(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?"
 _ISO = rf"^ *(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}{_TIME} *\z"
 _DAY_FIRST = rf"^ *([0-9]{{1,2}})/([0-9]{{1,2}})/((?!0000)[0-9]{{4}})({_TIME}) *\z"
-_DOTS_AND_BLANKS = r"[. \t\r\n\xA0]"
+_BLANKS = " \t\r\n\N{NO-BREAK SPACE}"
 
 
 def is_missing(cell: str) -> Column:
@@ -61,17 +62,16 @@ def is_footer(date_cell: str) -> Column:
 
 def is_number(cell: str) -> Column:
     """Whether the cell is a dot-decimal number of any size."""
-    return F.col(cell).rlike(_NUMBER)
+    return F.expr(_is_number(f"`{cell}`"))
 
 
 def is_large_number(cell: str) -> Column:
     """Whether the cell is a number of a billion or more, which a spreadsheet would reformat."""
-    size = f"abs(try_cast(`{cell}` AS double))"
-    # A long run of nines rounds to a billion as a double; its first digit gives it away.
-    return F.expr(
-        f"`{cell}` RLIKE r'{_NUMBER}' "
-        f"AND ({size} > 1e9 OR ({size} = 1e9 AND `{cell}` RLIKE '^[^1-9]*1'))"
-    )
+    cell = f"`{cell}`"
+    # Only numbers reach the cast, because a cast that fails costs an exception.
+    size = f"abs(CAST(IF({_is_number(cell)}, {cell}, '0') AS double))"
+    # A long run of nines becomes a billion as a double; its first digit gives it away.
+    return F.expr(f"{size} > 1e9 OR ({size} = 1e9 AND {cell} RLIKE '^[^1-9]*1')")
 
 
 def text(cell: str) -> Column:
@@ -81,8 +81,12 @@ def text(cell: str) -> Column:
 
 def advisor(cell: str) -> Column:
     """An advisor code: ``123``, ``123.0`` and ``A123`` are all ``A123``; other text stays."""
-    code = rf"regexp_replace({cell}, r'^([0-9]+)(?:\.0)?\z', 'A$1')"
-    return F.expr(f"IF({_missing(cell)}, NULL, {code})")
+    return F.expr(
+        rf"""CASE
+            WHEN {cell} RLIKE r'^[0-9]+(?:\.0)?\z' THEN 'A' || substring_index({cell}, '.', 1)
+            WHEN NOT {_missing(cell)} THEN {cell}
+        END"""
+    )
 
 
 def number(cell: str, sql_type: str = MONEY) -> Column:
@@ -92,28 +96,27 @@ def number(cell: str, sql_type: str = MONEY) -> Column:
 
 def whole(cell: str) -> Column:
     """A number whose value is an integer: ``12.0`` is 12, ``1.5`` is null."""
-    value = _decimal(cell, "decimal(38,19)")
     digits = f"trim(BOTH '0' FROM regexp_replace({cell}, '[eE].*|[^0-9]', ''))"
     # A bigint has at most 19 significant digits. More of them, or a zero that has any, mean
     # that the decimal only looks whole because it was rounded.
+    is_whole = f"n % 1 = 0 AND length({digits}) <= IF(n = 0, 0, 19)"
+    any_whole = _let(
+        "n", _decimal(cell, "decimal(38,19)"), f"IF({is_whole}, try_cast(n AS bigint), NULL)"
+    )
     return F.expr(
-        rf"""CASE
-            WHEN {cell} RLIKE r'^[0-9]{{1,18}}(?:\.0)?\z'
-                THEN CAST(substring_index({cell}, '.', 1) AS bigint)
-            WHEN {value} % 1 = 0 AND length({digits}) <= IF({value} = 0, 0, 19)
-                THEN try_cast({value} AS bigint)
-        END"""
+        rf"""IF({cell} RLIKE r'^[0-9]{{1,18}}(?:\.0)?\z',
+            CAST(substring_index({cell}, '.', 1) AS bigint), {any_whole})"""
     )
 
 
 def reais(cell: str) -> Column:
     """Brazilian currency: ``-R$ 1.234,56`` is -1234.56 and ``1.234`` is 1234."""
-    return F.expr(_decimal(_from_brazilian(cell, r"R\$"), MONEY))
+    return F.expr(_brazilian_decimal(cell, "R$", MONEY))
 
 
 def percent(cell: str) -> Column:
     """A Brazilian percentage as a fraction: ``12,5%`` and ``12,5`` are 0.125."""
-    hundredths = _decimal(_from_brazilian(cell, "%"), "decimal(18,6)")
+    hundredths = _brazilian_decimal(cell, "%", "decimal(18,6)")
     return F.expr(f"CAST({hundredths} * 0.01 AS {RATE})")
 
 
@@ -136,15 +139,33 @@ def _missing(cell: str) -> str:
     return f"({cell} IS NULL OR {cell} IN ({markers}))"
 
 
-def _from_brazilian(cell: str, unit_pattern: str) -> str:
-    return f"replace(regexp_replace({cell}, r'{unit_pattern}|{_DOTS_AND_BLANKS}', ''), ',', '.')"
+def _is_number(cell: str) -> str:
+    # Whatever a number can start with sorts before the colon, which rules out most text cheaply.
+    return f"({cell} < ':' AND {cell} RLIKE r'{_NUMBER}')"
+
+
+def _brazilian_decimal(cell: str, unit: str, sql_type: str) -> str:
+    for ignored in (unit, ".", *_BLANKS):
+        cell = f"replace({cell}, '{ignored}', '')"
+    return _let("digits", f"replace({cell}, ',', '.')", _decimal("digits", sql_type))
 
 
 def _decimal(digits: str, sql_type: str) -> str:
-    # The size is checked as a double first: given 1e-999999999, even try_cast to a decimal
+    # An exponent is sized up as a double first: given 1e-999999999, even try_cast to a decimal
     # would spell out every digit and take the task down.
-    size = f"abs(try_cast({digits} AS double))"
-    return f"""CASE WHEN {digits} RLIKE r'{_NUMBER}' THEN CASE
-        WHEN {size} BETWEEN 1e-20 AND 1e20 THEN try_cast({digits} AS {sql_type})
-        WHEN {size} < 1 THEN CAST(0 AS {sql_type})
+    size = "abs(try_cast(written AS double))"
+    any_number = f"""CASE WHEN written RLIKE r'{_NUMBER}' THEN CASE
+        WHEN {size} < 1e-20 THEN CAST(0 AS {sql_type})
+        WHEN {size} < 1e20 THEN try_cast(written AS {sql_type})
     END END"""
+    return f"""IF({digits} RLIKE r'{_PLAIN_NUMBER}',
+        try_cast({digits} AS {sql_type}), {_let("written", digits, any_number)})"""
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``, computed once.
+
+    The lambda also keeps the cleaning out of whole-stage code generation, on purpose: for dozens
+    of columns that yields one method too large for the JVM to compile, which runs at half speed.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.operators.relational import attach, union_all
+from lastro.operators.ordered import BLOCK, Ordered, running_max
+from lastro.operators.relational import union_all
 
 
 def join_as_of(
-    events: DataFrame, histories: Mapping[str, DataFrame], key: str, day: str
+    events: DataFrame, histories: Mapping[str, DataFrame], key: str, day: str, event_id: str
 ) -> DataFrame:
     """Give each event, per history, its key's latest entry on or before the event's day.
 
@@ -19,15 +20,14 @@ def join_as_of(
     fields order its entries in time. The result has that struct, or null without a match. Null
     keys and null days match nothing.
 
-    All sides shrink to one row per key and day first, so the window sees at most a calendar's
-    worth of rows for a key, however many events or entries it has.
+    Events and entries are merged into one timeline per key, along which the latest entry is
+    carried forward. That takes one shuffle and never pairs an event with several entries.
     """
-    days = (
-        union_all([events.select(key, day), *histories.values()])
-        .where(F.col(key).isNotNull() & F.col(day).isNotNull())
-        .groupBy(key, day)
-        .agg(*(F.max(name).alias(name) for name in histories))
+    entries = (
+        history.where(F.isnotnull(key) & F.isnotnull(day)).withColumn("_tie", F.xxhash64(name))
+        for name, history in histories.items()
     )
-    so_far = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
-    known = days.withColumns({name: F.last(name, True).over(so_far) for name in histories})
-    return attach(events, known, [key, day])
+    # Entries have no event id, so they sort before the events of their day.
+    timeline = Ordered.by(union_all([events, *entries]), [key], [day, event_id, "_tie"])
+    carried = timeline.with_running(**{name: running_max(name) for name in histories}).rows
+    return carried.where(F.isnotnull(event_id)).drop("_tie", BLOCK)

@@ -11,6 +11,7 @@ a retried task computes the same thing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -22,7 +23,7 @@ from pyspark.sql.types import ArrayType
 from lastro import settings
 from lastro.operators.relational import attach
 
-BLOCK = "block"
+BLOCK = "_block"
 
 _MAX_BLOCKS = 16_384
 _BLOCKS_PER_PARTITION = 4
@@ -43,133 +44,132 @@ def running_sum(value: Column | str) -> Running:
     return Running(F.sum(value).over, F.sum(value), F.sum, _plus)
 
 
+def running_count() -> Running:
+    """The row's place in its group, from 1."""
+    return running_sum(F.lit(1))
+
+
 def running_max(value: Column | str) -> Running:
     """The greatest non-null value up to and including the row."""
     return Running(F.max(value).over, F.max(value), F.max, F.greatest)
 
 
 def rank() -> Running:
-    """One plus the number of rows strictly before the row."""
+    """One plus the number of rows strictly before the row, so that ties share a rank."""
     return Running(lambda window: F.rank().over(window).cast("bigint"), F.count("*"), F.sum, _plus)
 
 
 @dataclass(frozen=True, eq=False)
 class Ordered:
-    """Rows in groups, each in ascending order with nulls first, with their ``block`` column."""
+    """Rows in groups, each in ascending order with nulls first, with a helper column ``BLOCK``."""
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    borders: Column | None
-    subkeys: Sequence[str] = ()
+    in_cut_group: Column | None = None
 
     @classmethod
     def by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
         """Size up the groups and cut the large ones. Materialize costly ``rows`` beforehand."""
         place = F.struct(*keys, *order)
-        borders, count = _find_borders(rows.select(place.alias("place")), keys)
-        block = _borders_up_to(place, borders, count) if count else F.lit(0)
-        return cls(rows.withColumn(BLOCK, block), keys, order, borders)
+        cuts = _find_cuts(rows.select(place.alias("place")), keys)
+        if cuts is None:
+            return cls(rows.withColumn(BLOCK, F.lit(0)), keys, order)
+        return cls(rows.withColumn(BLOCK, cuts.block_of(place)), keys, order, cuts.in_cut_group)
 
     def within(self, **subkeys: Column) -> Ordered:
-        """Add columns whose values form subgroups, in each of which later figures start afresh."""
-        return replace(self, rows=self.rows.withColumns(subkeys), subkeys=[*self.subkeys, *subkeys])
+        """Divide the groups further, by new columns that never decrease along the order."""
+        return replace(self, rows=self.rows.withColumns(subkeys), keys=[*self.keys, *subkeys])
 
     def with_running(self, **figures: Running) -> Ordered:
         """Add one column per figure. Calls can be chained without shuffling the rows again."""
         so_far = (
-            Window.partitionBy(*self._group, BLOCK)
+            Window.partitionBy(*self.keys, BLOCK)
             .orderBy(*self.order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         rows = self.rows.withColumns({name: f.inside(so_far) for name, f in figures.items()})
-        if self.borders is None:
+        if self.in_cut_group is None:
             return replace(self, rows=rows)
-        carried = attach(rows, F.broadcast(self._carry(figures)), [*self._group, BLOCK])
-        whole = {name: f.combine(F.col(name), F.col("carry")[name]) for name, f in figures.items()}
-        return replace(self, rows=carried.withColumns(whole).drop("carry"))
-
-    @property
-    def _group(self) -> list[str]:
-        return [*self.keys, *self.subkeys]
-
-    @property
-    def is_cut(self) -> Column:
-        """Whether a row's group has been cut into blocks."""
-        cut = F.lit(False)
-        if self.borders is not None:
-            for border in (F.get(self.borders, F.col(BLOCK) - 1), F.get(self.borders, BLOCK)):
-                in_group = border.isNotNull()
-                for key in self.keys:
-                    in_group &= border[key].eqNullSafe(F.col(key))
-                cut |= in_group
-        return cut
+        carried = attach(rows, F.broadcast(self._carry(figures)), [*self.keys, BLOCK])
+        whole = {name: f.combine(F.col(name), F.col("_carry")[name]) for name, f in figures.items()}
+        return replace(self, rows=carried.withColumns(whole).drop("_carry"))
 
     def _carry(self, figures: dict[str, Running]) -> DataFrame:
         """For each block that continues a group, the figures over the group's earlier blocks.
 
-        Only one group can continue across a border, so there are at most ``_MAX_BLOCKS`` rows.
+        Only one group can continue across a border, so there is at most one row per border.
         """
-        before = Window.partitionBy(*self._group).orderBy(BLOCK)
+        before = Window.partitionBy(*self.keys).orderBy(BLOCK)
         before = before.rowsBetween(Window.unboundedPreceding, -1)
         carry = (f.over_blocks(name).over(before).alias(name) for name, f in figures.items())
         return (
-            self.rows.where(self.is_cut)
-            .groupBy(*self._group, BLOCK)
+            self.rows.where(self.in_cut_group)
+            .groupBy(*self.keys, BLOCK)
             .agg(*(f.of_block.alias(name) for name, f in figures.items()))
-            .withColumns({"carry": F.struct(*carry), "earlier_blocks": F.count("*").over(before)})
+            .withColumns({"_carry": F.struct(*carry), "earlier_blocks": F.count("*").over(before)})
             .where(F.col("earlier_blocks") > 0)
-            .select(*self._group, BLOCK, "carry")
+            .select(*self.keys, BLOCK, "_carry")
         )
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Number all rows consecutively from ``first``, along an order that has no ties."""
-    ranked = Ordered.by(rows, [], order).with_running(row_rank=rank()).rows
-    return ranked.withColumn(name, F.col("row_rank") + (first - 1)).drop("row_rank", BLOCK)
+    counted = Ordered.by(rows, [], order).with_running(_nth=running_count()).rows
+    return counted.withColumn(name, F.col("_nth") + (first - 1)).drop("_nth", BLOCK)
 
 
 def _plus(own: Column, carried: Column) -> Column:
     return F.coalesce(own + carried, own, carried)
 
 
-def _find_borders(places: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int]:
-    """A sorted array of evenly spaced places inside the groups that outgrow a block."""
+class _Cuts(NamedTuple):
+    borders: Column
+    size: int
+    in_cut_group: Column
+
+    def block_of(self, place: Column) -> Column:
+        """The number of borders up to a place, by binary search.
+
+        The search is one expression. As a chain of columns, the optimizer would inline each step
+        into the next, and take time exponential in their number.
+        """
+
+        def advance(passed: Column, step: Column) -> Column:
+            reached = F.get(self.borders, passed + step - 1) <= place
+            return F.when(reached, passed + step).otherwise(passed)
+
+        steps = [1 << bit for bit in reversed(range(self.size.bit_length()))]
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def _find_cuts(places: DataFrame, keys: Sequence[str]) -> _Cuts | None:
+    """A sorted array of evenly spaced places inside the groups that outgrow a block, if any do."""
     spark = places.sparkSession
-    size = places.count()
+    rows = places.count()
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = min(
-        -(-size // settings.block_rows(spark)), _BLOCKS_PER_PARTITION * partitions, _MAX_BLOCKS
-    )
+    most_blocks = min(_BLOCKS_PER_PARTITION * partitions, _MAX_BLOCKS)
+    blocks = min(math.ceil(rows / settings.block_rows(spark)), most_blocks)
     if blocks <= 1:
-        return None, 0
-
-    sample_size = min(size, blocks * _SAMPLES_PER_BLOCK)
+        return None
+    sample_size = min(rows, blocks * _SAMPLES_PER_BLOCK)
     stride = sample_size // blocks
 
+    def group_of(place: Column) -> Column:
+        return F.xxhash64(F.lit(0), *(place[key] for key in keys))
+
     def ends_a_block(place: Column, index: Column) -> Column:
-        keep = (index % stride == 0) & (index > 0)
-        for key in keys:
-            keep &= place[key].eqNullSafe(F.get("sample", index - stride)[key])
-        return keep
+        same_group = group_of(place) == group_of(F.get("sample", index - stride))
+        return (index > 0) & (index % stride == 0) & same_group
 
-    as_json, count = (
-        places.sample(sample_size / size, seed=0)
+    as_json, groups = (
+        places.sample(sample_size / rows, seed=0)
         .agg(F.sort_array(F.collect_list("place")).alias("sample"))
         .select(F.filter("sample", ends_a_block).alias("borders"))
-        .select(F.to_json("borders"), F.size("borders"))
+        .select(F.to_json("borders"), F.transform("borders", group_of))
         .first()
     )
-    if count == 0:
-        return None, 0
-    return F.from_json(F.lit(as_json), ArrayType(places.schema["place"].dataType)), count
-
-
-def _borders_up_to(place: Column, borders: Column, count: int) -> Column:
-    """How many borders lie at or before a place, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(count.bit_length()))))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(borders, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    if not groups:
+        return None
+    borders = F.from_json(F.lit(as_json), ArrayType(places.schema["place"].dataType))
+    return _Cuts(borders, len(groups), F.xxhash64(F.lit(0), *keys).isin(set(groups)))

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.operators.ordered import Ordered, running_max, running_sum
+from lastro.operators.ordered import Ordered, running_count, running_max, running_sum
 from lastro.operators.relational import attach, union_all
 from lastro.runtime import materialize
 
@@ -42,7 +42,7 @@ def restarting_sums(
         (F.col("end.level") - F.col("level")).alias("run_sum"),
         (F.col("end.nth") - F.col("nth")).alias("run_rows"),
     )
-    numbered = Ordered.by(runs, [key], order).with_running(run=running_sum(F.lit(1))).rows
+    numbered = Ordered.by(runs, [key], order).with_running(run=running_count()).rows
     return numbered.select(key, *order, "run", "run_sum", "run_rows")
 
 
@@ -54,7 +54,7 @@ def _records(
     spikes = spike.cast("int")
     counted = Ordered.by(rows, [key], order).with_running(spikes=running_sum(spikes))
     segments = counted.within(segment=F.col("spikes") - spikes)
-    summed = segments.with_running(level=running_sum(value), nth=running_sum(F.lit(1)))
+    summed = segments.with_running(level=running_sum(value), nth=running_count())
     record = (F.col("level") == F.col("highest")) & (F.col("level") >= threshold)
     candidates = summed.with_running(highest=running_max("level")).rows.where(spike | record)
     return candidates.select(key, "segment", "nth", "level", value, *order)

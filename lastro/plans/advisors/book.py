@@ -10,6 +10,7 @@ from lastro.functions.clients import is_set, month_if_set, person_type
 from lastro.functions.dates import months_from
 from lastro.operators.quantiles import approximate_percentiles
 from lastro.plans.clients.history import monthly_positions
+from lastro.runtime import materialize
 from lastro.schema import CLIENT, CUSTODY, MONTH, REVENUE, TOTAL
 
 _PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -19,19 +20,32 @@ def custody_cube(positions: DataFrame) -> DataFrame:
     """Accounts, custody and revenue per month, by every subset of segment, type and profession.
 
     ``rolled_up`` adds 4, 2 and 1 for those of the three that a row is not grouped by.
+
+    A distinct count over the cube would shuffle every row eight times. But a client with a single
+    row in a month cannot be counted twice, so such clients are simply added up beforehand, and
+    only the others enter the cube by name.
     """
     dimensions = ["segmento", "tipo_pessoa", "profissao"]
     subsets = [
         [MONTH, *(name for bit, name in enumerate(dimensions) if mask >> bit & 1)]
         for mask in range(2 ** len(dimensions))
     ]
+    dated = positions.where(F.isnotnull(MONTH)).withColumn("tipo_pessoa", person_type())
+    recurring = materialize(dated.groupBy(MONTH, CLIENT).count().where(F.col("count") > 1))
+    recurs = F.isnotnull("count")
+    cells = (
+        dated.join(recurring, [MONTH, CLIENT], "left")
+        .groupBy(MONTH, *dimensions, F.when(recurs, F.col(CLIENT)).alias("recurring_client"))
+        .agg(
+            F.count(F.when(~recurs, F.col(CLIENT))).alias("single_clients"),
+            *(F.sum(amount).alias(amount) for amount in (CUSTODY, REVENUE)),
+        )
+    )
     return (
-        positions.where(F.isnotnull(MONTH))
-        .withColumn("tipo_pessoa", person_type())
-        .groupingSets(subsets, MONTH, *dimensions)
+        cells.groupingSets(subsets, MONTH, *dimensions)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
-            F.count_distinct(CLIENT).alias("accounts"),
+            (F.sum("single_clients") + F.count_distinct("recurring_client")).alias("accounts"),
             total(CUSTODY).alias("net_total"),
             total(REVENUE).alias("receita_bruta_total"),
         )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lastro.feeds import FEEDS
 from lastro.operators.relational import union_all
 from lastro.plans.audits import records, totals
+from lastro.runtime import concurrently
 from lastro.sources.tables import Tables
 
 
@@ -29,7 +30,9 @@ def custody_continuity(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_rows_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows that are stored more than once, and how much they inflate the reports."""
     tables = Tables(spark, folder)
-    return union_all(records.repeated_rows(tables.read(feed.table), feed) for feed in FEEDS)
+    return union_all(
+        concurrently(spark, lambda f: records.repeated_rows(tables.read(f.table), f), FEEDS)
+    )
 
 
 def unmatched_accounts(spark: SparkSession, folder: str) -> DataFrame:

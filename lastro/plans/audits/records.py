@@ -10,14 +10,22 @@ from lastro.functions.amounts import or_zero, total
 from lastro.functions.dates import month_of, months_from
 from lastro.operators.relational import union_all
 from lastro.plans.clients.history import client_timeline, monthly_positions
+from lastro.runtime import materialize
 from lastro.schema import CLIENT, CUSTODY, MONTH, TOTAL
 
 
 def repeated_rows(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Each group of rows that differ only in their id, and what its copies add to the reports."""
+    """Each group of rows that differ only in their id, and what its copies add to the reports.
+
+    A hash of three columns first finds the rows that may have a copy. Only those are compared in
+    full, so most of a wide table is never shuffled.
+    """
+    hashed = rows.withColumn("hash", F.xxhash64(CLIENT, feed.dated_by, feed.amount))
+    shared = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     excess = (F.col("copies") - 1).cast("decimal(17,0)") * or_zero(feed.amount)
     return (
-        rows.groupBy(*feed.columns)
+        hashed.join(shared, "hash", "semi")
+        .groupBy(*feed.columns)
         .agg(
             F.min("id").alias("first_id"),
             F.max("id").alias("last_id"),

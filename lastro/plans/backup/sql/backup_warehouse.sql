@@ -1,6 +1,7 @@
 WITH per_table AS (
-    SELECT table_name, count(id) AS n, count(DISTINCT day) AS days, count(id) - count(day) AS undated
-    FROM (VALUES ('tb_positivador'), ('tb_ordens_rf'), ('tb_ordens_rv'), ('tb_saldo')) f (table_name)
+    SELECT table_name, count(id) AS n, count(DISTINCT day) AS days,
+           count(id) - count(day) AS undated
+    FROM unnest(['tb_positivador', 'tb_ordens_rf', 'tb_ordens_rv', 'tb_saldo']) f (table_name)
     LEFT JOIN {{fact_rows}} USING (table_name)
     GROUP BY ALL
     UNION ALL SELECT 'tb_profissao', count(*), 0, 0 FROM tb_profissao

@@ -1,6 +1,8 @@
 WITH placed AS (
-    SELECT *, (1 + (row_number() OVER (PARTITION BY data_ordem ORDER BY id) - 1) // 1048575)::INTEGER
-        AS piece
+    SELECT
+        *,
+        (1 + (row_number() OVER (PARTITION BY data_ordem ORDER BY id) - 1) // 1048575)::INTEGER
+            AS piece
     FROM tb_ordens_rf
     WHERE data_ordem IS NOT NULL
 ),

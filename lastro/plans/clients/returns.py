@@ -30,7 +30,7 @@ def money_weighted_return(positions: DataFrame) -> DataFrame:
         .agg(
             F.min(valued).alias("opening"),
             F.max(valued).alias("closing"),
-            F.collect_list(F.struct(month, or_zero(INFLOW).alias("inflow"))).alias("history"),
+            F.map_from_entries(F.collect_list(F.struct(month, INFLOW))).alias("inflows"),
         )
         .where(F.col("closing.month") > F.col("opening.month"))
     )
@@ -44,28 +44,25 @@ def money_weighted_return(positions: DataFrame) -> DataFrame:
 
 
 def _cash_flows() -> Column:
-    """A span's non-zero flows in time order: the opening, the inflows, and minus the closing."""
+    """One flow per month of a span: the opening, then the inflows, the last less the closing."""
     first, last = F.col("opening.month"), F.col("closing.month")
 
-    def flow(entry: Column) -> Column:
+    def flow(month: Column) -> Column:
+        inflow = or_zero(F.try_element_at("inflows", month))
         amount = (
-            F.when(entry["month"] == first, F.col("opening.value"))
-            .when(entry["month"] == last, entry["inflow"] - F.col("closing.value"))
-            .when(entry["month"].between(first, last), entry["inflow"])
+            F.when(month == first, F.col("opening.value"))
+            .when(month == last, inflow - F.col("closing.value"))
+            .otherwise(inflow)
         )
         # As whole numbers the amounts are exact, so a root right at a bound is seen as such.
-        whole = (amount * 10_000).cast("double")
-        return F.struct(entry["month"].alias("month"), whole.alias("amount"))
+        return (amount * 10_000).cast("double")
 
-    return F.filter(F.transform(F.sort_array("history"), flow), lambda f: f["amount"] != 0)
+    return F.transform(F.sequence(first, last), flow)
 
 
 def _surplus(growth: Column) -> Column:
-    """The flows compounded at ``growth`` to whichever end keeps the powers from overflowing."""
-    end = F.try_element_at("flows", F.when(growth > 1, 1).otherwise(-1))["month"]
-    return F.aggregate(
-        "flows", F.lit(0.0), lambda so_far, f: so_far + f["amount"] * growth ** (end - f["month"])
-    )
+    """What is left at the end of the span if the flows compound at ``growth``."""
+    return F.aggregate("flows", F.lit(0.0), lambda balance, flow: balance * growth + flow)
 
 
 def _bisect() -> Column:

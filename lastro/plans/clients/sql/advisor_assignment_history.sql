@@ -5,7 +5,8 @@ SELECT codigo_cliente, min(data_referencia) AS valid_from,
 FROM (
     SELECT *,
            row_number() OVER (PARTITION BY codigo_cliente ORDER BY data_referencia)
-           - row_number() OVER (PARTITION BY codigo_cliente, codigo_assessor ORDER BY data_referencia)
+           - row_number()
+               OVER (PARTITION BY codigo_cliente, codigo_assessor ORDER BY data_referencia)
                AS run
     FROM {{monthly_positions}}
     WHERE codigo_assessor IS NOT NULL

@@ -1,6 +1,7 @@
 WITH projected AS (
     SELECT *, date_trunc('month', data_saldo)::DATE AS data_referencia,
-           list_transform([1, 2, 3, 4], lambda n: coalesce(list_sum([d0, d1, d2, d3][:n]), 0)) AS cash
+           list_transform([1, 2, 3, 4], lambda n: coalesce(list_sum([d0, d1, d2, d3][:n]), 0))
+               AS cash
     FROM tb_saldo
     WHERE codigo_cliente IS NOT NULL AND data_saldo IS NOT NULL
     QUALIFY row_number()

@@ -5,7 +5,8 @@ WITH RECURSIVE dated AS MATERIALIZED (
     WHERE data_posicao IS NOT NULL
 ),
 walk AS (
-    SELECT *, inflow::DECIMAL(30,4) AS accumulated, 1::BIGINT AS rows_taken FROM dated WHERE step = 1
+    SELECT *, inflow::DECIMAL(30,4) AS accumulated, 1::BIGINT AS rows_taken
+    FROM dated WHERE step = 1
     UNION ALL
     SELECT d.*,
            d.inflow + if(greatest(w.inflow, w.accumulated) >= 300000, 0, w.accumulated),

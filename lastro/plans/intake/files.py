@@ -13,7 +13,7 @@ from lastro.schema import FILE, MODIFIED
 
 NAME_DATE = "data_dados"
 
-# File systems round modification times, so a file counts as changed only beyond one second.
+# File systems blur modification times, so a file counts as changed only beyond one second.
 _TOLERANCE_MICROS = 1_000_000
 
 

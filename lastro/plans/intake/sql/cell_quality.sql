@@ -1,9 +1,12 @@
 WITH written AS (
     SELECT 'positivador' AS kind, linha, nome_arquivo, modificado_em, to_json(r) AS cells
     FROM raw_positivador r
-    UNION ALL SELECT 'ordens_rf', linha, nome_arquivo, modificado_em, to_json(r) FROM raw_ordens_rf r
-    UNION ALL SELECT 'ordens_rv', linha, nome_arquivo, modificado_em, to_json(r) FROM raw_ordens_rv r
-    UNION ALL SELECT 'saldo', linha, nome_arquivo, modificado_em, to_json(r) FROM raw_saldo r
+    UNION ALL SELECT 'ordens_rf', linha, nome_arquivo, modificado_em, to_json(r)
+    FROM raw_ordens_rf r
+    UNION ALL SELECT 'ordens_rv', linha, nome_arquivo, modificado_em, to_json(r)
+    FROM raw_ordens_rv r
+    UNION ALL SELECT 'saldo', linha, nome_arquivo, modificado_em, to_json(r)
+    FROM raw_saldo r
 ),
 typed AS (
     SELECT 'positivador' AS kind, linha, to_json(t) AS meanings FROM {{typed_positivador}} t

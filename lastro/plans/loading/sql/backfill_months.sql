@@ -1,4 +1,6 @@
-WITH chosen AS (SELECT *, 'tb_' || kind AS table_name FROM {{deliveries}} WHERE newest_of_month AND due)
+WITH chosen AS (
+    SELECT *, 'tb_' || kind AS table_name FROM {{deliveries}} WHERE newest_of_month AND due
+)
 SELECT table_name, data_referencia, nome_arquivo, modificado_em, count(*) AS row_count,
        count(DISTINCT codigo_cliente) AS accounts, sum(amount)::DECIMAL(30,4) AS amount
 FROM (

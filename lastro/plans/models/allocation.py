@@ -71,7 +71,8 @@ def _best_centres(points: DataFrame, k: int) -> list[Point]:
     vectors = points.select(array_to_vector(F.array(*ASSET_CLASSES)).alias("features"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, maxIter=50, tol=1e-3).fit(vectors)
+        # The default solver fails when it finds fewer than k different points to start from.
+        return KMeans(k=k, seed=seed, maxIter=50, tol=1e-3, solver="row").fit(vectors)
 
     models = concurrently(points.sparkSession, fit, range(_STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -48,7 +48,8 @@ def _cases(positions: DataFrame) -> DataFrame:
     year = last_positions(12)
     earned = F.col(REVENUE).cast("double")
     earned_on = F.when(earned.isNotNull(), F.greatest(CUSTODY, "net_em_m_1").cast("double"))
-    usual_yield = ratio(F.sum(F.when(earned_on > 0, earned)).over(year), F.sum(earned_on).over(year))
+    on_custody = F.when(earned_on > 0, earned)
+    usual_yield = ratio(F.sum(on_custody).over(year), F.sum(earned_on).over(year))
     custody = F.last(F.col(CUSTODY).cast("double"), ignorenulls=True).over(year)
     features = earned, F.avg(earned).over(year), usual_yield * custody, custody / 10_000
     return (

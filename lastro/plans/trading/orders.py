@@ -76,7 +76,9 @@ def frequent_tickers(rv_orders: DataFrame, share: float = FREQUENT_SHARE) -> Dat
     )
 
 
-def orders_as_of_snapshot(orders: DataFrame, positions: DataFrame, balances: DataFrame) -> DataFrame:
+def orders_as_of_snapshot(
+    orders: DataFrame, positions: DataFrame, balances: DataFrame
+) -> DataFrame:
     """Each order with its client's position and balance as last reported by the order's day."""
 
     def history(rows: DataFrame, name: str, dated_by: str, *columns: str) -> DataFrame:
@@ -88,7 +90,7 @@ def orders_as_of_snapshot(orders: DataFrame, positions: DataFrame, balances: Dat
         "balance": history(balances, "balance", "data_saldo", "saldo_total"),
     }
     position, balance = F.col("position"), F.col("balance")
-    return join_as_of(orders, histories, CLIENT, "data_ordem").select(
+    return join_as_of(orders, histories, CLIENT, "data_ordem", "id").select(
         "id",
         CLIENT,
         "data_ordem",

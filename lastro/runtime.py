@@ -57,6 +57,11 @@ def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[
         return [future.result() for future in started]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """``concurrently`` for different actions."""
+    return concurrently(spark, lambda step: step(), steps)
+
+
 def utc_now() -> datetime:
     """The current time in UTC, without a zone, as the ledger and the load log store it."""
     return datetime.now(timezone.utc).replace(tzinfo=None)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ _STAGING = "_staging"
 _REPLACED = "_replaced"
 _RENAMES = "renames.json"
 
+# Threads of one job can stage side by side, but must not take each other for a stopped job.
+_publishing = RLock()
+
 
 class Stage:
     """Outputs in the making, in ``folder``, under the relative paths they will be published at."""
@@ -62,7 +66,7 @@ class Stage:
 def staged(spark: SparkSession, root: str) -> Iterator[Stage]:
     """Give a block a stage in ``root``. If the block raises, nothing is published."""
     target = Folder(spark, root)
-    finish_interrupted(target)
+    finish_publishing(target)
     name = f"{utc_now():%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
     home = f"{_STAGING}/{name}"
     target.make_temporary(home)
@@ -74,9 +78,9 @@ def staged(spark: SparkSession, root: str) -> Iterator[Stage]:
         target.remove_temporary()
         raise
     target.keep(home)
-    target.write_text(f"{home}/{_RENAMES}", json.dumps(renames))
-    for source, destination in renames:
-        target.move(source, destination)
+    with _publishing:
+        target.write_text(f"{home}/{_RENAMES}", json.dumps(renames))
+        finish_publishing(target)
     target.remove_temporary()
 
 
@@ -96,13 +100,12 @@ def publish_tables(root: str, tables: Mapping[str, DataFrame]) -> dict[str, Data
     }
 
 
-def finish_interrupted(target: Folder) -> None:
-    """Make the remaining renames of any job that stopped while it was publishing."""
-    for name in target.names(_STAGING):
-        note = f"{_STAGING}/{name}/{_RENAMES}"
-        if not target.exists(note):
-            continue
-        for source, destination in json.loads(target.read_text(note)):
-            if not target.exists(destination):
-                target.move(source, destination)
-        target.move(note, f"{note}.done")
+def finish_publishing(target: Folder) -> None:
+    """Make the renames that are noted and not made yet, by this job or by one that stopped."""
+    with _publishing:
+        notes = (f"{_STAGING}/{name}/{_RENAMES}" for name in target.names(_STAGING))
+        for note in filter(target.exists, notes):
+            for source, destination in json.loads(target.read_text(note)):
+                if not target.exists(destination):
+                    target.move(source, destination)
+            target.move(note, f"{note}.done")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastro.runtime import small_frame
 from lastro.schema import MONTH, Table
-from lastro.sources.staging import Stage, finish_interrupted, staged
+from lastro.sources.staging import Stage, finish_publishing, staged
 from lastro.sources.tables import Tables
 
 # Spark's name for the partition of null values.
@@ -22,7 +22,7 @@ class Warehouse(Tables):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        finish_interrupted(self.folder)
+        finish_publishing(self.folder)
 
     @contextmanager
     def change(self) -> Iterator[Change]:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from lastro.feeds import FEEDS, Feed
 from lastro.functions.cells import MISSING_MARKERS
+from lastro.operators.partitioning import task_count
 from lastro.schema import FILE, LINE, MODIFIED
 from lastro.sources.xlsx import DAMAGE, Cells, first_sheet
 
@@ -74,13 +75,9 @@ def file_rows(sheet_rows: DataFrame) -> DataFrame:
 
 def _unpack(files: DataFrame, layout: _Layout | None) -> DataFrame:
     # Unpacking costs far more than moving the bytes, so files are dealt out to all cores.
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
+    dealt = files.select(FILE, MODIFIED, "kind", "conteudo").repartition(task_count(files), FILE)
     schema = StructType.fromDDL(_SHEET_ROWS)
-    return (
-        files.select(FILE, MODIFIED, "kind", "conteudo")
-        .repartition(tasks, FILE)
-        .mapInArrow(partial(_unpack_files, layout, to_arrow_schema(schema)), schema)
-    )
+    return dealt.mapInArrow(partial(_unpack_files, layout, to_arrow_schema(schema)), schema)
 
 
 def _unpack_files(

@@ -57,7 +57,13 @@ _PLACE = {"data_posicao": "timestamp_ntz", "id": "bigint"}
 MILESTONE_PROGRESS = KeyedTable(
     Table(
         "milestone_progress",
-        {CLIENT: "bigint", "row_count": "bigint", "total_inflow": TOTAL, MILESTONE: "date", **_PLACE},
+        {
+            CLIENT: "bigint",
+            "row_count": "bigint",
+            "total_inflow": TOTAL,
+            MILESTONE: "date",
+            **_PLACE,
+        },
     ),
     keys=[CLIENT],
     order=["row_count"],

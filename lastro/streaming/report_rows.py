@@ -53,36 +53,45 @@ def _apply(feed: Feed, change: Change, raw: DataFrame, _batch_number: int) -> No
         return
     kept = {m for m in before.keys() & after.keys() if _file(before[m]) == _file(after[m])}
     taken, given_up = after.keys() - kept, before.keys() - after.keys()
+    holders = [(*_file(holder), month) for month, holder in after.items()]
+    one_per_month = F.broadcast(
+        small_frame(warehouse.spark, holders, {**DELIVERY_COLUMNS, MONTH: "date"})
+    )
 
-    # A delivery's month never moves back, so rows before its month in this batch never count.
-    fresh = cleaning.rows_in_month(raw, feed, seen.select(*DELIVERY, MONTH))
-    highest_id, candidates, restored = warehouse.max_id(feed.table), fresh, []
+    highest_id = warehouse.max_id(feed.table)
     if feed.holds_orders:
-        received, displaced = _received(feed), _displaced(feed)
-        change.append(received, fresh)
-        fresh = change.written(received)
-        candidates = union_all([warehouse.read(received), fresh])
-        restored = [warehouse.read(displaced).where(in_months(given_up))]
-        highest_id = max(highest_id, warehouse.max_id(displaced))
-        if first_taken := after.keys() - before.keys():
-            stored = warehouse.read(feed.table).where(in_months(first_taken))
-            change.replace_partitions(displaced, stored, first_taken)
-
-    holders = [(*_file(holder), month) for month, holder in after.items()]
-    one_per_month = small_frame(warehouse.spark, holders, {**DELIVERY_COLUMNS, MONTH: "date"})
+        fresh = _keep_for_later(change, feed, raw, seen, after.keys() - before.keys())
+        received = union_all([warehouse.read(_received(feed)), fresh])
+        restored = [warehouse.read(_displaced(feed)).where(in_months(given_up))]
+        highest_id = max(highest_id, warehouse.max_id(_displaced(feed)))
+    else:
+        fresh = received = cleaning.rows_in_month(raw, feed, one_per_month)
+        restored = []
     shift = highest_id + 1 - min(holder.first_line for holder in after.values())
 
     def held_in(rows: DataFrame, months: set[date]) -> DataFrame:
-        held = rows.join(F.broadcast(one_per_month), [*DELIVERY, MONTH], "semi")
-        return held.where(in_months(months)).withColumn("id", F.col(LINE) + shift)
+        held = rows.where(in_months(months)).join(one_per_month, [*DELIVERY, MONTH], "semi")
+        return held.withColumn("id", F.col(LINE) + shift)
 
     if taken or given_up:
-        rows = union_all([held_in(candidates, taken), *restored])
+        rows = union_all([held_in(received, taken), *restored])
         change.replace_partitions(feed.table, rows, taken | given_up)
     if kept:
         change.append(feed.table, held_in(fresh, kept))
 
 
+def _keep_for_later(
+    change: Change, feed: Feed, raw: DataFrame, seen: DataFrame, first_taken: set[date]
+) -> DataFrame:
+    """Save a batch's typed orders, and return them; save the stored rows that they displace."""
+    if first_taken:
+        stored = change.warehouse.read(feed.table).where(in_months(first_taken))
+        change.replace_partitions(_displaced(feed), stored, first_taken)
+    # A delivery's month never moves back, so rows before its month in this batch never count.
+    change.append(_received(feed), cleaning.rows_in_month(raw, feed, seen.select(*DELIVERY, MONTH)))
+    return change.written(_received(feed))
+
+
 def _holders(sightings: DataFrame) -> dict[date, Row]:
     """The newest delivery of each month."""
     deliveries = sightings.groupBy(*DELIVERY).agg(
