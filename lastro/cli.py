@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastro.catalog import all_queries
 from lastro.feeds import FEEDS, WAREHOUSE_TABLES
-from lastro.plans.backup import copies, restore
+from lastro.plans.backup import copies
+from lastro.plans.backup.restore import restore
 from lastro.plans.backup.run import back_up
 from lastro.plans.loading import inboxes, loader, setup
 from lastro.plans.reports.views import publish_views
@@ -89,7 +90,7 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace tables by their backup."""
     warehouse = Warehouse(spark, args.warehouse)
     for name in args.tables:
-        restore.restore(warehouse, _TABLES[name], args.backup, args.format)
+        restore(warehouse, _TABLES[name], args.backup, args.format, full_only=args.full_only)
     _show(setup.inventory(warehouse).orderBy(1, 2))
 
 
@@ -144,10 +145,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_cluster)
 
     backup, restoring = command(_backup), command(_restore)
-    for sub, formats in ((backup, copies.FORMATS), (restoring, restore.FORMATS)):
+    for sub in (backup, restoring):
         sub.add_argument("backup", help="the backup folder")
-        sub.add_argument("--format", choices=formats, default="parquet")
+        sub.add_argument("--format", choices=copies.FORMATS, default="parquet")
     restoring.add_argument("--tables", nargs="+", choices=_TABLES, default=list(_TABLES))
+    restoring.add_argument("--full-only", action="store_true", help="ignore the daily copies")
 
     sql, query = command(_sql), command(_query)
     sql.add_argument("statement")

@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType
 
 from lastro import settings
 from lastro.operators.relational import attach
+from lastro.runtime import estimated_bytes
 
 BLOCK = "_block"
 
@@ -146,10 +147,14 @@ class _Cuts(NamedTuple):
 def _find_cuts(places: DataFrame, keys: Sequence[str]) -> _Cuts | None:
     """A sorted array of evenly spaced places inside the groups that outgrow a block, if any do."""
     spark = places.sparkSession
+    block_rows = settings.block_rows(spark)
+    # A row takes at least a byte, so there is no need to count an input this small.
+    if estimated_bytes(places) <= block_rows:
+        return None
     rows = places.count()
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     most_blocks = min(_BLOCKS_PER_PARTITION * partitions, _MAX_BLOCKS)
-    blocks = min(math.ceil(rows / settings.block_rows(spark)), most_blocks)
+    blocks = min(math.ceil(rows / block_rows), most_blocks)
     if blocks <= 1:
         return None
     sample_size = min(rows, blocks * _SAMPLES_PER_BLOCK)

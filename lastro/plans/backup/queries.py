@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.feeds import FEEDS, RF_ORDERS, WAREHOUSE_TABLES
+from lastro.feeds import BALANCES, FEEDS, RF_ORDERS, WAREHOUSE_TABLES
 from lastro.functions.amounts import or_zero
 from lastro.operators.relational import union_all
 from lastro.plans.backup import copies, large_numbers, restore, run
@@ -61,8 +61,20 @@ def detect_large_number_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def restore_from_backup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A restore drill: back up the fixed-income orders as CSV and rebuild them from the files."""
-    table, root = RF_ORDERS.table, output or scratch_folder(spark, "drill")
-    orders, backup = Tables(spark, folder).rf_orders, f"{root}/backup"
-    copies.write_full_copy(orders, table, backup, "csv")
-    copies.write_daily_copies(orders, table, backup, "csv")
-    return restore.restore(Warehouse(spark, f"{root}/restored"), table, backup, "csv")
+    return _drill(Tables(spark, folder), RF_ORDERS.table, output, "csv")
+
+
+def restore_from_workbooks(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """A restore drill for spreadsheets: back up the balances as xlsx and rebuild them from it."""
+    return _drill(Tables(spark, folder), BALANCES.table, output, "xlsx")
+
+
+def _drill(tables: Tables, table: Table, output: str | None, file_format: str) -> DataFrame:
+    spark = tables.spark
+    root = output or scratch_folder(spark, "drill")
+    rows, backup = tables.read(table), f"{root}/backup"
+    writers = copies.write_full_copy, copies.write_daily_copies
+    concurrently(spark, lambda write: write(rows, table, backup, file_format), writers)
+    return restore.restore(Warehouse(spark, f"{root}/restored"), table, backup, file_format)

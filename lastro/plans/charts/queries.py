@@ -19,6 +19,11 @@ def masked_advisor_report(spark: SparkSession, folder: str) -> DataFrame:
     return masking.masked_report(_frozen_report(spark, folder))
 
 
+def masked_report_preview(spark: SparkSession, folder: str, rows: int = 5) -> DataFrame:
+    """The first rows of the masked advisor report, as a glimpse of its layout."""
+    return masked_advisor_report(spark, folder).orderBy(*monthly.BY_ADVISOR).limit(rows)
+
+
 def masked_position_export(spark: SparkSession, folder: str) -> DataFrame:
     """All position rows with coded keys and masked amounts, for showing data at client level."""
     return masking.masked_positions(Tables(spark, folder).positions)

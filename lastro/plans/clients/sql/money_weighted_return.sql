@@ -9,7 +9,7 @@ spans AS (
     GROUP BY codigo_cliente
     HAVING months > 0
 ),
-terms (codigo_cliente, amount, power) AS MATERIALIZED (
+flows (codigo_cliente, amount, power) AS (
     SELECT codigo_cliente, opening * 10000, months FROM spans
     UNION ALL SELECT codigo_cliente, -closing * 10000, 0 FROM spans
     UNION ALL
@@ -18,6 +18,10 @@ terms (codigo_cliente, amount, power) AS MATERIALIZED (
     FROM spans JOIN positions USING (codigo_cliente)
     WHERE data_referencia > first_month AND data_referencia <= last_month
 ),
+-- Flows of one month are netted as decimals; as doubles they would cancel with a loss of digits.
+terms AS MATERIALIZED (
+    SELECT codigo_cliente, power, sum(amount) AS amount FROM flows GROUP BY ALL
+),
 halving (codigo_cliente, step, low, high) AS (
     SELECT codigo_cliente, 0, 0.5::DOUBLE, 2::DOUBLE
     FROM terms

@@ -92,6 +92,11 @@ def clean_balances(spark: SparkSession, folder: str) -> DataFrame:
     return _cleaned(spark, folder, BALANCES)
 
 
+def rejected_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw position rows that no load would take, with the reason, to send to the broker."""
+    return cleaning.rejected_rows(Tables(spark, folder).read(POSITIONS.raw), POSITIONS)
+
+
 def cell_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How many values each delivery loses to cleaning, column by column, with an example."""
     tables = Tables(spark, folder)

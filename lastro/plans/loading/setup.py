@@ -25,12 +25,10 @@ def create_tables(
     """
 
     def create(table: Table) -> None:
-        change.overwrite(table, (source or warehouse).read(table), rebalance=True)
-
-    absent = [table for table in tables if not warehouse.has(table)]
-    if absent:
         with warehouse.change() as change:
-            concurrently(warehouse.spark, create, absent)
+            change.overwrite(table, (source or warehouse).read(table), rebalance=True)
+
+    concurrently(warehouse.spark, create, [table for table in tables if not warehouse.has(table)])
 
 
 def warehouse_from(source: Tables, root: str | None, tables: Iterable[Table] = ()) -> Warehouse:

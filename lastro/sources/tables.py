@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,8 +54,17 @@ class Tables:
         return f"SELECT {columns} FROM parquet.`{location}`"
 
     def max_id(self, table: Table) -> int:
-        """The greatest id in a table, or 0 if it is empty."""
-        return self.read(table).agg(F.max("id")).first()[0] or 0
+        """The greatest id in a table, or 0 if it is empty.
+
+        In a table stored by month, the latest month is asked first. With its answer as a lower
+        bound, Parquet statistics rule out nearly all the rest unread.
+        """
+        rows = self.read(table)
+        months = re.findall(rf"{MONTH}=([-\d]+)", " ".join(self.folder.names(table.folder)))
+        if months:
+            at_least = rows.where(F.col(MONTH) == max(months)).agg(F.max("id")).first()[0]
+            rows = rows if at_least is None else rows.where(F.col("id") >= at_least)
+        return rows.agg(F.max("id")).first()[0] or 0
 
     @property
     def positions(self) -> DataFrame:

@@ -70,10 +70,13 @@ class Change:
             self.overwrite(table, rows)
             return
         written = self._write(table, rows)
-        files = self.stage.folder.names(written)
-        if table.partitioned_by:
-            files = [f"{p}/{f}" for p in files for f in self.stage.folder.names(f"{written}/{p}")]
-        self._place({f"{written}/{name}": f"{table.folder}/{name}" for name in files})
+        additions = []
+        for name in self.stage.folder.names(written):
+            if table.partitioned_by and self.warehouse.folder.exists(f"{table.folder}/{name}"):
+                additions += (f"{name}/{f}" for f in self.stage.folder.names(f"{written}/{name}"))
+            else:
+                additions.append(name)
+        self._place({f"{written}/{name}": f"{table.folder}/{name}" for name in additions})
 
     def withdraw(self, *tables: Table) -> None:
         """Leave these tables as they are, whatever this change has written to them."""

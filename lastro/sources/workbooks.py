@@ -6,20 +6,20 @@ be split, but it holds at most 1,048,576 rows, so the work is spread by file.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Set
 from functools import partial
-from itertools import islice
+from itertools import islice, starmap
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lastro.feeds import FEEDS, Feed
-from lastro.functions.cells import MISSING_MARKERS
+from lastro.functions.cells import MISSING_MARKERS, whole
 from lastro.operators.partitioning import task_count
-from lastro.schema import FILE, LINE, MODIFIED
+from lastro.schema import FILE, LINE, MODIFIED, Table
 from lastro.sources.xlsx import DAMAGE, Cells, first_sheet
 
 # Tells number cells from text cells, for each field of the feed. The two differ: as currency,
@@ -49,7 +49,7 @@ def read_cells(files: DataFrame) -> DataFrame:
 
 def read_fields(files: DataFrame) -> DataFrame:
     """Like ``read_cells``, but a sheet row has the cells of its feed's fields, in their order."""
-    return _unpack(files, _as_feed)
+    return _unpack(files, partial(_as_listed, _HEADERS))
 
 
 def read_headers(files: DataFrame) -> DataFrame:
@@ -57,6 +57,26 @@ def read_headers(files: DataFrame) -> DataFrame:
     return _unpack(files, None)
 
 
+def read_exported(files: DataFrame, table: Table) -> DataFrame:
+    """The rows of workbooks that hold a table under its own column names.
+
+    Nothing is lenient here: ``N/A`` is text, and an unreadable file, an absent column or a cell
+    that does not fit its type fails the read.
+    """
+    layout = partial(_as_listed, {table.name: list(table.columns)})
+    rows = _unpack(files.withColumn("kind", F.lit(table.name)), layout, frozenset())
+    lacks_columns = F.size(F.array_except(F.lit(list(table.columns)), "headers")) > 0
+    damaged = F.raise_error(F.concat(FILE, F.lit(f" is not an intact copy of {table.name}")))
+    is_data = F.when(F.col("sheet_row") > 1, True).when(lacks_columns, damaged)
+
+    def typed(name: str, sql_type: str) -> Column:
+        value = whole(name) if sql_type == "bigint" else F.col(name).try_cast(sql_type)
+        return F.when(F.isnotnull(name), F.coalesce(value, damaged)).alias(name)
+
+    texts = {name: F.get("texts", index) for index, name in enumerate(table.columns)}
+    return rows.where(is_data).withColumns(texts).select(*starmap(typed, table.columns.items()))
+
+
 def raw_rows(fields: DataFrame, feed: Feed) -> DataFrame:
     """One feed's rows of ``read_fields`` in the layout of its raw table, plus ``number_cells``."""
     return fields.where((F.col("kind") == feed.kind) & (F.col("sheet_row") > 1)).selectExpr(
@@ -73,33 +93,39 @@ def file_rows(sheet_rows: DataFrame) -> DataFrame:
     return sheet_rows.where(F.col("sheet_row") == 1)
 
 
-def _unpack(files: DataFrame, layout: _Layout | None) -> DataFrame:
+def _unpack(files: DataFrame, layout: _Layout | None, missing: Set[str] = _MISSING) -> DataFrame:
     # Unpacking costs far more than moving the bytes, so files are dealt out to all cores.
     dealt = files.select(FILE, MODIFIED, "kind", "conteudo").repartition(task_count(files), FILE)
     schema = StructType.fromDDL(_SHEET_ROWS)
-    return dealt.mapInArrow(partial(_unpack_files, layout, to_arrow_schema(schema)), schema)
+    rows_of = partial(_sheet_rows, layout, missing)
+    return dealt.mapInArrow(partial(_unpack_files, rows_of, to_arrow_schema(schema)), schema)
 
 
 def _unpack_files(
-    layout: _Layout | None, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    rows_of: Callable[[str, bytes], Iterator[tuple]],
+    schema: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file in zip(*batch.columns, strict=True):
-            *origin, content = (value.as_py() for value in file)
+            name, modified, kind, content = (value.as_py() for value in file)
+            origin = name, modified, kind
             # Nothing is passed on before the whole file has proved readable.
             try:
-                rows = ((*origin, False, *row) for row in _sheet_rows(content, origin[2], layout))
+                rows = ((*origin, False, *row) for row in rows_of(kind, content))
                 unpacked = list(_in_batches(rows, schema))
             except DAMAGE:
                 unpacked = _in_batches(iter([(*origin, True, 1, [], [], None, None)]), schema)
             yield from unpacked
 
 
-def _sheet_rows(content: bytes, kind: str, layout: _Layout | None) -> Iterator[tuple]:
+def _sheet_rows(
+    layout: _Layout | None, missing: Set[str], kind: str, content: bytes
+) -> Iterator[tuple]:
     headers: dict[int, str] = {}
     arrange = None
     for number, cells in first_sheet(content):
-        filled = {column: cell for column, cell in cells.items() if cell[0] not in _MISSING}
+        filled = {column: cell for column, cell in cells.items() if cell[0] not in missing}
         if number == 1:
             headers = {column: text for column, (text, _) in sorted(filled.items())}
         elif filled and layout:
@@ -112,9 +138,11 @@ def _as_found(kind: str, headers: dict[int, str]) -> Callable[[Cells], tuple]:
     return lambda cells: (list(cells), [headers.get(c) for c in cells], *zip(*cells.values()))
 
 
-def _as_feed(kind: str, headers: dict[int, str]) -> Callable[[Cells], tuple]:
+def _as_listed(
+    wanted: Mapping[str, list[str]], kind: str, headers: dict[int, str]
+) -> Callable[[Cells], tuple]:
     leftmost = {header: column for column, header in reversed(headers.items())}
-    columns = [leftmost.get(header) for header in _HEADERS[kind]]
+    columns = [leftmost.get(header) for header in wanted[kind]]
     return lambda cells: (None, None, *zip(*(cells.get(c, (None, False)) for c in columns)))
 
 
