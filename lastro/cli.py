@@ -8,7 +8,6 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro.catalog import all_queries
@@ -18,6 +17,7 @@ from lastro.plans.backup.restore import restore
 from lastro.plans.backup.run import back_up
 from lastro.plans.loading import inboxes, loader, setup
 from lastro.plans.reports.views import publish_views
+from lastro.runtime import start_session
 from lastro.sources.landing import watch_landing_folder
 from lastro.sources.tables import Tables
 from lastro.sources.warehouse import Warehouse
@@ -37,9 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lastro").setLevel(logging.INFO)
-    conf = SparkConf().set("spark.ui.enabled", "false").setAll(args.conf)
-    spark = SparkSession.builder.appName(f"lastro {args.command}").config(conf=conf).getOrCreate()
-    return args.action(spark, args) or 0
+    return args.action(start_session(f"lastro {args.command}", args.conf), args) or 0
 
 
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -74,9 +74,12 @@ class Ordered:
         """Size up the groups and cut the large ones. Materialize costly ``rows`` beforehand."""
         place = F.struct(*keys, *order)
         cuts = _find_cuts(rows.select(place.alias("place")), keys)
-        if cuts is None:
+        if cuts:
+            return cls(rows.withColumn(BLOCK, cuts.block_of(place)), keys, order, cuts.in_cut_group)
+        if keys:
             return cls(rows.withColumn(BLOCK, F.lit(0)), keys, order)
-        return cls(rows.withColumn(BLOCK, cuts.block_of(place)), keys, order, cuts.in_cut_group)
+        # All rows fit one block. Saying so spares the log Spark's warning about such windows.
+        return cls(rows.repartition(1).withColumn(BLOCK, F.spark_partition_id()), keys, order)
 
     def within(self, **subkeys: Column) -> Ordered:
         """Divide the groups further, by new columns that never decrease along the order."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastro.operators.components import connected_components
@@ -10,6 +10,9 @@ from lastro.operators.relational import attach
 from lastro.runtime import materialize
 from lastro.schema import CLIENT
 
+# This affects only the cost of finding the links, never the holders.
+_ANCHORS_PER_NAME = 3
+
 
 def linked_accounts(positions: DataFrame, balances: DataFrame) -> DataFrame:
     """Each account with the least account of its holder and the holder's number of accounts.
@@ -40,18 +43,30 @@ def linked_accounts(positions: DataFrame, balances: DataFrame) -> DataFrame:
 
 
 def _links(names: DataFrame, births: DataFrame) -> DataFrame:
-    """Edges that connect the accounts of each name and birth date: a star, never all pairs.
+    """Enough edges to connect the accounts of each name and birth date, and never all pairs.
 
     A catch-all account can have a great many names and birth dates, far too many to combine. So
-    for each name, the account with most birth dates is its anchor and is not combined with them:
-    the other accounts' dates are looked up among its own. An unshared name costs nothing.
+    each name's few accounts with most birth dates are its anchors, and are not combined with it.
+    An account is compared with an anchor once, however many names they share, by looking up its
+    dates among the anchor's. The other accounts of a name are grouped by date as usual.
     """
     named = attach(names, births.groupBy(CLIENT).count(), [CLIENT], "inner")
-    anchors = named.groupBy("name").agg(F.max(F.struct("count", CLIENT))[CLIENT].alias("anchor"))
-    others = attach(named, anchors, ["name"], "inner").where(F.col(CLIENT) != F.col("anchor"))
-    identities = materialize(others.join(births, CLIENT))
+    shared = names.groupBy("name").count().where(F.col("count") > 1).select("name")
+    named = materialize(attach(named, shared, ["name"], "inner"))
+
+    weight = F.struct("count", CLIENT)
+    place = F.row_number().over(Window.partitionBy("name").orderBy(weight.desc()))
+    anchors = named.withColumn("place", place).where(F.col("place") <= _ANCHORS_PER_NAME)
+    to_anchor = (
+        attach(named, anchors.select("name", weight.alias("heavier")), ["name"], "inner")
+        .where(weight < F.col("heavier"))
+        .select(CLIENT, F.col("heavier")[CLIENT].alias("anchor"))
+        .distinct()
+        .join(births, CLIENT)
+        .join(births.toDF("anchor", "day"), ["anchor", "day"], "semi")
+    )
 
-    to_anchor = identities.join(births.toDF("anchor", "day"), ["anchor", "day"], "semi")
+    identities = named.join(anchors, ["name", CLIENT], "anti").join(births, CLIENT)
     hubs = identities.groupBy("name", "day").agg(F.min(CLIENT).alias("hub"))
     to_hub = attach(identities, hubs, ["name", "day"], "inner")
     return to_anchor.select(CLIENT, "anchor").union(to_hub.select(CLIENT, "hub"))

@@ -50,7 +50,7 @@ class Workbooks:
         return report_files(self._files).where(F.col("kind") == feed.kind).select(FILE, MODIFIED)
 
     def open(self, feed: Feed, name: str, modified: datetime) -> DataFrame | None:
-        fields = materialize(workbooks.read_fields(report_files(self._fetch(name))))
+        fields = materialize(workbooks.read_fields(report_files(self._fetch(name)), tasks=1))
         if workbooks.file_rows(fields).where(~F.col("unreadable")).isEmpty():
             return None
         return workbooks.raw_rows(fields, feed)

@@ -21,6 +21,18 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 
+def start_session(name: str, settings: Iterable[tuple[str, str]] = ()) -> SparkSession:
+    """A session for jobs that run many small actions. Any other session will do as well."""
+    options = {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **dict(settings),
+    }
+    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -47,9 +47,9 @@ def read_cells(files: DataFrame) -> DataFrame:
     return _unpack(files, _as_found)
 
 
-def read_fields(files: DataFrame) -> DataFrame:
+def read_fields(files: DataFrame, tasks: int | None = None) -> DataFrame:
     """Like ``read_cells``, but a sheet row has the cells of its feed's fields, in their order."""
-    return _unpack(files, partial(_as_listed, _HEADERS))
+    return _unpack(files, partial(_as_listed, _HEADERS), tasks=tasks)
 
 
 def read_headers(files: DataFrame) -> DataFrame:
@@ -93,9 +93,12 @@ def file_rows(sheet_rows: DataFrame) -> DataFrame:
     return sheet_rows.where(F.col("sheet_row") == 1)
 
 
-def _unpack(files: DataFrame, layout: _Layout | None, missing: Set[str] = _MISSING) -> DataFrame:
+def _unpack(
+    files: DataFrame, layout: _Layout | None, missing: Set[str] = _MISSING, tasks: int | None = None
+) -> DataFrame:
     # Unpacking costs far more than moving the bytes, so files are dealt out to all cores.
-    dealt = files.select(FILE, MODIFIED, "kind", "conteudo").repartition(task_count(files), FILE)
+    tasks = tasks or task_count(files)
+    dealt = files.select(FILE, MODIFIED, "kind", "conteudo").repartition(tasks, FILE)
     schema = StructType.fromDDL(_SHEET_ROWS)
     rows_of = partial(_sheet_rows, layout, missing)
     return dealt.mapInArrow(partial(_unpack_files, rows_of, to_arrow_schema(schema)), schema)

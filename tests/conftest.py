@@ -5,10 +5,10 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from lastro import settings
+from lastro.runtime import start_session
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -16,18 +16,13 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session in a zone other than UTC, so that any dependence on the zone shows."""
-    conf = SparkConf().setAll(
-        [
-            ("spark.driver.memory", "6g"),
-            ("spark.sql.shuffle.partitions", "8"),
-            ("spark.sql.session.timeZone", "America/Sao_Paulo"),
-            ("spark.sql.codegen.cache.maxEntries", "5000"),
-            ("spark.python.sql.dataFrameDebugging.enabled", "false"),
-            ("spark.ui.enabled", "false"),
-            ("spark.ui.showConsoleProgress", "false"),
-        ]
-    )
-    session = SparkSession.builder.master("local[*]").config(conf=conf).getOrCreate()
+    options = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+    }
+    session = start_session("lastro tests", options.items())
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

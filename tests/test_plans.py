@@ -105,12 +105,12 @@ def test_a_hot_key_is_split_when_a_summary_is_joined_back(spark):
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_catch_all_account_is_not_multiplied_out(spark):
-    """It has every name and every birth date, which would make 400 million identities."""
+def test_catch_all_accounts_are_not_multiplied_out(spark):
+    """Each has every name and every birth date, which would make 400 million identities."""
     people = spark.range(1, 20_001).selectExpr(
-        "explode(array(id, 0)) AS codigo_cliente",
+        "explode(array(id, 0, -1, -2)) AS codigo_cliente",
         "'Nome ' || id AS nome_cliente",
         "date_add(DATE'1950-01-01', CAST(id AS int)) AS data_nascimento",
     )
     holders = linked_accounts(people, people).drop("codigo_cliente").distinct()
-    assert values(holders, "holder_id", "holder_accounts") == [(0, 20_001)]
+    assert values(holders, "holder_id", "holder_accounts") == [(-2, 20_003)]
