@@ -17,7 +17,9 @@ from lastro.schema import CLIENT
 
 CLUSTERS = 5
 
-_STARTS = 4
+# About one start in three ends in a clearly worse optimum.
+_STARTS = 8
+_SEEDING_POINTS = 20_000
 _SETTLED_SHARE = 0.995
 _SAME_POINT = 1e-24
 
@@ -38,7 +40,8 @@ def allocation_clusters(positions: DataFrame, k: int = CLUSTERS) -> tuple[DataFr
     fewer different allocations.
     """
     points = materialize(_points(positions))
-    clusters = [] if points.isEmpty() else _settle(points, _best_centres(points, k), k)
+    count = points.count()
+    clusters = _settle(points, _first_centres(points, count, k), k) if count else []
 
     label = _nearest([cluster.centre for cluster in clusters])
     distance = F.sqrt(F.get(_squared_distances([cluster.mean for cluster in clusters]), "cluster"))
@@ -66,8 +69,13 @@ def _points(positions: DataFrame) -> DataFrame:
     )
 
 
-def _best_centres(points: DataFrame, k: int) -> list[Point]:
-    """K-means finds a local optimum, so the best of several starts is taken."""
+def _first_centres(points: DataFrame, count: int, k: int) -> list[Point]:
+    """Where to begin. K-means finds a local optimum, so the best of several starts is taken.
+
+    A sample is enough to compare starts; the clusters themselves are then fitted to all clients.
+    """
+    if count > _SEEDING_POINTS:
+        points = materialize(points.sample(_SEEDING_POINTS / count, seed=0).hint("rebalance"))
     vectors = points.select(array_to_vector(F.array(*ASSET_CLASSES)).alias("features"))
 
     def fit(seed: int) -> KMeansModel:
@@ -80,7 +88,7 @@ def _best_centres(points: DataFrame, k: int) -> list[Point]:
 
 
 def _settle(points: DataFrame, centres: list[Point], k: int) -> list[_Cluster]:
-    """Go on until no cluster is empty and nearly all clients are nearest to their own mean."""
+    """K-means steps, until no cluster is empty and nearly all are nearest to their own mean."""
     while True:
         clusters = _clusters_around(points, centres)
         means = [cluster.mean for cluster in clusters]

@@ -100,11 +100,17 @@ def publish_tables(root: str, tables: Mapping[str, DataFrame]) -> dict[str, Data
     }
 
 
+def open_notes(target: Folder) -> list[str]:
+    """The notes of renames that are not all made. While there is one, outputs may be missing."""
+    with _publishing:
+        notes = (f"{_STAGING}/{name}/{_RENAMES}" for name in target.names(_STAGING))
+        return list(filter(target.exists, notes))
+
+
 def finish_publishing(target: Folder) -> None:
     """Make the renames that are noted and not made yet, by this job or by one that stopped."""
     with _publishing:
-        notes = (f"{_STAGING}/{name}/{_RENAMES}" for name in target.names(_STAGING))
-        for note in filter(target.exists, notes):
+        for note in open_notes(target):
             for source, destination in json.loads(target.read_text(note)):
                 if not target.exists(destination):
                     target.move(source, destination)

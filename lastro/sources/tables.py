@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lastro.feeds import BALANCES, POSITIONS, RF_ORDERS, RV_ORDERS
 from lastro.schema import MONTH, Table
 from lastro.sources.files import Folder
+from lastro.sources.staging import open_notes
 
 FILES_PER_BATCH = 10_000
 
@@ -88,6 +89,11 @@ class Tables:
         return self.positions, self.rf_orders, self.rv_orders, self.balances
 
     def _open(self, table: Table) -> DataFrame:
+        if open_notes(self.folder):
+            raise RuntimeError(
+                f"A change to {self.folder.root} is only half published. If its job has stopped, "
+                "any job that writes to the warehouse, such as init, will finish it."
+            )
         return self.spark.read.schema(table.ddl).parquet(self.folder.path(table.folder))
 
 

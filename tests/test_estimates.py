@@ -117,7 +117,9 @@ def test_predictions_are_finite_and_blind_to_later_months(spark, model):
     assert blind == pytest.approx(knowing, rel=1e-4)
 
 
-def test_clusters_are_as_tight_as_many_random_starts(spark, sample, tmp_path):
+@pytest.mark.parametrize("seeding", [20_000, 300], ids=["seeded by all", "seeded by a sample"])
+def test_clusters_are_as_tight_as_many_random_starts(spark, sample, tmp_path, monkeypatch, seeding):
+    monkeypatch.setattr(allocation, "_SEEDING_POINTS", seeding)
     members = queries.allocation_clusters(spark, sample, str(tmp_path))
     positions = Tables(spark, sample).positions.withColumnRenamed("id", "position_id")
     rows = members.join(positions, "position_id").select("cluster", "distance", *ASSET_CLASSES)
