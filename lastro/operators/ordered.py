@@ -167,7 +167,7 @@ def _find_cuts(places: DataFrame, keys: Sequence[str]) -> _Cuts | None:
         return F.xxhash64(F.lit(0), *(place[key] for key in keys))
 
     def ends_a_block(place: Column, index: Column) -> Column:
-        same_group = group_of(place) == group_of(F.get("sample", index - stride))
+        same_group = F.equal_null(group_of(place), group_of(F.get("sample", index - stride)))
         return (index > 0) & (index % stride == 0) & same_group
 
     as_json, groups = (
