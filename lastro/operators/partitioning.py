@@ -9,9 +9,10 @@ from lastro.runtime import small_frame
 
 
 def task_count(scanned: DataFrame) -> int:
-    """As many tasks as scan the rows, but at least one per core."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return max(cores, scanned.rdd.getNumPartitions())
+    """As many tasks as scan the rows, up to a shuffle's usual width, but at least one per core."""
+    spark = scanned.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(scanned.rdd.getNumPartitions(), usual))
 
 
 def spread_by_day(rows: DataFrame, day: str, unique: str) -> DataFrame:

@@ -20,7 +20,7 @@ def money_weighted_return(positions: DataFrame) -> DataFrame:
 
     ``monthly_growth`` is the factor at which the opening custody and the later inflows compound
     to the closing custody: 1.01 is 1% a month. It is null if the bounds do not bracket it. A
-    client's history is gathered in one array, which has at most one entry per month.
+    client's history is gathered in one map, which has at most one entry per month.
     """
     month = month_number(MONTH).alias("month")
     valued = F.when(F.isnotnull(CUSTODY), F.struct(month, F.col(CUSTODY).alias("value")))

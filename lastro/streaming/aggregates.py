@@ -138,16 +138,18 @@ def _earlier_inflows(change: Change, new: DataFrame) -> list[DataFrame]:
 
     Progress stands in as one undated inflow, which sorts first and cannot date a milestone.
     """
-    warehouse = change.warehouse
-    known = warehouse.read(MILESTONE_PROGRESS.table)
-    replayed = []
-    if warehouse.has(MILESTONE_PROGRESS.table):
-        place = F.struct(*INFLOW_ORDER)
-        firsts = new.groupBy(CLIENT).agg(F.min(place).alias("first_new"))
-        known = change.hold(MILESTONE_PROGRESS.merge(known).join(firsts, CLIENT))
-        late = known.where(F.col("first_new") < place)
-        known = known.where(F.col("first_new") >= place)
-        if not late.isEmpty():
-            replayed.append(change.hold(warehouse.read(_INFLOWS).join(late, CLIENT, "semi")))
-    carried = known.select(CLIENT, "row_count", F.col("total_inflow").alias(INFLOW), MILESTONE)
-    return [carried, *replayed]
+    warehouse, place = change.warehouse, F.struct(*INFLOW_ORDER)
+    as_inflow = [CLIENT, "row_count", F.col("total_inflow").alias(INFLOW), MILESTONE]
+    versions = warehouse.read(MILESTONE_PROGRESS.table)
+    if not warehouse.has(MILESTONE_PROGRESS.table):
+        return [versions.select(*as_inflow)]
+
+    # Once held, a small batch is broadcast, and the large tables are filtered without a shuffle.
+    firsts = change.hold(new.groupBy(CLIENT).agg(F.min(place).alias("first_new")))
+    known = MILESTONE_PROGRESS.merge(versions.join(firsts, CLIENT, "semi"))
+    known = change.hold(known.join(firsts, CLIENT))
+    earlier = [known.where(F.col("first_new") >= place).select(*as_inflow)]
+    late = known.where(F.col("first_new") < place)
+    if not late.isEmpty():
+        earlier.append(change.hold(warehouse.read(_INFLOWS).join(late, CLIENT, "semi")))
+    return earlier

@@ -123,8 +123,10 @@ def test_connected_components(spark):
 
 
 def test_a_hot_day_spreads_and_small_days_stay_together(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "12")
     offset = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 100).cast("int")
-    rows = spark.range(24_000, numPartitions=12).withColumn(
+    rows = session.range(24_000, numPartitions=12).withColumn(
         "day", F.date_add(F.lit(date(2024, 1, 1)), offset)
     )
     spread = spread_by_day(rows, "day", "id").withColumn("task", F.spark_partition_id())
