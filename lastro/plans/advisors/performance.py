@@ -107,7 +107,11 @@ def custody_bridge(positions: DataFrame) -> DataFrame:
         "closing": F.when(closes, custody),
     }
     bridge = bookings.groupBy(MONTH, ADVISOR).agg(*(total(v).alias(k) for k, v in lines.items()))
+    return bridge.join(F.broadcast(_bridged_months(positions)), MONTH, "semi")
 
+
+def _bridged_months(positions: DataFrame) -> DataFrame:
+    """The months that have positions and follow a month that has; at most one row per month."""
     months = positions.where(F.isnotnull(CLIENT) & F.isnotnull(MONTH)).select(MONTH).distinct()
-    after_another = months.intersect(months.select(F.add_months(MONTH, 1)))
-    return bridge.join(F.broadcast(after_another), MONTH, "semi")
+    itself_and_next = F.explode(F.array(MONTH, F.add_months(MONTH, 1))).alias(MONTH)
+    return months.select(itself_and_next).groupBy(MONTH).count().where(F.col("count") == 2)

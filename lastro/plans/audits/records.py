@@ -13,18 +13,14 @@ from lastro.plans.clients.history import client_timeline, monthly_positions
 from lastro.runtime import materialize
 from lastro.schema import CLIENT, CUSTODY, MONTH, TOTAL
 
+_MAX_BROADCAST_HASHES = 1_000_000
 
-def repeated_rows(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Each group of rows that differ only in their id, and what its copies add to the reports.
 
-    A hash of three columns first finds the rows that may have a copy. Only those are compared in
-    full, so most of a wide table is never shuffled.
-    """
-    hashed = rows.withColumn("hash", F.xxhash64(CLIENT, feed.dated_by, feed.amount))
-    shared = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+def repeated_rows(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Each group of rows that differ only in their id, and what its copies add to the reports."""
     excess = (F.col("copies") - 1).cast("decimal(17,0)") * or_zero(feed.amount)
     return (
-        hashed.join(shared, "hash", "semi")
+        _suspects(rows, feed)
         .groupBy(*feed.columns)
         .agg(
             F.min("id").alias("first_id"),
@@ -44,6 +40,19 @@ def repeated_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _suspects(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The rows that share a hash of three columns with another, so that few need shuffling whole.
+
+    If there are too many such hashes to broadcast, all rows are suspects. Joining would shuffle
+    them all anyway, and without merging copies first as the aggregation does.
+    """
+    hashed = rows.withColumn("hash", F.xxhash64(CLIENT, feed.dated_by, feed.amount))
+    shared = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    if shared.count() > _MAX_BROADCAST_HASHES:
+        return rows
+    return hashed.join(F.broadcast(shared), "hash", "semi")
+
+
 def custody_continuity(positions: DataFrame) -> DataFrame:
     """The positions that follow a skipped month, or open with another custody than was closed."""
     steps = monthly_positions(positions, [CUSTODY, "net_em_m_1"]).withColumns(

@@ -19,6 +19,8 @@ from lastro.sources.tables import Tables
 
 
 class Inbox(Protocol):
+    """Lists deliveries cheaply, so that only a chosen one has to be read."""
+
     def deliveries(self, feed: Feed) -> DataFrame:
         """The names and times of the feed's deliveries, possibly repeated."""
 

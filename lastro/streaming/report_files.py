@@ -63,18 +63,16 @@ def _apply(change: Change, files: DataFrame, _batch_number: int) -> None:
 
     contenders = union_all([warehouse.read(ARRIVALS), arrived.withColumn("is_new", F.lit(True))])
     details = ["is_new", "rows_read", "rows_inserted", "first_line", "last_line"]
-    winners = _newest(contenders, *details).where("is_new").collect()
-    due = {
-        feed: deliveries
-        for feed in FEEDS
-        if (deliveries := [Delivery.from_profile(w) for w in winners if w.kind == feed.kind])
-    }
-
-    def load(feed: Feed) -> None:
-        replace_months(change, feed, workbooks.raw_rows(fields, feed), due[feed])
-
-    concurrently(warehouse.spark, load, due)
-    record_loads(change, due, utc_now())
+    winners = _newest(contenders, *details).where("is_new")
+
+    def load(feed: Feed) -> list[Delivery]:
+        due = Delivery.from_profiles(winners.where(F.col("kind") == feed.kind))
+        if due:
+            replace_months(change, feed, workbooks.raw_rows(fields, feed), due)
+        return due
+
+    loaded = concurrently(warehouse.spark, load, FEEDS)
+    record_loads(change, dict(zip(FEEDS, loaded, strict=True)), utc_now())
 
 
 def _describe(fields: DataFrame, feed: Feed) -> DataFrame:

@@ -74,6 +74,7 @@ class KeyedTable:
         return latest_per(versions, self.keys, self.order, values).select(*self.table.columns)
 
     def upsert(self, change: Change, rows: DataFrame, batch_number: int) -> None:
+        """Add new versions of some keys."""
         if (batch_number + 1) % _BATCHES_PER_COMPACTION:
             change.append(self.table, rows)
         else:

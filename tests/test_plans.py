@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lastro import crosscheck
 from lastro.catalog import all_queries
 from lastro.operators.relational import attach
+from lastro.plans.audits import records
 from lastro.plans.clients.holders import linked_accounts
 from tests.builders import values, write_tables
 from tests.compare import assert_matches_sql
@@ -105,6 +106,13 @@ def test_a_hot_key_is_split_when_a_summary_is_joined_back(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def test_repeated_rows_are_found_without_a_broadcast_too(spark, data, monkeypatch):
+    monkeypatch.setattr(records, "_MAX_BROADCAST_HASHES", -1)
+    result = QUERIES["repeated_rows_audit"](spark, str(data / "sf0.001"))
+    assert "Join" not in plan_of(result)
+    assert_matches_sql(result, "repeated_rows_audit", data / "sf0.001")
+
+
 def test_catch_all_accounts_are_not_multiplied_out(spark):
     """Each has every name and every birth date, which would make 400 million identities."""
     people = spark.range(1, 20_001).selectExpr(
