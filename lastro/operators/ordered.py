@@ -166,14 +166,14 @@ def _find_cuts(places: DataFrame, keys: Sequence[str]) -> _Cuts | None:
     def group_of(place: Column) -> Column:
         return F.xxhash64(F.lit(0), *(place[key] for key in keys))
 
-    def ends_a_block(place: Column, index: Column) -> Column:
-        same_group = F.equal_null(group_of(place), group_of(F.get("sample", index - stride)))
-        return (index > 0) & (index % stride == 0) & same_group
+    def is_border(place: Column, index: Column) -> Column:
+        neighbours = [group_of(F.get("sample", index + step)) for step in (-stride, stride)]
+        return (index > 0) & (index % stride == 0) & group_of(place).isin(neighbours)
 
     as_json, groups = (
         places.sample(sample_size / rows, seed=0)
         .agg(F.sort_array(F.collect_list("place")).alias("sample"))
-        .select(F.filter("sample", ends_a_block).alias("borders"))
+        .select(F.filter("sample", is_border).alias("borders"))
         .select(F.to_json("borders"), F.transform("borders", group_of))
         .first()
     )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lastro.runtime import small_frame
 
+_UNDATED = 2**31 - 1
+
 
 def task_count(scanned: DataFrame) -> int:
     """As many tasks as scan the rows, up to a shuffle's usual width, but at least one per core."""
@@ -15,23 +17,27 @@ def task_count(scanned: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, min(scanned.rdd.getNumPartitions(), usual))
 
 
-def spread_by_day(rows: DataFrame, day: str, unique: str) -> DataFrame:
-    """Give each task an equal share of dated rows, from as few days as possible.
+def spread_by_day(rows: DataFrame, dated_by: str, unique: str) -> DataFrame:
+    """Give each task an equal share of the rows, from as few days as possible.
 
     The days are laid end to end and cut into equal lengths, so small days share a task and a
-    large day spreads over many. Only the days' sizes are collected and broadcast.
+    large day spreads over many. A write by day or by month then makes few, evenly sized files.
+    Undated rows count as one more day. Only the days' sizes are collected and broadcast.
     """
+    day = F.coalesce(F.unix_date(F.to_date(dated_by)), F.lit(_UNDATED))
     stretches, length = [], 0
-    for value, size in sorted(rows.groupBy(F.unix_date(day)).count().collect()):
+    for value, size in sorted(rows.groupBy(day).count().collect()):
         stretches.append((value, length, size))
         length += size
+    if not stretches:
+        return rows
     columns = {"_day": "int", "_start": "bigint", "_size": "bigint"}
     one_per_day = F.broadcast(small_frame(rows.sparkSession, stretches, columns))
 
     tasks = task_count(rows)
     place = F.col("_start") + F.pmod(F.xxhash64(unique), F.col("_size"))
     return (
-        rows.join(one_per_day, F.unix_date(day) == F.col("_day"))
-        .repartitionById(tasks, (place * (tasks / max(length, 1))).cast("int"))
+        rows.join(one_per_day, day == F.col("_day"), "left")
+        .repartitionById(tasks, (place * (tasks / length)).cast("int"))
         .drop(*columns)
     )

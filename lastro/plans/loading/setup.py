@@ -23,12 +23,9 @@ def create_tables(
 
     A table appears complete or not at all, so running this again after a stop does the rest.
     """
-
-    def create(table: Table) -> None:
-        with warehouse.change() as change:
-            change.overwrite(table, (source or warehouse).read(table), rebalance=True)
-
-    concurrently(warehouse.spark, create, [table for table in tables if not warehouse.has(table)])
+    origin = source or warehouse
+    absent = [table for table in tables if not warehouse.has(table)]
+    concurrently(warehouse.spark, lambda table: warehouse.fill(table, origin.read(table)), absent)
 
 
 def warehouse_from(source: Tables, root: str | None, tables: Iterable[Table] = ()) -> Warehouse:

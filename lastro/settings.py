@@ -20,4 +20,4 @@ def day_zero(spark: SparkSession) -> date:
 
 def block_rows(spark: SparkSession) -> int:
     """The number of rows below which an ordered group is not worth splitting over tasks."""
-    return int(spark.conf.get(BLOCK_ROWS, "100000"))
+    return int(spark.conf.get(BLOCK_ROWS, "5000"))

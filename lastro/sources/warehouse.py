@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lastro.operators.partitioning import spread_by_day
 from lastro.runtime import small_frame
 from lastro.schema import MONTH, Table
 from lastro.sources.staging import Stage, finish_publishing, staged
@@ -30,6 +31,13 @@ class Warehouse(Tables):
         with staged(self.spark, self.folder.root) as stage:
             yield Change(self, stage)
 
+    def fill(self, table: Table, rows: DataFrame) -> None:
+        """Make rows that come in any order the whole table, in few and evenly sized files."""
+        if table.dated_by:
+            rows = spread_by_day(rows, table.dated_by, "id")
+        with self.change() as change:
+            change.overwrite(table, rows)
+
     def _open(self, table: Table) -> DataFrame:
         if self.has(table):
             return super()._open(table)
@@ -43,12 +51,9 @@ class Change:
         self.warehouse = warehouse
         self.stage = stage
 
-    def overwrite(self, table: Table, rows: DataFrame, *, rebalance: bool = False) -> None:
-        """Make ``rows`` the whole table.
-
-        ``rebalance`` spends a shuffle to get few, evenly sized files in each partition.
-        """
-        written = self._write(table, rows, rebalance)
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        written = self._write(table, rows)
         if table.partitioned_by and not self.stage.folder.names(written):
             self._write_empty_partition(table, f"{written}/{_partition_folder(table, None)}")
         self._place({written: table.folder})
@@ -93,12 +98,10 @@ class Change:
         rows.write.parquet(path)
         return self.warehouse.spark.read.schema(rows.schema).parquet(path)
 
-    def _write(self, table: Table, rows: DataFrame, rebalance: bool = False) -> str:
+    def _write(self, table: Table, rows: DataFrame) -> str:
         relative = f"write-{uuid4().hex}"
         partition = [table.partitioned_by] if table.partitioned_by else []
         rows = _conform(rows, table)
-        if rebalance and partition:
-            rows = rows.hint("rebalance", *partition)
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*partition, *table.sorted_by)
         rows.write.partitionBy(partition).parquet(self.stage.folder.path(relative))
