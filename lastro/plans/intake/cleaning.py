@@ -90,13 +90,15 @@ def latest_month_orders(raw: DataFrame, feed: Feed) -> DataFrame:
 def rejected_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """The raw rows of a snapshot that cannot go into the month of its name, with the ``reason``."""
     row_month = month_of(cells.timestamp(feed.dated_by, settings.day_zero(raw.sparkSession)))
-    file_month = name_month(feed)
+    months = F.struct(row_month.alias("row_month"), name_month(feed).alias("file_month"))
+    # A generator has both dates parsed once; plain columns would be inlined into every use.
+    dated = raw.select("*", F.inline(F.array(months)))
     reason = (
-        F.when(file_month.isNull(), "no_name_date")
-        .when(row_month.isNull(), "undated")
-        .when(row_month != file_month, "other_month")
+        F.when(F.isnull("file_month"), "no_name_date")
+        .when(F.isnull("row_month"), "undated")
+        .when(F.col("row_month") != F.col("file_month"), "other_month")
     )
-    return raw.select(*feed.raw.columns, reason.alias("reason")).where(F.isnotnull("reason"))
+    return dated.select(*feed.raw.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
 def with_origin(typed: DataFrame, feed: Feed) -> DataFrame:
