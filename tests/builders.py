@@ -58,11 +58,12 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> DataFra
 
 
 def add_file(folder: Path, table: Table, rows: Iterable[Mapping]) -> None:
-    """Add one Parquet file to a table's folder."""
+    """Add one Parquet file to a table's folder. It is hidden from streams until it is complete."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.columns.items()])
     (folder / table.folder).mkdir(parents=True, exist_ok=True)
-    path = folder / table.folder / f"{uuid4().hex}.parquet"
-    pq.write_table(pa.Table.from_pylist(complete(table, rows), schema), path)
+    hidden = folder / table.folder / f".{uuid4().hex}.parquet"
+    pq.write_table(pa.Table.from_pylist(complete(table, rows), schema), hidden)
+    hidden.rename(hidden.with_name(hidden.name[1:]))
 
 
 def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:

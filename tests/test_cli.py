@@ -43,6 +43,13 @@ def test_from_workbooks_to_reports_and_through_a_backup(tmp_path):
     assert str(pq.read_table(tmp_path / "m")["data_ativacao_300k"][0]) == "2024-11-01"
 
 
+def test_catching_up_from_raw_tables(data, tmp_path, capsys):
+    assert run("backfill", tmp_path, data / "sf0.001") == 0
+    assert "loaded" in capsys.readouterr().out
+    assert run("load", tmp_path, "--raw", data / "sf0.001", "--kinds", "saldo") == 0
+    assert capsys.readouterr().out.count("unchanged") == 1
+
+
 def test_a_failed_backup_sets_the_exit_status(tmp_path):
     assert run("backup", tmp_path / "absent", tmp_path / "backup") == 1
 

@@ -81,6 +81,15 @@ def test_number_of_shuffles(spark, data, name, shuffles):
     assert plan_of(QUERIES[name](session, str(data / "sf0.001"))).count(" Exchange ") == shuffles
 
 
+def test_a_report_for_one_month_reads_that_month_of_each_fact(spark, data, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    QUERIES["init_warehouse"](session, str(data / "sf0.001"), str(tmp_path))
+    for report in (QUERIES["advisor_monthly"](session, str(tmp_path)), session.table("vw_aai")):
+        plan = plan_of(report.where("data_referencia = '2024-11-01'"))
+        assert len(re.findall(r"PartitionFilters: \[[^]]*= 2024-11-01", plan)) == 4
+
+
 def test_top_clients_are_cut_before_the_shuffle(spark, data):
     plan = plan_of(QUERIES["top_clients_per_advisor"](spark, str(data / "sf0.001")))
     assert re.search("WindowGroupLimit .* Partial", plan)

@@ -9,7 +9,8 @@ import pytest
 from lastro.feeds import BALANCES, POSITIONS, RF_ORDERS, RV_ORDERS
 from lastro.schema import LEDGER, PROFESSIONS, WORKBOOKS
 from lastro.sources.tables import Tables
-from lastro.streaming import queries, runner
+from lastro.sources.warehouse import Warehouse
+from lastro.streaming import aggregates, queries, runner
 from tests import awkward
 from tests.builders import add_file, day, delivery, values, workbook, write_tables
 from tests.compare import assert_matches_sql
@@ -85,6 +86,21 @@ def test_late_inflows_move_and_withdraw_a_milestone(spark, tmp_path):
         assert values(progress, "row_count", "data_ativacao_300k") == [(count, milestone)]
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    raw = Tables(spark, write_tables(tmp_path)).stream(BALANCES.raw)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    running = aggregates.start_latest_balances(warehouse, raw, every="200 milliseconds")
+    try:
+        for name_date in ("20241130", "20241031"):
+            row = {"codigo_cliente": "1"}
+            add_file(tmp_path, BALANCES.raw, delivery(BALANCES, name_date, "2025-01-01", row))
+            running.processAllAvailable()
+            latest = aggregates.LATEST_BALANCES.read(warehouse)
+            assert values(latest, "data_saldo") == [day("2024-11-30")]
+    finally:
+        running.stop()
+
+
 def test_workbooks_in_any_order(spark, tmp_path):
     def positions(name_date, modified, *professions):
         dated = f"{name_date[:4]}-{name_date[4:6]}-01"
