@@ -72,6 +72,28 @@ def map_slices(
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(rows: DataFrame, transform: Callable[..., Sequence], schema: str) -> DataFrame:
+    """Call ``transform`` on several whole groups at a time: their offsets, then the other columns.
+
+    The first column is the integer key of the groups, whose size the caller must have bounded.
+    """
+    make, key = batch_maker(schema), rows.columns[0]
+
+    def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return make(transform(run_offsets(batch[key].to_numpy()), *batch.columns[1:]))
+
+    def run(batches):
+        unfinished = []
+        for piece in slices(batches):
+            batch = pa.concat_batches([*unfinished, piece])
+            if last := run_offsets(batch[key].to_numpy())[-2]:
+                yield apply(batch.slice(0, last))
+            unfinished = [batch.slice(last)]
+        yield from map(apply, unfinished)
+
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+
+
 def column_function(
     transform: Callable[[pa.Array], object], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
