@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from lastro.llm import arrays
+from lastro.llm.descent import descend
 
 _ENCODING_SIZE = 16
 _ATTENTION_SIZE = 8
@@ -50,7 +51,14 @@ class GatedAttention:
             "output": (_ENCODING_SIZE + 1,),
         }
         self.weights = {k: random.normal(0, shape[0] ** -0.5, shape) for k, shape in shapes.items()}
-        self._descend(features, offsets, labels, random)
+
+        def of_random_bags() -> dict[str, np.ndarray]:
+            bags = random.permutation(len(labels))[:_BAGS_PER_STEP]
+            sizes = offsets[bags + 1] - offsets[bags]
+            instances = features[arrays.ranges(offsets[bags], sizes)]
+            return self.gradients(instances, arrays.offsets_of(sizes), labels[bags])
+
+        descend(self.weights, of_random_bags, _STEPS, _LEARNING_RATE, _PRIOR_PRECISION / len(labels))
 
     def forward(self, features: np.ndarray, offsets: np.ndarray) -> Activations:
         weights, firsts, bags = self.weights, offsets[:-1], arrays.owners(offsets)
@@ -85,21 +93,6 @@ class GatedAttention:
             "output": at.pooled.T @ d_logits,
         }
 
-    def _descend(self, features, offsets, labels, random: np.random.Generator) -> None:
-        """Adam on random batches of bags, under a Gaussian prior, at a falling rate."""
-        means, squares = dict.fromkeys(self.weights, 0.0), dict.fromkeys(self.weights, 0.0)
-        for step in range(1, _STEPS + 1):
-            bags = random.permutation(len(labels))[:_BAGS_PER_STEP]
-            sizes = offsets[bags + 1] - offsets[bags]
-            batch = features[arrays.ranges(offsets[bags], sizes)], arrays.offsets_of(sizes)
-            rate = _LEARNING_RATE * (1 - (step - 1) / _STEPS)
-            for name, gradient in self.gradients(*batch, labels[bags]).items():
-                gradient += _PRIOR_PRECISION / len(labels) * self.weights[name]
-                means[name] = 0.9 * means[name] + 0.1 * gradient
-                squares[name] = 0.99 * squares[name] + 0.01 * gradient**2
-                spread = np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-8
-                self.weights[name] -= rate * means[name] / (1 - 0.9**step) / spread
-
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)

@@ -17,7 +17,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.llm import arrays, bpe, frames, quality, secrets, token_counts
+from lastro.llm import (
+    arrays,
+    bpe,
+    decontamination,
+    embeddings,
+    frames,
+    language_model,
+    minhash,
+    pii,
+    quality,
+    secrets,
+    token_counts,
+)
 from lastro.llm.attention import GatedAttention
 from lastro.operators.relational import attach
 
@@ -39,6 +51,23 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", _held_out(QUALITY_FOLDS), "score", "predicted")
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of vectors that are connected by cosines of 0.9 or more."""
+    return embeddings.similar_vectors(read_table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, whether it holds a verbatim or edited copy of a benchmark item."""
+    documents, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination(documents, items)
+
+
+def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of documents that are connected by sharing 80% of their word pairs."""
+    documents = read_table(spark, folder, "documents")
+    return minhash.near_duplicates(documents, shingle_words=2, threshold=0.8)
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what they decode to."""
     codec = byte_pair_codec(tokenizers)
@@ -51,6 +80,24 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = No
     )
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts of the pattern matches, and all spans."""
+    found = pii.find_personal_data(read_table(spark, folder, "documents"), pii.train_tagger())
+    kinds = pii.BASE_KINDS + pii.TAGGED_KINDS
+    summary = _span_summary(F.col("spans"), pii.BASE_KINDS, kinds, ("kind", "start"))
+    return found.select("doc_id", *summary, F.size("spans").cast("bigint").alias("n_spans"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of those that are not held out."""
+    documents, held_out = read_table(spark, folder, "documents"), _held_out(LANGUAGE_MODEL_FOLDS)
+    model = language_model.train_language_model(documents.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.tokens).cast("bigint").alias("train_tokens")
+    return language_model.score_texts(documents, model).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets. A document stands for a repository, and its source for the owner."""
     documents = read_table(spark, folder, "documents")
