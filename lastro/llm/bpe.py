@@ -24,6 +24,7 @@ from lastro.llm import arrays, frames
 # The split pattern that goes with the 50,256 ranks of GPT-2.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_UNASSIGNED = r"[^\pL\pN\pP\pS\pM\pZ\pC]"
 _WIDTHS = (4, 8, 12, 16, 32, 64, 128, 256, 512, 1024)
 # Stands for padding among tokens, and for "cannot merge" among ranks.
 _NONE = np.iinfo(np.int32).max
@@ -54,8 +55,9 @@ class BytePairCodec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
         pieces, borders = [], [0]
-        for text in texts.to_pylist():
-            pieces += self._pattern.findall(text, concurrent=False)
+        novel = pc.match_substring_regex(texts, _UNASSIGNED).to_pylist()
+        for text, is_novel in zip(texts.to_pylist(), novel, strict=True):
+            pieces += self._split_novel(text) if is_novel else self._pattern.findall(text, concurrent=False)
             borders.append(len(pieces))
         encoded = pa.array(pieces, pa.large_string()).cast(pa.large_binary()).dictionary_encode()
         ids, starts, counts = self._encode_pieces(encoded.dictionary)
@@ -72,6 +74,13 @@ class BytePairCodec:
         gaps = arrays.segment_sums(tokens.is_null().to_numpy(zero_copy_only=False), offsets)
         return pc.if_else(gaps == 0, arrays.to_binaries(data, token_offsets[offsets]), None)
 
+    def _split_novel(self, text: str) -> list[str]:
+        """Split letters and digits that are too new for tiktoken, and for Arrow, as mere signs."""
+        letters = regex.findall(r"[\p{L}\p{N}]", "".join(set(text)))
+        known = pc.utf8_is_printable(pa.array(letters, pa.string())).to_pylist()
+        signs = {ord(letter): "?" for letter, ok in zip(letters, known, strict=True) if not ok}
+        return [text[slice(*piece.span())] for piece in self._pattern.finditer(text.translate(signs))]
+
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Token ids, with the start and the number of those of each piece."""
         data, offsets = arrays.from_binaries(pieces)
