@@ -58,7 +58,8 @@ class GatedAttention:
             instances = features[arrays.ranges(offsets[bags], sizes)]
             return self.gradients(instances, arrays.offsets_of(sizes), labels[bags])
 
-        descend(self.weights, of_random_bags, _STEPS, _LEARNING_RATE, _PRIOR_PRECISION / len(labels))
+        decay = _PRIOR_PRECISION / len(labels)
+        descend(self.weights, of_random_bags, _STEPS, _LEARNING_RATE, decay)
 
     def forward(self, features: np.ndarray, offsets: np.ndarray) -> Activations:
         weights, firsts, bags = self.weights, offsets[:-1], arrays.owners(offsets)

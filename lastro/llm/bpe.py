@@ -57,7 +57,10 @@ class BytePairCodec:
         pieces, borders = [], [0]
         novel = pc.match_substring_regex(texts, _UNASSIGNED).to_pylist()
         for text, is_novel in zip(texts.to_pylist(), novel, strict=True):
-            pieces += self._split_novel(text) if is_novel else self._pattern.findall(text, concurrent=False)
+            if is_novel:
+                pieces += self._split_novel(text)
+            else:
+                pieces += self._pattern.findall(text, concurrent=False)
             borders.append(len(pieces))
         encoded = pa.array(pieces, pa.large_string()).cast(pa.large_binary()).dictionary_encode()
         ids, starts, counts = self._encode_pieces(encoded.dictionary)
@@ -79,7 +82,8 @@ class BytePairCodec:
         letters = regex.findall(r"[\p{L}\p{N}]", "".join(set(text)))
         known = pc.utf8_is_printable(pa.array(letters, pa.string())).to_pylist()
         signs = {ord(letter): "?" for letter, ok in zip(letters, known, strict=True) if not ok}
-        return [text[slice(*piece.span())] for piece in self._pattern.finditer(text.translate(signs))]
+        matches = self._pattern.finditer(text.translate(signs))
+        return [text[match.start() : match.end()] for match in matches]
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Token ids, with the start and the number of those of each piece."""

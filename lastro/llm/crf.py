@@ -37,10 +37,19 @@ class Graph:
     features: np.ndarray
     edges: list[Edges]
 
+    def part(self, kept: np.ndarray) -> Graph:
+        """The graph of the flagged tokens, which must share no edge with the others."""
+        numbers = np.cumsum(kept) - 1
+        edges = [
+            Edges(e.table, numbers[e.first[kept[e.first]]], numbers[e.second[kept[e.second]]])
+            for e in self.edges
+        ]
+        return Graph(self.features[:, kept], edges)
+
 
 class Field:
     def __init__(self, weights: dict[str, np.ndarray]):
-        """``weights`` has a labels × features matrix ``features``, and the edges' log potentials."""
+        """``weights`` has the matrix ``features``, and each table of the edges' log potentials."""
         self.weights = weights
 
     @classmethod

@@ -40,8 +40,8 @@ def find_copies(
     """``doc_id``, ``item_id`` and ``score`` of every copy of an item (``item_id``, ``text``).
 
     A matched word earns two points, and a changed, added or missing one costs one. ``score`` is the
-    share of the points of a verbatim copy. A copy needs the share ``threshold``, but no fewer points
-    than ``LEAST_WORDS`` matches (or the whole item) and no more than ``ENOUGH_WORDS``.
+    share of the points of a verbatim copy. A copy needs the share ``threshold``, but no fewer
+    points than ``LEAST_WORDS`` matches (or the whole item) and no more than ``ENOUGH_WORDS``.
 
     Texts of fewer than ``seed_words`` words, null ones included, and documents without an id match
     nothing. Rows that share an id count as one, with their best score.
@@ -59,7 +59,8 @@ def find_copies(
     parsed = materialize(parsed.where(F.size("grams") > 0).withColumn("item", F.xxhash64("words")))
     wordings = parsed.select("item", "words", "grams").distinct()
 
-    places = materialize(_places(texts, materialize(_seeds(texts, wordings, seed_words)), seed_words))
+    seeds = materialize(_seeds(texts, wordings, seed_words))
+    places = materialize(_places(texts, seeds, seed_words))
     pairs = materialize(_passages(texts, places)).join(wordings, "item")
 
     def align(ids: pa.Array, keys: pa.Array, words: pa.Array, passages: pa.Array):
@@ -68,8 +69,9 @@ def find_copies(
     schema = "doc_id bigint, item bigint, length int, points int"
     aligned = frames.map_slices(pairs.select("doc_id", "item", "words", "passage"), align, schema)
     length, worth = F.col("length"), F.col("points") / MATCH
-    needed = F.least(F.greatest(length * threshold, F.lit(LEAST_WORDS)), length, F.lit(ENOUGH_WORDS))
-    copies = aligned.where(worth >= needed).join(parsed.select("item", "item_id").distinct(), "item")
+    share = F.greatest(length * threshold, F.lit(LEAST_WORDS))
+    copies = aligned.where(worth >= F.least(share, length, F.lit(ENOUGH_WORDS)))
+    copies = copies.join(parsed.select("item", "item_id").distinct(), "item")
     return copies.groupBy("doc_id", "item_id").agg(F.max(worth / length).alias("score"))
 
 
@@ -80,7 +82,8 @@ def contamination(documents: DataFrame, items: DataFrame, **options) -> DataFram
     for a clean document.
     """
     found = find_copies(documents, items, **options).groupBy("doc_id")
-    found = found.agg(F.count("*").alias("n_items"), F.max(F.struct("score", "item_id")).alias("best"))
+    best = F.max(F.struct("score", "item_id"))
+    found = found.agg(F.count("*").alias("n_items"), best.alias("best"))
     return attach(documents.select(frames.doc_id()), found, ["doc_id"]).select(
         "doc_id",
         F.col("best").isNotNull().alias("contaminated"),
@@ -97,14 +100,15 @@ def decontaminate(documents: DataFrame, items: DataFrame, **options) -> DataFram
 
 
 class _BloomFilter:
-    """Of a stored column of hashes, in at most 32 MB. It only spares the joins most of their rows."""
+    """A summary of a stored column of hashes, in at most 32 MB, that spares a join most rows."""
 
     _BIT_SHIFTS = (32, 38, 44, 50)
 
     def __init__(self, hashes: DataFrame):
         size, name = min(_MAX_FILTER_CELLS, 4 << hashes.count().bit_length()), hashes.columns[0]
-        bits = " | ".join(f"shiftleft(1L, int(shiftright({name}, {s}) & 63))" for s in self._BIT_SHIFTS)
-        cells = hashes.groupBy(F.col(name).bitwiseAND(size - 1)).agg(F.bit_or(F.expr(bits))).toArrow()
+        bits = " | ".join(f"(1L << int(({name} >> {shift}) & 63))" for shift in self._BIT_SHIFTS)
+        cell = F.col(name).bitwiseAND(size - 1)
+        cells = hashes.groupBy(cell).agg(F.bit_or(F.expr(bits))).toArrow()
         self._cells = np.zeros(size, np.uint64)
         self._cells[cells[0].to_numpy()] = cells[1].to_numpy().view(np.uint64)
 

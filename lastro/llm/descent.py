@@ -22,4 +22,5 @@ def descend(
             gradient = gradient + decay * weights[name]
             means[name] = 0.9 * means[name] + 0.1 * gradient
             squares[name] = 0.99 * squares[name] + 0.01 * gradient**2
-            weights[name] -= stride * means[name] / (np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-8)
+            spread = np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-8
+            weights[name] -= stride * means[name] / spread

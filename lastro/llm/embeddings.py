@@ -30,7 +30,9 @@ _PAIR_BYTES = 4 << 20
 _ROUNDING = 1e-5
 
 
-def similar_vectors(vectors: DataFrame, threshold: float = 0.9, block_rows: int = 4096) -> DataFrame:
+def similar_vectors(
+    vectors: DataFrame, threshold: float = 0.9, block_rows: int = 4096
+) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for a table of ``embedding`` arrays.
 
     Vectors are linked if their cosine is at least ``threshold``; equal ones always are.
@@ -45,8 +47,8 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9, block_rows: int
     usable = F.col("vec_id").isNotNull() & finite & F.exists(values, lambda x: x != 0)
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.when(usable, values).alias("vector"))
     rows = materialize(rows.groupBy("vec_id").agg(F.max("vector").alias("vector")))
-    originals = rows.dropna().groupBy("vector")
-    originals = materialize(originals.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    merged = F.min("vec_id").alias("id"), F.count("*").alias("copies")
+    originals = materialize(rows.dropna().groupBy("vector").agg(*merged))
 
     suspects = _screen(originals, threshold, originals.count() // block_rows + 1)
     found = materialize(_confirm(suspects.join(originals, "id"), threshold))
@@ -123,12 +125,13 @@ def _screen(originals: DataFrame, threshold: float, block_count: int) -> DataFra
     block = F.pmod(F.xxhash64("id"), F.lit(block_count)).alias("block")
     key = (F.size("vector").cast("bigint") * block_count + block).alias("key")
     schema = "block bigint, length int, ids binary, records binary"
-    blocks = materialize(frames.map_groups(originals.select(key, block, "id", "vector"), pack, schema))
+    dealt = originals.select(key, block, "id", "vector")
+    blocks = materialize(frames.map_groups(dealt, pack, schema))
 
     blocks = blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     tile = (F.col("length").cast("bigint") * block_count + low) * block_count + high
-    tiles = blocks.select(tile.alias("key"), tile.alias("tile"), low == high, "length", "ids", "records")
+    tiles = blocks.select(tile.alias("key"), tile, low == high, "length", "ids", "records")
     return frames.map_groups(tiles, meet, "tile bigint, id bigint, on_left bigint, on_right bigint")
 
 
@@ -155,9 +158,10 @@ def _link(vectors, ids, copies, on_left, on_right, threshold: float) -> np.ndarr
         pairs = np.stack([left[rows], right[columns]])
         # A block that meets itself would give each pair twice.
         pairs = pairs[:, (pairs[0] < pairs[1]) | (on_right[pairs[0]] == 0)]
-        for a, b in np.array_split(pairs, pairs.size * vectors[0].nbytes // _PAIR_BYTES + 1, axis=1):
-            close = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b]) >= threshold
-            a, b = a[close], b[close]
+        portions = pairs.size * vectors[0].nbytes // _PAIR_BYTES + 1
+        for portion in np.array_split(pairs, portions, axis=1):
+            cosines = np.einsum("ij,ij->i", *vectors[portion]) / norms[portion].prod(axis=0)
+            a, b = portion[:, cosines >= threshold]
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
             forest.add(a, b)

@@ -114,7 +114,7 @@ def column_function(
 def select_by_id(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """The documents that are (``semi``) or are not (``anti``) in a stored table of ids.
 
-    Up to ``BROADCAST_IDS`` ids are broadcast, so that no text is shuffled; more are joined as usual.
+    Up to ``BROADCAST_IDS`` ids are broadcast, so no text is shuffled; more are joined as usual.
     """
     ids = ids.toDF("doc_id")
     small = ids.count() <= BROADCAST_IDS

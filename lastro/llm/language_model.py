@@ -113,7 +113,8 @@ def _count_words(texts: DataFrame) -> DataFrame:
     """The count of each word's hash; null stands for the end of a text."""
 
     def count(batch: pa.Array):
-        words, counts = np.unique(smoothing.word_hashes(batch)[0].view(np.int64), return_counts=True)
+        hashes, _ = smoothing.word_hashes(batch)
+        words, counts = np.unique(hashes.view(np.int64), return_counts=True)
         is_end = np.arange(len(words) + 1) == len(words)
         return pa.array(np.append(words, 0), mask=is_end), np.append(counts, len(batch))
 
@@ -195,7 +196,8 @@ def _word_terms(texts: DataFrame, model: LanguageModel) -> list[DataFrame]:
     rare = weighed.select("doc_id", F.explode("rare").alias("word")).join(counts, "word", "left")
     share = F.log10(F.zeroifnull("n") + 1) - math.log10(vocabulary.rare_mass)
     known = F.col("n").isNotNull().cast("bigint")
-    return [weighed.drop("rare"), rare.select("doc_id", known.alias("n_known"), share.alias("within_rare"))]
+    shares = rare.select("doc_id", known.alias("n_known"), share.alias("within_rare"))
+    return [weighed.drop("rare"), shares]
 
 
 def _ngram_terms(texts: DataFrame, model: LanguageModel) -> DataFrame:
@@ -209,7 +211,8 @@ def _ngram_terms(texts: DataFrame, model: LanguageModel) -> DataFrame:
         def wrap(share: np.ndarray) -> list[bytes]:
             runs = arrays.run_offsets(askers[share])
             ids = np.stack(smoothing.split_ids(trigrams[share]), dtype=np.int32)
-            return [pack(np.diff(askers[share[runs[:-1]]], prepend=0)), pack(np.diff(runs)), pack(ids)]
+            steps = np.diff(askers[share[runs[:-1]]], prepend=0)
+            return [pack(steps), pack(np.diff(runs)), pack(ids)]
 
         return parcels.deal(model.shard_of(trigrams), wrap)
 
@@ -233,7 +236,8 @@ def _ngram_terms(texts: DataFrame, model: LanguageModel) -> DataFrame:
     requests = frames.map_slices(texts, ask, schema, _SLICE_BYTES)
     # Any task can open any shard, so a shard in great demand is split like any other.
     requests = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-    answers = frames.map_slices(requests, answer, "home int, steps binary, costs binary", _REQUEST_BYTES)
+    schema = "home int, steps binary, costs binary"
+    answers = frames.map_slices(requests, answer, schema, _REQUEST_BYTES)
     return parcels.deliver(answers, add_up, "doc_id bigint, units bigint")
 
 

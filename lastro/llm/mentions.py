@@ -25,11 +25,11 @@ from lastro.llm.words import Words, byte_table
 
 # Words that announce personal data in English, German, French and Spanish, by what they announce.
 CUES = {
-    "link": ("is", "ist", "est", "es", "number", "nummer", "numéro", "número", "at"),
-    "title": ("mr", "mrs", "ms", "dr", "prof", "herr", "frau", "mme", "madame", "monsieur", "sra", "señor", "señora"),
-    "name": ("name", "named", "surname", "signed", "sincerely", "regards", "nachname", "nom", "nombre"),
-    "handle": ("user", "username", "login", "benutzer", "identifiant", "usuario"),
-    "number": ("tel", "phone", "call", "mobile", "fax", "card", "account", "ssn", "passport", "telefon", "téléphone", "teléfono"),
+    "link": "is at number ist nummer est numéro es número".split(),
+    "title": "mr mrs ms dr prof herr frau mme madame monsieur sra señor señora".split(),
+    "name": "name named surname signed sincerely regards nachname nom nombre".split(),
+    "handle": "user username login benutzer identifiant usuario".split(),
+    "number": "tel phone call mobile fax card account ssn passport telefon carte teléfono".split(),
 }
 # The first pattern that a token matches is its shape.
 _SHAPES = {
@@ -45,7 +45,9 @@ _SHAPES = {
 _SHAPE = {name: number for number, name in enumerate(_SHAPES)}
 _PLAIN = -1
 _NO_CUE, _LINK = 0, 1
-_SPACE, _STOP, _BREAK, _SIGN = range(4)
+# What follows the token before: a space, a full stop, a surer end of a sentence, or another sign.
+_GAP_KINDS = 4
+_SPACE, _STOP, _BREAK, _SIGN = range(_GAP_KINDS)
 _GAP_OF = np.select(list(map(byte_table, (rb" ", rb"\.", rb"[!?\r\n]"))), range(_SIGN), _SIGN)
 _CORE, _JOINER = byte_table(rb"[A-Za-z0-9\x80-\xff]"), byte_table(rb"[._@+-]")
 
@@ -53,7 +55,7 @@ _CUE_WORDS = pa.array([word for words in CUES.values() for word in words])
 _CUE_OF = np.append(arrays.owners(arrays.offsets_of(list(map(len, CUES.values())))) + 1, _NO_CUE)
 _CUE_KINDS = len(CUES) + 1
 # How many values each feature template has, before it is crossed with the shape.
-_TEMPLATE_SIZES = np.array([4, 4 * _CUE_KINDS, _CUE_KINDS, 2, 2])
+_TEMPLATE_SIZES = np.array([_GAP_KINDS, _GAP_KINDS * _CUE_KINDS, _CUE_KINDS, 2, 2])
 FEATURE_COUNT = len(_SHAPES) * int(_TEMPLATE_SIZES.sum())
 
 Span = tuple[str, int, int]
@@ -77,19 +79,15 @@ class Mentions:
 def find_mentions(texts: pa.Array, matches: Sequence[Sequence[Span]]) -> Mentions:
     """The graph of the texts, given the spans that fixed patterns have matched in each."""
     words = Words(pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pN\pM]", "'"), _in_token)
-    forms, form_of = words.distinct()
-    forms = forms.cast(pa.string())
-    lower = pc.utf8_lower(forms)
-    form_shapes, form_keys = _describe(forms, lower)
-    tokens = np.flatnonzero(form_shapes[form_of] != _PLAIN)
-    shapes, text_of = form_shapes[form_of[tokens]], np.searchsorted(words.offsets, tokens, "right") - 1
+    all_shapes, all_cues, all_identities = _classify(words)
+    tokens = np.flatnonzero(all_shapes != _PLAIN)
+    shapes, identities = all_shapes[tokens], all_identities[tokens]
 
-    place = tokens - words.offsets[text_of]
-    form_cues = _CUE_OF[pc.index_in(lower, _CUE_WORDS).fill_null(-1).to_numpy()]
-    cue, further = (form_cues[form_of[np.maximum(tokens - n, 0)]] * (place >= n) for n in (1, 2))
-    gap_start = words.ends[tokens - 1]
-    gaps = np.where(place > 0, _GAP_OF[words.data[gap_start]], _BREAK)
-    further = further * ((cue == _LINK) & ((gaps == _SPACE) | (gaps == _SIGN)))
+    text_of = np.searchsorted(words.offsets, tokens, "right") - 1
+    place, gap_starts = tokens - words.offsets[text_of], words.ends[tokens - 1]
+    gaps = np.where(place > 0, _GAP_OF[words.data[gap_starts]], _BREAK)
+    cues, further = (all_cues.take(tokens - n, mode="clip") * (place >= n) for n in (1, 2))
+    further *= (cues == _LINK) & ((gaps == _SPACE) | (gaps == _SIGN))
 
     continuations = np.flatnonzero(words.data & 0xC0 == 0x80)
     starts, ends, text_starts = (
@@ -98,21 +96,30 @@ def find_mentions(texts: pa.Array, matches: Sequence[Sequence[Span]]) -> Mention
     )
     matched = _overlap(starts, ends, matches, text_starts)
 
-    identities = text_of * len(forms) + form_keys[form_of[tokens]]
-    widths = words.starts[tokens] - gap_start
-    edges = [_chain_edges(tokens, shapes, gaps, widths), *_skip_edges(identities, shapes)]
-    kept = _reached(matched | (cue > _LINK) | (further > _LINK), edges)
+    chain = _chain_edges(tokens, shapes, gaps, words.starts[tokens] - gap_starts)
+    edges = [chain, *_skip_edges(identities, shapes)]
+    kept = _reached(matched | (cues > _LINK) | (further > _LINK), edges)
 
     involved = np.unique(text_of[kept])
-    around = form_of[arrays.ranges(words.offsets[involved], words.counts[involved])]
-    everyday = np.repeat(involved, words.counts[involved]) * len(forms) + form_keys[around]
-    also_plain = np.isin(identities[kept], everyday[form_shapes[around] == _PLAIN], kind="sort")
+    around = arrays.ranges(words.offsets[involved], words.counts[involved])
+    everyday = all_identities[around[all_shapes[around] == _PLAIN]]
+    also_plain = np.isin(identities, everyday, kind="sort")
 
-    values = np.stack([gaps[kept], 4 * cue[kept] + gaps[kept], further[kept], matched[kept], also_plain])
-    features = (arrays.offsets_of(_TEMPLATE_SIZES)[:-1, None] + values) * len(_SHAPES) + shapes[kept]
-    numbers = np.cumsum(kept) - 1
-    edges = [Edges(e.table, *numbers[np.stack([e.first, e.second])[:, kept[e.first]]]) for e in edges]
-    return Mentions(Graph(features, edges), starts[kept], ends[kept], matched[kept], text_starts)
+    values = np.stack([gaps, _GAP_KINDS * cues + gaps, further, matched, also_plain])
+    features = (arrays.offsets_of(_TEMPLATE_SIZES)[:-1, None] + values) * len(_SHAPES) + shapes
+    graph = Graph(features, edges).part(kept)
+    return Mentions(graph, starts[kept], ends[kept], matched[kept], text_starts)
+
+
+def _classify(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's shape, its kind of cue, and a number that alike tokens of one text share."""
+    forms, form_of = words.distinct()
+    forms = forms.cast(pa.string())
+    lower = pc.utf8_lower(forms)
+    shapes, keys = _describe(forms, lower)
+    cues = _CUE_OF[pc.index_in(lower, _CUE_WORDS).fill_null(-1).to_numpy()]
+    identities = arrays.owners(words.offsets) * len(forms) + keys[form_of]
+    return shapes[form_of], cues[form_of], identities
 
 
 def _in_token(data: np.ndarray) -> np.ndarray:
@@ -146,7 +153,9 @@ def _chain_edges(tokens, shapes, gaps, widths) -> Edges:
     spaced = (gaps[1:] == _SPACE) & (widths[1:] == 1) & (numeric[1:] == numeric[:-1])
     initialled = (gaps[1:] == _STOP) & (shapes[:-1] == _SHAPE["initial"])
     grouped = numeric[1:] & numeric[:-1] & ((gaps[1:] == _SPACE) | (gaps[1:] == _SIGN))
-    first = np.flatnonzero((np.diff(tokens) == 1) & (widths[1:] <= 2) & (spaced | initialled | grouped))
+    first = np.flatnonzero(
+        (np.diff(tokens) == 1) & (widths[1:] <= 2) & (spaced | initialled | grouped)
+    )
     return Edges("chain", first, first + 1)
 
 
@@ -155,7 +164,9 @@ def _skip_edges(identities: np.ndarray, shapes: np.ndarray) -> list[Edges]:
     order = telling[np.argsort(identities[telling], kind="stable")]
     ranks = arrays.ranges(0, np.diff(arrays.run_offsets(identities[order])))
     children = (np.flatnonzero((ranks > 0) & (ranks % 2 == side)) for side in (1, 0))
-    return [Edges("skip", order[at - ranks[at] + (ranks[at] - 1) // 2], order[at]) for at in children]
+    return [
+        Edges("skip", order[at - ranks[at] + (ranks[at] - 1) // 2], order[at]) for at in children
+    ]
 
 
 def _reached(anchors: np.ndarray, edges: list[Edges]) -> np.ndarray:

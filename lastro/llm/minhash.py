@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -35,15 +36,18 @@ _STRIP_ROWS = 16
 _STRIP_COLUMNS = 4096
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def near_duplicates(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row.
 
     Words are separated by ASCII white space, with A to Z in lower case. Documents are linked if the
-    Jaccard similarity of their shingle sets is at least ``threshold``. ``component_id`` is the least
-    id that links reach, and that document is ``kept``.
+    Jaccard similarity of their shingle sets is at least ``threshold``. ``component_id`` is the
+    least id that links reach, and that document is ``kept``.
 
     A text shorter than a shingle is one shingle. A null or empty text, and a row without an id, is
-    linked with nothing and kept. Rows that share an id are one document, linked by any of its texts.
+    linked with nothing and kept. Rows that share an id are one document, linked by any of its
+    texts.
     """
     if shingle_words < 1 or not 0.05 <= threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold between 0.05 and 1")
@@ -51,7 +55,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: flo
 
     def sketch(ids: pa.Array, batch: pa.Array):
         shingles, offsets = shingle_sets(batch, shingle_words)
-        sums = [arrays.segment_sums(h.view(np.int64), offsets) for h in (shingles, arrays.mix(shingles))]
+        terms = shingles.view(np.int64), arrays.mix(shingles).view(np.int64)
+        sums = [arrays.segment_sums(hashes, offsets) for hashes in terms]
         signatures = super_minhash(shingles, offsets).astype(np.uint8).ravel()
         packed = arrays.to_binaries(signatures, SLOTS * np.arange(len(offsets)))
         return ids, np.diff(offsets), *sums, packed
@@ -63,9 +68,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: flo
     sketches = materialize(frames.map_slices(texts, sketch, schema))
     linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     digest = ["n_shingles", "sum", "mixed_sum"]
-    originals = linkable.groupBy(digest).agg(F.min("id").alias("id"), F.min("payload").alias("payload"))
-    originals = materialize(originals)
-    copies = attach(linkable, originals.select(*digest, F.col("id").alias("other")), digest, "inner")
+    least = F.min("id").alias("id"), F.min("payload").alias("payload")
+    originals = materialize(linkable.groupBy(digest).agg(*least))
+    copies = attach(linkable, originals.select(*digest, F.col("id").alias("other")), digest)
     copies = copies.where(F.col("id") != F.col("other")).select("id", "other")
 
     families = materialize(_families(originals, threshold))
@@ -153,8 +158,8 @@ def _families(originals: DataFrame, threshold: float) -> DataFrame:
         for start in range(0, SLOTS - width + 1, width)
     ]
     buckets = originals.select(F.explode(F.array(bands)).alias("group"), "id")
-    signatures = originals.select("id", "payload")
-    likely = link_within_groups(buckets.withColumn("bytes", F.lit(SLOTS)), signatures, _Agreement(threshold))
+    buckets = buckets.withColumn("bytes", F.lit(SLOTS))
+    likely = link_within_groups(buckets, originals.select("id", "payload"), _Agreement(threshold))
 
     roots = components(likely)
     members = roots.select("root", "node").union(roots.select("root", "root").distinct())
@@ -192,7 +197,7 @@ class _Jaccard:
         return np.fromiter(np.split(shingles, offsets[1:-1]), object)
 
     def pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        shared = [np.intersect1d(a, b, assume_unique=True) for a, b in zip(left, right, strict=True)]
+        shared = map(partial(np.intersect1d, assume_unique=True), left, right)
         return self._reach(_sizes(shared), _sizes(left) + _sizes(right))
 
     def tile(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -200,7 +205,8 @@ class _Jaccard:
         sizes = _sizes([*left, *right])
         shingles = np.concatenate([*left, *right])
         order = np.argsort(shingles)
-        sets, runs = arrays.owners(arrays.offsets_of(sizes))[order], arrays.run_offsets(shingles[order])
+        sets = arrays.owners(arrays.offsets_of(sizes))[order]
+        runs = arrays.run_offsets(shingles[order])
         on_left, holders = arrays.segment_sums(sets < len(left), runs), np.diff(runs)
         on_both = np.flatnonzero((on_left > 0) & (on_left < holders))
 

@@ -42,8 +42,7 @@ def write_trie(location: str, ngrams: np.ndarray, values: Mapping[str, np.ndarra
     for name, numbers in values.items():
         sections[name], sections[f"{name}_book"] = _quantise(numbers)
 
-    whole = {name: arrays.to_binaries(data, np.array([0, len(data)])) for name, data in sections.items()}
-    batch = pa.record_batch(whole)
+    batch = pa.record_batch({name: [data.tobytes()] for name, data in sections.items()})
     system, path = arrow_file_system(location)
     draft = f"{path}.{uuid4().hex}"
     with system.open_output_stream(draft) as stream, pa.ipc.new_file(stream, batch.schema) as file:
@@ -52,7 +51,7 @@ def write_trie(location: str, ngrams: np.ndarray, values: Mapping[str, np.ndarra
 
 
 class Trie:
-    """A stored trie. It is mapped into memory where the file system allows, and else read as it is."""
+    """A stored trie, mapped into memory where the file system allows and else read as it is."""
 
     def __init__(self, location: str):
         system, path = arrow_file_system(location)
@@ -80,7 +79,8 @@ class Trie:
         return found
 
     def _children(self, level: int, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        pointers, labels = (EliasFano(self._sections[f"{s}{level}"]) for s in ("pointers", "labels"))
+        pointers = EliasFano(self._sections[f"pointers{level}"])
+        labels = EliasFano(self._sections[f"labels{level}"])
         asked = np.flatnonzero(parents != ABSENT)
         runs = arrays.run_offsets(parents[asked])
         contexts, questions = parents[asked[runs[:-1]]], np.diff(runs)

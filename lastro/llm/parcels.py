@@ -32,23 +32,27 @@ def unpack(packed: bytes, dtype=np.int64) -> np.ndarray:
 
 
 def deal(destinations: np.ndarray, wrap: Callable[[np.ndarray], Sequence[bytes]]) -> list:
-    """The columns of one parcel per destination; ``wrap`` gets the ascending places of its share."""
+    """The columns of one parcel per destination; ``wrap`` gets its share as ascending places."""
     order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max())), kind="stable")
     shares = (order[a:b] for a, b in pairwise(arrays.run_offsets(destinations[order])))
     return list(zip(*((int(destinations[s[0]]), *wrap(s)) for s in shares), strict=True))
 
 
-def deliver(parcels: DataFrame, receive: Callable[[int, Iterator], Sequence], schema: str) -> DataFrame:
+def deliver(
+    parcels: DataFrame, receive: Callable[[int, Iterator], Sequence], schema: str
+) -> DataFrame:
     """Call ``receive`` with each destination, the first column, and a stream of its parcels."""
     make, destination = frames.batch_maker(schema), parcels.columns[0]
 
     def run(batches):
-        pieces = ([column.to_pylist() for column in piece.columns] for piece in frames.slices(batches))
+        pieces = (piece.to_pydict().values() for piece in frames.slices(batches))
         rows = (row for columns in pieces for row in zip(*columns, strict=True))
         for key, group in groupby(rows, itemgetter(0)):
             yield make(receive(key, (row[1:] for row in group)))
 
-    return parcels.repartition(destination).sortWithinPartitions(destination).mapInArrow(run, schema)
+    return (
+        parcels.repartition(destination).sortWithinPartitions(destination).mapInArrow(run, schema)
+    )
 
 
 def sum_by_key(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

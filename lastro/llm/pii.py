@@ -94,7 +94,7 @@ def pattern_spans(texts: pa.Array) -> list[list[Span]]:
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]")).to_pylist():
         text = texts[row].as_py()
         for kind, (pattern, check) in _PATTERNS.items():
-            spans[row] += [(kind, *found.span()) for found in pattern.finditer(text) if check(found[0])]
+            spans[row] += [(kind, *m.span()) for m in pattern.finditer(text) if check(m[0])]
     return spans
 
 
@@ -106,7 +106,8 @@ def tag(texts: pa.Array, tagger: Field) -> list[list[tuple[str, int, int, bool]]
 
     chain, continues = mentions.graph.edges[0], np.zeros(len(labels) + 1, bool)
     continues[chain.second] = labels[chain.first] == labels[chain.second]
-    firsts, lasts = (np.flatnonzero((labels > 0) & ~flags) for flags in (continues[:-1], continues[1:]))
+    firsts = np.flatnonzero((labels > 0) & ~continues[:-1])
+    lasts = np.flatnonzero((labels > 0) & ~continues[1:])
     rows = np.searchsorted(mentions.text_starts, mentions.starts[firsts], "right") - 1
     limits = np.stack([mentions.starts[firsts], mentions.ends[lasts]]) - mentions.text_starts[rows]
 

@@ -21,8 +21,17 @@ PASSAGE_WORDS = 48
 THRESHOLD = 0.7
 
 # Classes of bytes; those in none of them are symbols.
-_CLASSES = (rb"[a-z]", rb"[\x80-\xff]", rb"[A-Z]", rb"[0-9]", rb"[.,;:'\"()-]", rb"[!?]", rb"[ \t]", rb"[\r\n]")
-_CLASS_OF = np.select(list(map(byte_table, _CLASSES)), range(len(_CLASSES)), len(_CLASSES))
+_CLASSES = (
+    rb"[a-z]",
+    rb"[\x80-\xff]",
+    rb"[A-Z]",
+    rb"[0-9]",
+    rb"[.,;:'\"()-]",
+    rb"[!?]",
+    rb"[ \t]",
+    rb"[\r\n]",
+)
+_CLASS_OF = np.uint8(np.select([*map(byte_table, _CLASSES)], range(len(_CLASSES)), len(_CLASSES)))
 _CAPITAL = byte_table(rb"[A-Z]")
 _LETTER = byte_table(rb"[A-Za-z\x80-\xff]")
 
@@ -35,31 +44,38 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words(texts)
     per_text = np.maximum(1, -(-words.counts // PASSAGE_WORDS))
     offsets = arrays.offsets_of(per_text)
-    texts_of, count = arrays.owners(offsets), offsets[-1]
+    texts_of = arrays.owners(offsets)
     skipped = arrays.ranges(0, per_text) * words.counts[texts_of] // per_text[texts_of]
     word_offsets = np.append(words.offsets[texts_of] + skipped, len(words.starts))
     byte_offsets = np.append(words.starts, 0)[word_offsets]
     byte_offsets[offsets] = words.text_offsets
 
-    width = len(_CLASSES) + 1
-    cells = np.repeat(np.arange(count) * width, np.diff(byte_offsets)) + _CLASS_OF[words.data]
-    byte_counts = np.bincount(cells, minlength=count * width).reshape(count, width)
+    classes = _CLASS_OF[words.data]
+    byte_counts = [
+        np.add.reduceat(classes == number, byte_offsets[:-1], dtype=np.int32)
+        for number in range(len(_CLASSES) + 1)
+    ]
+    sizes = np.diff(word_offsets)
+    shares = (
+        np.stack(byte_counts) / np.diff(byte_offsets),
+        np.stack(_word_counts(words, word_offsets)) / np.maximum(sizes, 1),
+    )
+    return np.vstack([*shares, np.log1p(sizes)]).T.astype(np.float32, order="C"), offsets
+
 
-    passages, lengths, hashes = arrays.owners(word_offsets), words.ends - words.starts, words.hashes()
+def _word_counts(words: Words, offsets: np.ndarray) -> list[np.ndarray]:
+    """Per passage: short, long, capitalised and decorated words, and repeated words and pairs."""
+    passages, lengths, hashes = arrays.owners(offsets), words.ends - words.starts, words.hashes()
     following = np.roll(hashes, -1)
     following[words.offsets[1:][words.counts > 0] - 1] = 0
+    pairs = arrays.mix(hashes) + following
     first, last = words.data[words.starts], words.data[words.ends - 1]
     traits = lengths <= 3, lengths >= 15, _CAPITAL[first], ~_LETTER[first], ~_LETTER[last]
-    word_counts = [arrays.segment_sums(trait, word_offsets) for trait in traits]
-    word_counts.append(_repeats(hashes, passages, passages, count))
-    word_counts.append(_repeats(arrays.mix(hashes) + following, texts_of[passages], passages, count))
-
-    sizes = np.diff(word_offsets)
-    shares = (
-        byte_counts / np.diff(byte_offsets)[:, None],
-        np.column_stack(word_counts) / np.maximum(sizes, 1)[:, None],
-    )
-    return np.column_stack([*shares, np.log1p(sizes)]).astype(np.float32), offsets
+    return [
+        *(arrays.segment_sums(trait, offsets) for trait in traits),
+        _repeats(hashes, passages, passages, len(offsets) - 1),
+        _repeats(pairs, arrays.owners(words.offsets), passages, len(offsets) - 1),
+    ]
 
 
 def _repeats(hashes: np.ndarray, scopes: np.ndarray, passages: np.ndarray, count: int):

@@ -122,7 +122,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def fit_quality(documents: DataFrame, folder: str) -> GatedAttention | None:
-    """The quality classifier for these documents, from the folder's labels that are not held out."""
+    """The quality classifier for these documents, from the labels that are not held out."""
     labels = read_table(documents.sparkSession, folder, "labels")
     return quality.train_quality_model(documents, labels.where(~_held_out(QUALITY_FOLDS)))
 

@@ -70,14 +70,16 @@ class Vocabulary:
         """
         before, word, earlier = split_ids(trigrams)
         runs = arrays.run_offsets(trigrams >> WORD_BITS)
-        left, right, together = before[runs[:-1]], word[runs[:-1]], arrays.segment_sums(counts, runs)
+        left, right = before[runs[:-1]], word[runs[:-1]]
+        together = arrays.segment_sums(counts, runs)
         prior = _prior(self.counts[left])
         bigram = (together + prior * self.unigram(right)) / (self.counts[left] + prior)
         prior = self._pair_prior(left, right)
         backoff = np.where(right == BORDER, 1, prior / (together + prior))
         own = np.where(before == BORDER, 0, counts / self._pair_prior(earlier, before))
         trigram = own + np.repeat(bigram, np.diff(runs))
-        return {"bigram": np.log10(bigram), "backoff": np.log10(backoff), "trigram": np.log10(trigram)}
+        values = {"bigram": bigram, "backoff": backoff, "trigram": trigram}
+        return {name: np.log10(numbers) for name, numbers in values.items()}
 
     def look_up(self, trie: Trie, trigrams: np.ndarray) -> np.ndarray:
         """Terms for ascending trigrams that add up, over a text, to its log10 probability."""

@@ -35,7 +35,7 @@ class _Writer:
         text, spans = "", []
         for phrase in phrases:
             opening = " ".join(self._random.choices(common, k=self._one_of((0, 0, 1, 2, 4))))
-            closing = "".join(f" {word}" for word in self._random.choices(common, k=self._one_of((0, 3))))
+            closing = " ".join(["", *self._random.choices(common, k=self._one_of((0, 3)))])
             for part in [opening and f"{opening.capitalize()} ", *phrase, closing]:
                 if isinstance(part, tuple):
                     kind, part = part
@@ -47,7 +47,8 @@ class _Writer:
     def _person(self, common: list[str]) -> list[_Phrase]:
         given = self._word().title()
         family = (self._one_of(common) if self._random.random() < 0.02 else self._word()).title()
-        full = self._one_of((family, f"{given} {family}", f"{given[0]}. {family}", f"{given} {family.upper()}"))
+        styles = family, f"{given} {family}", f"{given[0]}. {family}", f"{given} {family.upper()}"
+        full = self._one_of(styles)
         titled = self._one_of(CUES["title"]).title() + self._one_of((" ", ". "))
         forms = (family, family, full, family.upper(), given if given in full else family)
         again = [[("name", self._one_of(forms))] for _ in range(self._one_of((0, 1, 2, 4, 12)))]
@@ -75,7 +76,8 @@ class _Writer:
         figure = self._digits(self._one_of((1, 2, 4)))
         capitalised = self._one_of((place, everyday.title(), everyday.upper(), "I"))
         any_cue = self._one_of(CUES[self._one_of(("name", "handle", "number"))])
-        anything = self._one_of((capitalised, capitalised, figure, self._account(), self._digits(9)))
+        others = figure, self._account(), self._digits(9)
+        anything = self._one_of((capitalised, capitalised, *others))
         return [
             [any_cue, self._one_of((". ", "! ", "\n")), anything],
             [self._cue(self._one_of(("handle", "number"))), capitalised],
@@ -88,10 +90,13 @@ class _Writer:
 
     def _cue(self, kind: str) -> str:
         word, link = self._one_of(CUES[kind]), self._one_of(CUES["link"])
-        return self._one_of((word, word.title())) + self._one_of((" ", ": ", f" {link} ", f" {link}: "))
+        endings = " ", ": ", f" {link} ", f" {link}: "
+        return self._one_of((word, word.title())) + self._one_of(endings)
 
     def _account(self) -> str:
-        return self._word() + self._one_of((f".{self._word()}", f"_{self._word()}", self._digits(2)))
+        return self._word() + self._one_of(
+            (f".{self._word()}", f"_{self._word()}", self._digits(2))
+        )
 
     def _word(self) -> str:
         syllables = range(self._one_of((2, 3)))

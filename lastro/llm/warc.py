@@ -50,7 +50,7 @@ def build_derivatives(records: DataFrame, key: str | None = None) -> DataFrame:
     that is cut off, fails its digests or cannot be decoded; it still gets its metadata. A record
     that is null, no WARC record or without an id yields one row with only a ``problem``.
     """
-    rows = records.select((F.col(key) if key else F.lit(None).cast("string")).alias("key"), "record")
+    rows = records.select(key or F.lit(None).cast("string"), "record").toDF("key", "record")
     columns = {"source_key": rows.schema["key"].dataType.simpleString(), **_COLUMNS}
 
     def derive(keys: pa.Array, sources: pa.Array) -> list:

@@ -23,7 +23,9 @@ def codec():
 @pytest.fixture(scope="module")
 def library():
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoding = tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -37,14 +39,18 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(codec, library, texts)
 
 def test_pieces_of_every_width(codec, library):
     lengths = (4, 5, 16, 17, 512, 1024, 1025, 20_000)
-    texts = ["".join(Random(n).choices(letters, k=n)) for n in lengths for letters in ("a", "eth", "=-")]
+    texts = [
+        "".join(Random(n).choices(letters, k=n)) for n in lengths for letters in ("a", "eth", "=-")
+    ]
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(library, texts))
 
 
 def test_every_character_is_split_as_tiktoken_splits_it(codec, library):
     points = [point for point in range(0x34000) if not 0xD800 <= point <= 0xDFFF]
     texts = [f"{chr(point)}'s\n\n{chr(point)}" for point in points]
-    encoded = zip(points, codec.encode(pa.array(texts)).to_pylist(), map(library, texts), strict=True)
+    encoded = zip(
+        points, codec.encode(pa.array(texts)).to_pylist(), map(library, texts), strict=True
+    )
     assert [hex(point) for point, ours, theirs in encoded if ours != theirs] == []
 
 

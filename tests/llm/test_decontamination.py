@@ -40,7 +40,9 @@ def test_seeds_find_what_aligning_everything_finds(spark):
         padded = " ".join(f"{word} also" if k % 4 == 3 else word for k, word in enumerate(words))
         shortened = " ".join(word for k, word in enumerate(words) if k % 6 != 5)
         variants = item, edited(item, len(words) // 5, n), padded, shortened, " ".join(words[:5])
-        texts += [f"{prose(100 + n, 7 * k)} {v} {prose(200 + n, 20)}" for k, v in enumerate(variants)]
+        texts += [
+            f"{prose(100 + n, 7 * k)} {v} {prose(200 + n, 20)}" for k, v in enumerate(variants)
+        ]
 
     expected = {}
     for n, item in items.items():
@@ -57,7 +59,11 @@ def test_seeds_find_what_aligning_everything_finds(spark):
 def test_an_item_in_most_documents_is_still_found_and_ties_go_to_the_greater_id(spark):
     item = prose(7, 30)
     disguised = "!! ".join(f"“{word.upper()}”" for word in item.split())
-    leaking = [disguised, f"{prose(1, 30_000)} {item}", *(f"{prose(n)} {item}" for n in range(50, 110))]
+    leaking = [
+        disguised,
+        f"{prose(1, 30_000)} {item}",
+        *(f"{prose(n)} {item}" for n in range(50, 110)),
+    ]
     items = items_of(spark, [(1, item), (2, item), (2, item), (3, None), (4, ""), (5, "x")])
     found = by_id(contamination(documents(spark, [*leaking, *ODD_TEXTS]), items))
     expected = [(True, 2, 2, 1.0)] * len(leaking) + [(False, 0, None, 0.0)] * len(ODD_TEXTS)
@@ -66,7 +72,9 @@ def test_an_item_in_most_documents_is_still_found_and_ties_go_to_the_greater_id(
 
 def test_leaking_documents_go_and_others_stay_unchanged(spark):
     item = "la " * 20
-    rows = table(spark, [(1, item), (1, item), (2, prose(2)), (2, prose(2)), (3, None), (None, item)])
+    rows = table(
+        spark, [(1, item), (1, item), (2, prose(2)), (2, prose(2)), (3, None), (None, item)]
+    )
     kept = decontaminate(rows, items_of(spark, [(None, item)]))
     assert kept.columns == rows.columns
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [2, 2, 3, None]

@@ -12,12 +12,16 @@ from tests.llm.corpus import by_id, least_reachable
 
 def vectors(spark, rows, element="float"):
     rows = [(number, vector, "other", "other") for number, vector in rows]
-    return spark.createDataFrame(rows, f"vec_id bigint, embedding array<{element}>, id string, vector string")
+    return spark.createDataFrame(
+        rows, f"vec_id bigint, embedding array<{element}>, id string, vector string"
+    )
 
 
 def all_pairs(rows: dict[int, list | None]) -> dict[int, tuple]:
     usable = {n: np.array(v, float) for n, v in rows.items() if v}
-    units = {n: v / np.linalg.norm(v) for n, v in usable.items() if np.isfinite(v).all() and v.any()}
+    units = {
+        n: v / np.linalg.norm(v) for n, v in usable.items() if np.isfinite(v).all() and v.any()
+    }
     pairs = combinations(units.items(), 2)
     links = [(a, b) for (a, x), (b, y) in pairs if len(x) == len(y) and x @ y >= 0.9]
     degrees, roots = Counter(n for link in links for n in link), least_reachable(rows, links)
@@ -27,7 +31,8 @@ def all_pairs(rows: dict[int, list | None]) -> dict[int, tuple]:
 @pytest.mark.parametrize("length", [3, 64, 1100])
 def test_the_bound_keeps_every_close_pair_and_few_others(length):
     random = np.random.default_rng(length)
-    points = random.normal(size=length) + random.normal(size=(400, length)) * random.random((400, 1))
+    centre = random.normal(size=length)
+    points = centre + random.normal(size=(400, length)) * random.random((400, 1))
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     cosines, possible = units @ units.T, np.zeros((400, 400), bool)
     for rows, columns in possible_pairs(quantise(points), quantise(points), 0.9):
@@ -39,7 +44,7 @@ def test_the_bound_keeps_every_close_pair_and_few_others(length):
 def test_links_and_groups_equal_those_of_all_pairs(spark, block_rows):
     random = np.random.default_rng(0)
     centres = random.normal(size=(6, 24))
-    points = (centres[random.integers(0, 6, 300)] + 0.38 * random.normal(size=(300, 24))).astype("f4")
+    points = np.float32(centres[random.integers(0, 6, 300)] + 0.38 * random.normal(size=(300, 24)))
     odd = [None, [], [0.0] * 24, [None] * 24, [np.nan] * 24, [np.inf] * 24, [1.0, 2.0], [2.0, 4.0]]
     rows = dict(enumerate([*odd * 2, *points.tolist(), *[points[7].tolist()] * 150], -9))
     found = similar_vectors(vectors(spark, rows.items()), block_rows=block_rows)
@@ -53,7 +58,12 @@ def test_double_precision_decides_at_the_threshold_and_at_any_magnitude(spark):
     rows = [(1, [1.0, 0.0]), (2, at(0.9 + 1e-12, 1, 1e300)), (3, at(0.9 - 1e-12, -1, 1e-300))]
     rows += [rows[0], (1, None), (None, [1.0, 0.0])]
     found = by_id(similar_vectors(vectors(spark, rows, "double")), "vec_id")
-    assert found == {1: (1, 1, 1, True), 2: (2, 1, 1, False), 3: (3, 0, 3, True), None: (None, 0, None, True)}
+    assert found == {
+        1: (1, 1, 1, True),
+        2: (2, 1, 1, False),
+        3: (3, 0, 3, True),
+        None: (None, 0, None, True),
+    }
 
 
 def test_no_rows(spark):

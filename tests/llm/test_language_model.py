@@ -27,7 +27,9 @@ class PlainModel:
         self.total = self.words.total()
         self.frequent = {word for word, n in self.words.items() if n >= min_count} | {END}
         self.rare_mass = 1 + sum(n + 1 for w, n in self.words.items() if w not in self.frequent)
-        self.counts = Counter(gram[k:] for t in texts for gram in self.trigrams(t) for k in range(3))
+        self.counts = Counter(
+            gram[k:] for t in texts for gram in self.trigrams(t) for k in range(3)
+        )
 
     def trigrams(self, text):
         ids = [END, END, *(w if w in self.frequent else RARE for w in words_of(text)), END]
@@ -42,7 +44,9 @@ class PlainModel:
         return p if v == END else (c[u, v, w] + weight * p) / (c[u, v] + weight)
 
     def score(self, text) -> float:
-        shares = [(self.words[w] + 1) / self.rare_mass for w in words_of(text) if w not in self.frequent]
+        shares = [
+            (self.words[w] + 1) / self.rare_mass for w in words_of(text) if w not in self.frequent
+        ]
         return sum(map(math.log10, [*shares, *(self.probability(*g) for g in self.trigrams(text))]))
 
     def base(self, text) -> tuple:
@@ -81,7 +85,9 @@ def test_probabilities_add_up_to_one_after_any_context():
 
 
 @pytest.mark.parametrize("max_frequent_words", [20, 1_000_000])
-def test_a_stored_model_of_many_shards_scores_like_the_plain_one(spark, tmp_path, max_frequent_words):
+def test_a_stored_model_of_many_shards_scores_like_the_plain_one(
+    spark, tmp_path, max_frequent_words
+):
     training = [*ODD_TEXTS, *map(prose, range(40)), prose(0)]
     texts = [*training, *map(prose, range(100, 110)), "Never SEEN never seen"]
     train_language_model(documents(spark, training), str(tmp_path), max_frequent_words, 300)

@@ -14,10 +14,13 @@ def all_pairs(texts: dict[int, str | None], n: int) -> dict[int, tuple]:
     sets = {}
     for number, text in texts.items():
         words = words_of(text)
-        sets[number] = {" ".join(words[k : k + n]) for k in range(max(len(words) - n + 1, bool(words)))}
+        sets[number] = {
+            " ".join(words[k : k + n]) for k in range(max(len(words) - n + 1, bool(words)))
+        }
 
     def linked(a: set, b: set) -> bool:
-        return 0 < 4 * max(len(a), len(b)) <= 5 * min(len(a), len(b)) and 5 * len(a & b) >= 4 * len(a | b)
+        small, large = sorted([len(a), len(b)])
+        return 0 < 4 * large <= 5 * small and 5 * len(a & b) >= 4 * len(a | b)
 
     roots = least_reachable(sets, (p for p in combinations(sets, 2) if linked(*map(sets.get, p))))
     return {n: (n, len(sets[n]), roots[n], roots[n] == n) for n in sets}
@@ -45,7 +48,10 @@ def test_stopping_early_changes_no_signature():
 def test_estimates_are_unbiased_and_steadier_than_plain_minhash():
     unions = np.random.default_rng(0).integers(0, 2**64, (500, 40), np.uint64)
     left, right = (
-        minhash.super_minhash(part.ravel(), 30 * np.arange(501)) for part in (unions[:, :30], unions[:, 10:])
+        minhash.super_minhash(part.ravel(), 30 * np.arange(501)) for part in (
+            unions[:, :30],
+            unions[:, 10:],
+        )
     )
     estimates = (left == right).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)

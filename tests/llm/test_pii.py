@@ -29,7 +29,8 @@ def plain_matches(text: str) -> list[tuple[str, int, int]]:
         return re.sub(r"\D", "", match)
 
     def luhn(number: str) -> bool:
-        return sum(sum(map(int, str(int(d) * (1 + k % 2)))) for k, d in enumerate(number[::-1])) % 10 == 0
+        doubled = "".join(str(int(d) * (1 + k % 2)) for k, d in enumerate(number[::-1]))
+        return sum(map(int, doubled)) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -37,7 +38,9 @@ def plain_matches(text: str) -> list[tuple[str, int, int]]:
         "card": (r"[0-9]([ -]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
     }
-    return [(k, *m.span()) for k, (p, ok) in rules.items() for m in re.finditer(p, text) if ok(m[0])]
+    return [
+        (k, *m.span()) for k, (p, ok) in rules.items() for m in re.finditer(p, text) if ok(m[0])
+    ]
 
 
 def added(text: str, tagger: Field) -> list[tuple[str, str]]:
@@ -45,7 +48,22 @@ def added(text: str, tagger: Field) -> list[tuple[str, str]]:
     return [(kind, text[start:end]) for kind, start, end, base in spans if not base]
 
 
-PARTS = ["a", "_", "@b.c", ".", "1", "0255", ".256", "1.2.3", " ", "-", "+1", "(", "🙂", "4111 1111 1111 1111"]
+PARTS = [
+    "a",
+    "_",
+    "@b.c",
+    ".",
+    "1",
+    "0255",
+    ".256",
+    "1.2.3",
+    " ",
+    "-",
+    "+1",
+    "(",
+    "🙂",
+    "4111 1111 1111 1111",
+]
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -64,13 +82,15 @@ def test_belief_propagation_is_exact_on_a_tree_and_close_on_a_loop():
         exact = np.zeros((3, 5))
         for labels in map(np.array, product(range(3), repeat=5)):
             score = field.weights["features"][labels, range(5)].sum()
-            score += sum(weights[e.table][labels[e.first], labels[e.second]].sum() for e in graph.edges)
+            score += sum(
+                weights[e.table][labels[e.first], labels[e.second]].sum() for e in graph.edges
+            )
             exact[labels, range(5)] += np.exp(score)
         assert field.marginals(graph) == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
 
 
 def test_labels_travel_to_distant_and_similar_mentions(tagger):
-    later = f". {prose(1, 3000)}. Okoye left, so we asked OKOYE about t.vance and 5550142 in Lisbon."
+    later = f". {prose(1, 3000)}. Okoye left. We told OKOYE of t.vance and 5550142 in Lisbon."
     introduced = "we met Dr. Amara Okoye, t.vance@mail.example and +1 (202) 555-0142"
     assert added(later, tagger) == []
     assert added(introduced + later, tagger) == [

@@ -48,7 +48,9 @@ def test_gradients_agree_with_finite_differences():
 
 def test_unseen_documents_are_judged_by_their_worst_stretch(spark, model):
     unseen = table(spark, ((n, sample_text(n)) for n in range(1000, 1100)))
-    predicted = {row.doc_id for row in quality.score_quality(unseen, model).collect() if row.predicted}
+    predicted = {
+        row.doc_id for row in quality.score_quality(unseen, model).collect() if row.predicted
+    }
     assert predicted == {n for n in range(1000, 1100) if n % 3}
     kept = quality.keep_quality(unseen, model)
     assert kept.columns == unseen.columns and by_id(kept).keys() == predicted
@@ -91,6 +93,8 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, data, tmp_path):
 
     flipped = F.when(F.col("doc_id").isin(*held), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
-    read_table(spark, folder, "documents").repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
+    read_table(spark, folder, "documents").repartition(5).write.parquet(
+        str(tmp_path / "documents.parquet")
+    )
     again = by_id(quality_scores(spark, str(tmp_path)))
     assert all(again[n].score == pytest.approx(row.score) for n, row in scored.items())

@@ -20,14 +20,32 @@ def key(seed: int) -> str:
 
 
 def plain_matches(text: str) -> list[tuple[str, int, int]]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = ("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = ("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), (
+        "hex",
+        "[0-9a-f]+",
+        0,
+        32,
+    )
     found = [(k, *m.span()) for k, p, g, n in rules for m in re.finditer(p, text) if len(m[g]) >= n]
     return sorted(found, key=lambda span: span[1])
 
 
 def test_the_query_lists_what_the_plain_patterns_match(spark, tmp_path):
-    parts = ["Token", "API_key", "ſecret", "=", ": '", " ", "AKIA", "ABCDEF", "0123456789abcdef", "🙂", "\n"]
+    parts = [
+        "Token",
+        "API_key",
+        "ſecret",
+        "=",
+        ": '",
+        " ",
+        "AKIA",
+        "ABCDEF",
+        "0123456789abcdef",
+        "🙂",
+        "\n",
+    ]
     texts = [*ODD_TEXTS, *("".join(Random(n).choices(parts, k=40)) for n in range(400))]
     rows = documents(spark, texts).withColumn("source", F.lit(None).cast("string"))
     rows.write.parquet(str(tmp_path / "documents.parquet"))
@@ -35,7 +53,9 @@ def test_the_query_lists_what_the_plain_patterns_match(spark, tmp_path):
     for number, text in enumerate(texts):
         matches = plain_matches(text or "")
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in matches)
-        counts = (sum(match[0] == kind for match in matches) for kind in ("assign", "access", "hex"))
+        counts = (
+            sum(match[0] == kind for match in matches) for kind in ("assign", "access", "hex")
+        )
         assert found[number][1:6] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
 
 
@@ -48,7 +68,11 @@ def test_owners_separate_examples_from_live_credentials(spark):
         "your_key_here": [("ann", "app")],
         "aaaabbbb": [("ann", "app")],
     }
-    rows = [(n, *holder, f"token={value}") for n, value in enumerate(holders) for holder in holders[value]]
+    rows = [
+        (n, *holder, f"token={value}")
+        for n, value in enumerate(holders)
+        for holder in holders[value]
+    ]
     found = find_secrets(spark.createDataFrame(rows, SCHEMA), "repository", "owner").collect()
     assert len(found) == len(rows)
     assert {(row.doc_id, row.n_repositories, row.n_owners, row.verdict) for row in found} == {

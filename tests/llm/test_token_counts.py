@@ -25,7 +25,9 @@ def longest_matches(word: str, pieces: set[str]) -> int:
 )
 def test_the_automaton_counts_what_greedy_matching_would_build(pieces, words):
     automaton = PieceAutomaton(pieces)
-    assert [automaton.count(w.encode()) for w in words] == [longest_matches(w, pieces) for w in words]
+    assert [automaton.count(w.encode()) for w in words] == [
+        longest_matches(w, pieces) for w in words
+    ]
 
 
 def test_a_word_piece_file_counts_as_the_tokenizers_library_does(tmp_path):
@@ -44,7 +46,11 @@ def test_documents_are_counted_whole(spark):
     counted = by_id(count_tokens(documents(spark, texts), pieces))
     for number, text in enumerate(texts):
         lengths = [longest_matches(word.decode(), pieces) for word in (text or "").encode().split()]
-        assert counted[number][1:] == (len(lengths), sum(lengths) + lengths.count(0), lengths.count(0))
+        assert counted[number][1:] == (
+            len(lengths),
+            sum(lengths) + lengths.count(0),
+            lengths.count(0),
+        )
     assert counted[len(ODD_TEXTS)].n_unknown == 1
 
 

@@ -15,7 +15,8 @@ from lastro.llm.warc import build_derivatives, read_records, write_derivatives
 
 PAGE = """<!DOCTYPE html><title>Caf&eacute;</title><style>p{}</style><script>x="</p>"</script>
 <!-- <a href=hidden> --><p>One <b>bold</b>
-line &lt;p&gt;<br>1 < 2 é</p><a title="a>b">link</a><a href='/next?a=1&amp;b=2'></a><IMG SRC=x.png>"""
+line &lt;p&gt;<br>1 < 2 é</p><a title="a>b">link</a>
+<a href='/next?a=1&amp;b=2'></a><IMG SRC=x.png>"""
 TEXT = "Café\nOne bold line <p>\n1 < 2 é\nlink"
 
 
@@ -45,7 +46,9 @@ def parse(record: bytes):
 
 def derive(spark, records):
     rows = [(number, record, "other") for number, record in enumerate(records)]
-    return build_derivatives(spark.createDataFrame(rows, "problem int, record binary, key string"), "problem")
+    return build_derivatives(
+        spark.createDataFrame(rows, "problem int, record binary, key string"), "problem"
+    )
 
 
 def test_derivatives_are_linked_and_keep_the_source_headers(spark):
@@ -55,7 +58,9 @@ def test_derivatives_are_linked_and_keep_the_source_headers(spark):
     (metadata, content), (conversion, text) = (parse(row.record) for row in rows[:2])
     assert text == TEXT
     assert (metadata["WARC-Type"], conversion["WARC-Type"]) == ("metadata", "conversion")
-    assert metadata["WARC-Concurrent-To"] == conversion["WARC-Record-ID"] != metadata["WARC-Record-ID"]
+    assert (
+        metadata["WARC-Concurrent-To"] == conversion["WARC-Record-ID"] != metadata["WARC-Record-ID"]
+    )
     for fields in (metadata, conversion):
         inherited = [fields[f"WARC-{name}"] for name in ("Refers-To", "Target-URI", "Date")]
         assert inherited == ["<urn:test:1>", "http://site.example/1", "2020-02-03T04:05:06Z"]
@@ -70,15 +75,24 @@ def test_derivatives_are_linked_and_keep_the_source_headers(spark):
 
 def test_codings_media_types_and_damage(spark):
     html = "Content-Type: text/html"
+    chunks = b"2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
     cases = [
         (response(0, PAGE.encode("latin-1"), f"{html}; charset=ISO-8859-1"), TEXT, None),
         (response(1, b'<meta charset="cp1252">\x80'), "€", None),
-        (response(2, gzip.compress(PAGE.encode()), f"{html}\r\nContent-Encoding: gzip"), TEXT, None),
-        (response(3, b"2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n", f"{html}\r\nTransfer-Encoding: chunked"), "abc", None),
+        (
+            response(2, gzip.compress(PAGE.encode()), f"{html}\r\nContent-Encoding: gzip"),
+            TEXT,
+            None,
+        ),
+        (response(3, chunks, f"{html}\r\nTransfer-Encoding: chunked"), "abc", None),
         (response(4, b"<b> \xff", "Content-Type: text/plain; charset=nonsense"), "<b> �", None),
         (response(5, b""), "", None),
         (response(6, b"\x89PNG", "Content-Type: image/png"), None, None),
-        (response(7, b"plain", f"{html}\r\nContent-Encoding: gzip"), None, "unreadable gzip payload"),
+        (
+            response(7, b"plain", f"{html}\r\nContent-Encoding: gzip"),
+            None,
+            "unreadable gzip payload",
+        ),
         (response(8, b"right").replace(b"right", b"wrong"), "wrong", "wrong block digest"),
         (response(9, b"cut off")[:-8], "cut", "cut-off block"),
     ]
@@ -88,11 +102,15 @@ def test_codings_media_types_and_damage(spark):
         made = {row.warc_type: row for row in rows if row.source_key == number}
         assert made["metadata"].problem == problem
         assert (parse(made["conversion"].record)[1] if "conversion" in made else None) == text
-    rest = [(row.source_key, row.record, row.problem) for row in rows if row.source_key >= len(cases)]
+    rest = [
+        (row.source_key, row.record, row.problem) for row in rows if row.source_key >= len(cases)
+    ]
     assert rest == [(number, None, "not a WARC record") for number in (10, 11, 12)]
 
 
-@pytest.mark.parametrize("opening", ["<a ", "<a x='", "<p ", "<!--", "<script>", "<title ", "&#", " "])
+@pytest.mark.parametrize(
+    "opening", ["<a ", "<a x='", "<p ", "<!--", "<script>", "<title ", "&#", " "]
+)
 def test_endless_markup_takes_linear_time(opening):
     webpages.read_html("<a href" + opening * 200_000)
 
