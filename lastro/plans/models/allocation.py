@@ -19,7 +19,6 @@ CLUSTERS = 5
 
 # About one start in three ends in a clearly worse optimum.
 _STARTS = 8
-_SEEDING_POINTS = 20_000
 _SETTLED_SHARE = 0.995
 _SAME_POINT = 1e-24
 
@@ -40,8 +39,7 @@ def allocation_clusters(positions: DataFrame, k: int = CLUSTERS) -> tuple[DataFr
     fewer different allocations.
     """
     points = materialize(_points(positions))
-    count = points.count()
-    clusters = _settle(points, _first_centres(points, count, k), k) if count else []
+    clusters = [] if points.isEmpty() else _settle(points, _first_centres(points, k), k)
 
     label = _nearest([cluster.centre for cluster in clusters])
     distance = F.sqrt(F.get(_squared_distances([cluster.mean for cluster in clusters]), "cluster"))
@@ -69,13 +67,8 @@ def _points(positions: DataFrame) -> DataFrame:
     )
 
 
-def _first_centres(points: DataFrame, count: int, k: int) -> list[Point]:
-    """Where to begin. K-means finds a local optimum, so the best of several starts is taken.
-
-    A sample is enough to compare starts; the clusters themselves are then fitted to all clients.
-    """
-    if count > _SEEDING_POINTS:
-        points = materialize(points.sample(_SEEDING_POINTS / count, seed=0).hint("rebalance"))
+def _first_centres(points: DataFrame, k: int) -> list[Point]:
+    """Where to begin. K-means finds a local optimum, so the best of several fits is taken."""
     vectors = points.select(array_to_vector(F.array(*ASSET_CLASSES)).alias("features"))
 
     def fit(seed: int) -> KMeansModel:
