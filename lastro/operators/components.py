@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.operators.relational import attach
-from lastro.runtime import materialize
+from lastro.runtime import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
     links = materialize(links.where(F.col("node") != F.col("other")).distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        earlier, links = links, materialize(_small_star(_large_star(links)))
+        release(earlier)
     return links.withColumnRenamed("other", "root")
 
 

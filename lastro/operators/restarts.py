@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lastro.operators.ordered import Ordered, running_count, running_max, running_sum
 from lastro.operators.relational import attach, union_all
-from lastro.runtime import materialize
+from lastro.runtime import materialize, release
 
 
 def restarting_sums(
@@ -94,5 +94,7 @@ def _follow(links: DataFrame, key: str) -> DataFrame:
             return materialize(links.join(reached, place, "semi"))
         reached = reached.unionByName(landed)
         onward = jumps.toDF(key, "segment", "target", "further")
-        jumps = attach(jumps, onward, [key, "segment", "target"], "inner")
-        jumps = materialize(jumps.select(*place, F.col("further").alias("target")))
+        doubled = attach(jumps, onward, [key, "segment", "target"], "inner")
+        doubled = doubled.select(*place, F.col("further").alias("target"))
+        earlier, jumps = jumps, materialize(doubled)
+        release(earlier)

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from typing import TypeVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -20,6 +21,8 @@ from lastro.sources.files import Folder
 T = TypeVar("T")
 R = TypeVar("R")
 
+_scratch_tables: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def start_session(name: str, settings: Iterable[tuple[str, str]] = ()) -> SparkSession:
     """A session for jobs that run many small actions. Any other session will do as well."""
@@ -35,12 +38,7 @@ def start_session(name: str, settings: Iterable[tuple[str, str]] = ()) -> SparkS
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        shared = tempfile.gettempdir()
-    return Folder(spark, shared).make_temporary(f"lastro-{label}-{uuid4().hex}")
+    return _shared_folder(spark).make_temporary(f"lastro-{label}-{uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,9 +46,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Spark then also knows their true size, and broadcasts them in a join only if they are small.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+    shared = _shared_folder(rows.sparkSession)
+    path = f"{shared.make_temporary(f'lastro-step-{uuid4().hex}')}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _scratch_tables[stored] = shared
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free a result of ``materialize`` that nothing will read again; leave other frames alone."""
+    if stored in _scratch_tables:
+        _scratch_tables.pop(stored).remove_temporary()
+
+
+def _shared_folder(spark: SparkSession) -> Folder:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        shared = tempfile.gettempdir()
+    return Folder(spark, shared)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
