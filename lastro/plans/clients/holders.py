@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.operators.components import connected_components
@@ -10,9 +10,6 @@ from lastro.operators.relational import attach
 from lastro.runtime import materialize
 from lastro.schema import CLIENT
 
-# This affects only the cost of finding the links, never the holders.
-_ANCHORS_PER_NAME = 3
-
 
 def linked_accounts(positions: DataFrame, balances: DataFrame) -> DataFrame:
     """Each account with the least account of its holder and the holder's number of accounts.
@@ -43,30 +40,32 @@ def linked_accounts(positions: DataFrame, balances: DataFrame) -> DataFrame:
 
 
 def _links(names: DataFrame, births: DataFrame) -> DataFrame:
-    """Enough edges to connect the accounts of each name and birth date, and never all pairs.
+    """Enough edges to connect the accounts of each name and birth date.
 
-    A catch-all account can have a great many names and birth dates, far too many to combine. So
-    each name's few accounts with most birth dates are its anchors, and are not combined with it.
-    An account is compared with an anchor once, however many names they share, by looking up its
-    dates among the anchor's. The other accounts of a name are grouped by date as usual.
+    An account takes whichever of two ways gives it fewer rows. Usually its names are combined with
+    its dates, and each such identity is linked to its least account. For a catch-all account, with
+    a great many of both, the accounts that share a name are intersected with those that share a
+    date.
     """
-    named = attach(names, births.groupBy(CLIENT).count(), [CLIENT], "inner")
-    shared = names.groupBy("name").count().where(F.col("count") > 1).select("name")
-    named = materialize(attach(named, shared, ["name"], "inner"))
-
-    weight = F.struct("count", CLIENT)
-    place = F.row_number().over(Window.partitionBy("name").orderBy(weight.desc()))
-    anchors = named.withColumn("place", place).where(F.col("place") <= _ANCHORS_PER_NAME)
-    to_anchor = (
-        attach(named, anchors.select("name", weight.alias("heavier")), ["name"], "inner")
-        .where(weight < F.col("heavier"))
-        .select(CLIENT, F.col("heavier")[CLIENT].alias("anchor"))
-        .distinct()
-        .join(births, CLIENT)
-        .join(births.toDF("anchor", "day"), ["anchor", "day"], "semi")
+    names, births = _shared(names, "name"), _shared(births, "day")
+    by_name, by_day = (
+        rows.groupBy(CLIENT).agg(F.count("*").alias(f"{key}s"), F.sum("holders").alias(f"by_{key}"))
+        for rows, key in ((names, "name"), (births, "day"))
     )
+    catch_alls = by_name.join(by_day, CLIENT).where("names * days > by_name + by_day")
+    catch_alls = materialize(catch_alls.select(CLIENT))
 
-    identities = named.join(anchors, ["name", CLIENT], "anti").join(births, CLIENT)
+    def sharing(rows: DataFrame, key: str) -> DataFrame:
+        theirs = rows.join(catch_alls, CLIENT, "semi").select(key, F.col(CLIENT).alias("hub"))
+        return attach(rows, theirs, [key], "inner").select(CLIENT, "hub").distinct()
+
+    identities = names.join(catch_alls, CLIENT, "anti").join(births, CLIENT).drop("holders")
     hubs = identities.groupBy("name", "day").agg(F.min(CLIENT).alias("hub"))
-    to_hub = attach(identities, hubs, ["name", "day"], "inner")
-    return to_anchor.select(CLIENT, "anchor").union(to_hub.select(CLIENT, "hub"))
+    to_hub = attach(identities, hubs, ["name", "day"], "inner").select(CLIENT, "hub")
+    return to_hub.union(sharing(names, "name").intersect(sharing(births, "day")))
+
+
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose name or date is not the account's alone, with its number of ``holders``."""
+    counts = rows.groupBy(key).agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    return materialize(attach(rows, counts, [key], "inner"))
