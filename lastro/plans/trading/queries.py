@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastro.plans.trading import fixed_income, orders
+from lastro.plans.trading import fixed_income, holdings, orders
 from lastro.plans.trading.orders import FREQUENT_SHARE
 from lastro.schema import ASSET_TYPES
 from lastro.sources.tables import Tables
@@ -34,6 +34,11 @@ def orders_as_of_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return orders.orders_as_of_snapshot(tables.rv_orders, tables.positions, tables.balances)
 
 
+def rv_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's variable-income holdings per month at average cost, and what its sales made."""
+    return holdings.monthly_holdings(Tables(spark, folder).rv_orders)
+
+
 def rf_maturity_ladder(spark: SparkSession, folder: str) -> DataFrame:
     """The fixed-income money coming due per advisor and month."""
     return fixed_income.maturity_ladder(Tables(spark, folder).rf_orders)
