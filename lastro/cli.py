@@ -11,20 +11,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro.catalog import all_queries
-from lastro.feeds import FEEDS, WAREHOUSE_TABLES
+from lastro.feeds import FEEDS
 from lastro.plans.backup import copies
-from lastro.plans.backup.restore import restore
+from lastro.plans.backup.restore import control_totals, restore
 from lastro.plans.backup.run import back_up
-from lastro.plans.loading import inboxes, loader, setup
+from lastro.plans.loading import history, inboxes, loader, setup
+from lastro.plans.reports import stored
 from lastro.plans.reports.views import publish_views
 from lastro.runtime import start_session
-from lastro.sources.landing import watch_landing_folder
 from lastro.sources.tables import Tables
 from lastro.sources.warehouse import Warehouse
+from lastro.sources.xlsx_export import SHEET_ROWS
 from lastro.streaming import report_files
 
 _FEEDS = {feed.kind: feed for feed in FEEDS}
-_TABLES = {table.name: table for table in WAREHOUSE_TABLES}
 _SHOWN_ROWS = 100
 
 
@@ -65,10 +65,22 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     return _report(spark, loader.backfill(_open(spark, args.warehouse), Tables(spark, args.raw)))
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load every delivery that is not in the log yet, in order of arrival."""
+    warehouse = _open(spark, args.warehouse)
+    statuses = history.load_in_order(warehouse, Tables(spark, args.raw))
+    _show(history.numbered_runs(warehouse).orderBy("run_number", ascending=False))
+    return int(loader.FAILED in statuses)
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load all workbooks that have arrived since the last run, or keep doing so."""
-    files = watch_landing_folder(spark, args.landing)
-    report_files.start(Warehouse(spark, args.warehouse), files, args.every).awaitTermination()
+    """Load all workbooks that are new or rewritten since the last run, or keep doing so."""
+    report_files.watch(Warehouse(spark, args.warehouse), args.landing, args.every)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the stored reports up to date and show the figures that changed."""
+    _show(stored.refresh(_open(spark, args.warehouse)))
 
 
 def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,17 +91,18 @@ def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backup(spark: SparkSession, args: argparse.Namespace) -> int:
     """Copy every table, whole and by day."""
-    summary = back_up(Tables(spark, args.warehouse), args.backup, args.format)
+    summary = back_up(Tables(spark, args.warehouse), args.backup, args.format, args.sheet_rows)
     _show(summary)
     return int(not summary.where("errors > 0").isEmpty())
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace tables by their backup."""
+    """Replace tables by their backup, all of them or none, and publish the views."""
     warehouse = Warehouse(spark, args.warehouse)
-    for name in args.tables:
-        restore(warehouse, _TABLES[name], args.backup, args.format, full_only=args.full_only)
-    _show(setup.inventory(warehouse).orderBy(1, 2))
+    restore(warehouse, args.backup, args.format, args.tables, full_only=args.full_only)
+    setup.create_tables(warehouse)
+    publish_views(warehouse, args.database)
+    _show(control_totals(warehouse).orderBy(1, 2))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -131,23 +144,26 @@ def _parser() -> argparse.ArgumentParser:
     received.add_argument("--landing", help="a folder of xlsx reports")
     received.add_argument("--raw", help="a folder of raw_<kind> tables")
     load.add_argument("--kinds", nargs="+", choices=_FEEDS, default=list(_FEEDS))
-    for sub in (init, load):
-        sub.add_argument("--database", help="the catalog database in which to store the views")
 
-    command(_backfill).add_argument("raw", help="a folder of raw_<kind> tables")
+    for sub in (command(_backfill), command(_replay)):
+        sub.add_argument("raw", help="a folder of raw_<kind> tables")
 
     watch = command(_watch)
     watch.add_argument("landing", help="a folder of xlsx reports")
     watch.add_argument("--every", help="keep running and poll at this interval, as in '5 minutes'")
 
+    command(_refresh)
     command(_cluster)
 
     backup, restoring = command(_backup), command(_restore)
     for sub in (backup, restoring):
         sub.add_argument("backup", help="the backup folder")
         sub.add_argument("--format", choices=copies.FORMATS, default="parquet")
-    restoring.add_argument("--tables", nargs="+", choices=_TABLES, default=list(_TABLES))
+    backup.add_argument("--sheet-rows", type=int, default=SHEET_ROWS, help="rows per full workbook")
+    restoring.add_argument("--tables", nargs="+", default=[], help="by default all of the backup")
     restoring.add_argument("--full-only", action="store_true", help="ignore the daily copies")
+    for sub in (init, load, restoring):
+        sub.add_argument("--database", help="the catalog database in which to store the views")
 
     sql, query = command(_sql), command(_query)
     sql.add_argument("statement")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.runtime import small_frame
 
-_UNDATED = 2**31 - 1
+UNDATED = 2**31 - 1
 
 
 def task_count(scanned: DataFrame) -> int:
@@ -17,16 +19,22 @@ def task_count(scanned: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, min(scanned.rdd.getNumPartitions(), usual))
 
 
-def spread_by_day(rows: DataFrame, dated_by: str, unique: str) -> DataFrame:
+def day_sizes(rows: DataFrame, dated_by: str) -> dict[int, int]:
+    """The number of rows of each day, by days since 1970 or ``UNDATED``."""
+    return dict(rows.groupBy(_day(dated_by)).count().collect())
+
+
+def spread_by_day(
+    rows: DataFrame, dated_by: str, unique: str, sizes: Mapping[int, int] | None = None
+) -> DataFrame:
     """Give each task an equal share of the rows, from as few days as possible.
 
     The days are laid end to end and cut into equal lengths, so small days share a task and a
     large day spreads over many. A write by day or by month then makes few, evenly sized files.
-    Undated rows count as one more day. Only the days' sizes are collected and broadcast.
+    Undated rows count as one more day. Only the ``day_sizes`` are collected, unless they are given.
     """
-    day = F.coalesce(F.unix_date(F.to_date(dated_by)), F.lit(_UNDATED))
-    stretches, length = [], 0
-    for value, size in sorted(rows.groupBy(day).count().collect()):
+    day, stretches, length = _day(dated_by), [], 0
+    for value, size in sorted((day_sizes(rows, dated_by) if sizes is None else sizes).items()):
         stretches.append((value, length, size))
         length += size
     if not stretches:
@@ -41,3 +49,7 @@ def spread_by_day(rows: DataFrame, dated_by: str, unique: str) -> DataFrame:
         .repartitionById(tasks, (place * (tasks / length)).cast("int"))
         .drop(*columns)
     )
+
+
+def _day(dated_by: str) -> Column:
+    return F.coalesce(F.unix_date(F.to_date(dated_by)), F.lit(UNDATED))

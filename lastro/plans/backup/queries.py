@@ -9,18 +9,24 @@ from lastro.feeds import BALANCES, FEEDS, RF_ORDERS, WAREHOUSE_TABLES
 from lastro.functions.amounts import or_zero
 from lastro.operators.relational import union_all
 from lastro.plans.backup import copies, large_numbers, restore, run
+from lastro.plans.reports.views import publish_views
 from lastro.runtime import concurrently, scratch_folder
 from lastro.schema import TOTAL, Table
 from lastro.sources.tables import Tables
 from lastro.sources.warehouse import Warehouse
+from lastro.sources.xlsx_export import SHEET_ROWS
 
 
 def backup_warehouse(
-    spark: SparkSession, folder: str, output: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    file_format: str = "parquet",
+    sheet_rows: int = SHEET_ROWS,
 ) -> DataFrame:
     """Back up every table, whole and by day, as Parquet, CSV or xlsx, and summarise the run."""
     root = output or scratch_folder(spark, "backup")
-    return run.back_up(Tables(spark, folder), root, file_format)
+    return run.back_up(Tables(spark, folder), root, file_format, sheet_rows)
 
 
 def backup_by_day(
@@ -71,10 +77,27 @@ def restore_from_workbooks(
     return _drill(Tables(spark, folder), BALANCES.table, output, "xlsx")
 
 
+def restore_warehouse(
+    spark: SparkSession, folder: str, output: str | None = None, file_format: str = "xlsx"
+) -> DataFrame:
+    """The full drill: back up every table, rebuild a warehouse from it, and give control totals."""
+    root = output or scratch_folder(spark, "drill")
+    summary = run.back_up(Tables(spark, folder), f"{root}/backup", file_format)
+    if not summary.where("errors > 0").isEmpty():
+        raise RuntimeError(f"The backup in {root} is incomplete")
+    warehouse = Warehouse(spark, f"{root}/restored")
+    restore.restore(warehouse, f"{root}/backup", file_format)
+    publish_views(warehouse)
+    return restore.control_totals(warehouse)
+
+
 def _drill(tables: Tables, table: Table, output: str | None, file_format: str) -> DataFrame:
     spark = tables.spark
     root = output or scratch_folder(spark, "drill")
     rows, backup = tables.read(table), f"{root}/backup"
     writers = copies.write_full_copy, copies.write_daily_copies
     concurrently(spark, lambda write: write(rows, table, backup, file_format), writers)
-    return restore.restore(Warehouse(spark, f"{root}/restored"), table, backup, file_format)
+    warehouse = Warehouse(spark, f"{root}/restored")
+    restore.restore(warehouse, backup, file_format, [table.name])
+    origin = F.when(restore.from_daily_copy(table), "daily").otherwise("full")
+    return warehouse.read(table).select(*table.columns, origin.alias("restored_from"))

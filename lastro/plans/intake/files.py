@@ -14,7 +14,7 @@ from lastro.schema import FILE, MODIFIED
 NAME_DATE = "data_dados"
 
 # File systems blur modification times, so a file counts as changed only beyond one second.
-_TOLERANCE_MICROS = 1_000_000
+TOLERANCE_MICROS = 1_000_000
 
 
 def report_files(files: DataFrame) -> DataFrame:
@@ -39,6 +39,11 @@ def list_reports(files: DataFrame) -> DataFrame:
     )
 
 
+def recorded_times(ledger: DataFrame) -> DataFrame:
+    """Each name in the ledger with the file time of its first row, as ``recorded``."""
+    return ledger.groupBy(FILE).agg(F.min_by("ultima_modificacao", "id").alias("recorded"))
+
+
 def compare_with_ledger(
     reports: DataFrame, ledger: DataFrame, balances: DataFrame | None = None
 ) -> DataFrame:
@@ -47,8 +52,7 @@ def compare_with_ledger(
     A known name is ``changed`` or ``unchanged``, judged by its first ledger row. An unknown one is
     ``new``, unless it is a cash report for a date that ``balances`` holds: then ``date_loaded``.
     """
-    recorded = ledger.groupBy(FILE).agg(F.min_by("ultima_modificacao", "id").alias("recorded"))
-    compared = reports.join(recorded, FILE, "left")
+    compared = reports.join(recorded_times(ledger), FILE, "left")
     date_is_stored = F.lit(False)
     if balances is not None:
         one_per_day = balances.select(F.col(BALANCES.dated_by).alias("stored_date")).distinct()
@@ -58,7 +62,7 @@ def compare_with_ledger(
 
     drift = micros_from(F.col("recorded"), F.col(MODIFIED))
     status = (
-        F.when(F.abs(drift) > _TOLERANCE_MICROS, "changed")
+        F.when(F.abs(drift) > TOLERANCE_MICROS, "changed")
         .when(drift.isNotNull(), "unchanged")
         .when(date_is_stored, "date_loaded")
         .otherwise("new")

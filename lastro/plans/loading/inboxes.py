@@ -69,4 +69,4 @@ class LandingFolder(Workbooks):
         self._path = path
 
     def _fetch(self, name: str) -> DataFrame:
-        return read_landing_folder(self._files.sparkSession, self._path, only=name)
+        return read_landing_folder(self._files.sparkSession, self._path, only=[name])

@@ -24,8 +24,8 @@ from lastro.feeds import (
 )
 from lastro.functions.amounts import or_zero, total
 from lastro.plans.intake import cleaning, files
-from lastro.plans.loading import inboxes, ledger, loader, lookups, months, setup
-from lastro.plans.reports import monthly, views
+from lastro.plans.loading import history, inboxes, ledger, loader, lookups, months, setup
+from lastro.plans.reports import monthly, stored, views
 from lastro.schema import (
     ASSET_TYPES,
     CLIENT,
@@ -113,6 +113,24 @@ def backfill_months(spark: SparkSession, folder: str, output: str | None = None)
     return replaced.select(*keys, FILE, MODIFIED, "row_count", "accounts", "amount")
 
 
+def load_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load every delivery in order of arrival, and give the history of these runs."""
+    source = Tables(spark, folder)
+    warehouse = setup.warehouse_from(source, output, WAREHOUSE_TABLES)
+    history.load_in_order(warehouse, source)
+    return history.numbered_runs(warehouse)
+
+
+def refresh_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the three reports, catch up on late loads, and list the figures that this changed."""
+    source = Tables(spark, folder)
+    warehouse = setup.warehouse_from(source, output, WAREHOUSE_TABLES)
+    if not warehouse.has(stored.SOURCES):
+        stored.refresh(warehouse)
+    loader.backfill(warehouse, source)
+    return stored.refresh(warehouse)
+
+
 def append_with_ids(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep every cash snapshot: append all dated deliveries, and give the table's rows."""
     source, table = Tables(spark, folder), BALANCES.table
@@ -129,8 +147,8 @@ def upsert_file_ledger(
     source = Tables(spark, folder)
     warehouse = setup.warehouse_from(source, output, [LEDGER])
     reports = files.report_files(source.read(WORKBOOKS))
-    batch = files.compare_with_ledger(reports, warehouse.read(LEDGER)).where("should_process")
     with warehouse.change() as change:
+        batch = files.compare_with_ledger(reports, warehouse.read(LEDGER)).where("should_process")
         ledger.record_files(change, batch, run_time)
     return warehouse.read(LEDGER)
 

@@ -21,11 +21,18 @@ def create_tables(
 ) -> None:
     """Create the tables that are absent, with the rows that they have in ``source`` or empty.
 
-    A table appears complete or not at all, so running this again after a stop does the rest.
+    A table that is there as one file, or a fact without month folders, is rewritten with the same
+    rows in the layout that loads need. All of it happens together or not at all.
     """
-    origin = source or warehouse
-    absent = [table for table in tables if not warehouse.has(table)]
-    concurrently(warehouse.spark, lambda table: warehouse.fill(table, origin.read(table)), absent)
+
+    def create(table: Table) -> None:
+        origin = warehouse if warehouse.has(table) or not source else source
+        change.fill(table, origin.read(table))
+
+    with warehouse.writing():
+        if due := [table for table in tables if not warehouse.is_laid_out(table)]:
+            with warehouse.change() as change:
+                concurrently(warehouse.spark, create, due)
 
 
 def warehouse_from(source: Tables, root: str | None, tables: Iterable[Table] = ()) -> Warehouse:

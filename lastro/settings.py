@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 DAY_ZERO = "spark.lastro.serialDayZero"
 BLOCK_ROWS = "spark.lastro.blockRows"
+WRITER_WAIT = "spark.lastro.writerWaitSeconds"
+STREAM_BUCKETS = "spark.lastro.streamBuckets"
 
 
 def day_zero(spark: SparkSession) -> date:
@@ -21,3 +23,13 @@ def day_zero(spark: SparkSession) -> date:
 def block_rows(spark: SparkSession) -> int:
     """The number of rows below which an ordered group is not worth splitting over tasks."""
     return int(spark.conf.get(BLOCK_ROWS, "5000"))
+
+
+def writer_wait(spark: SparkSession) -> float:
+    """How many seconds a job waits for another that is writing to its warehouse."""
+    return float(spark.conf.get(WRITER_WAIT, "600"))
+
+
+def stream_buckets(spark: SparkSession) -> int:
+    """The number of parts of a table that a stream upserts into. It is fixed once that exists."""
+    return int(spark.conf.get(STREAM_BUCKETS, "32"))

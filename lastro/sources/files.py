@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -14,6 +15,11 @@ def arrow_file_system(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
 
 
+def glob_literal(name: str) -> str:
+    """A Hadoop glob that matches just this name."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name)
+
+
 class Folder:
     """A folder, with methods that take paths relative to it."""
 
@@ -40,6 +46,19 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._at(relative)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, relative: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._at(relative)).getLength()
+
+    def times(self, pattern: str) -> dict[str, float]:
+        """The paths that match a glob, with their modification times in seconds."""
+        found = self._fs.globStatus(self._hadoop_path(f"{glob_literal(self.root)}/{pattern}")) or []
+        return {entry.getPath().toString(): entry.getModificationTime() / 1000 for entry in found}
+
+    def touch(self, relative: str) -> None:
+        """Write an empty file, anew if it exists, so that it bears the file system's own time."""
+        self._fs.create(self._at(relative), True).close()
+
     def make(self, relative: str) -> None:
         self._fs.mkdirs(self._at(relative))
 

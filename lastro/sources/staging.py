@@ -6,7 +6,8 @@ stop must not lose the month. So a job writes under ``_staging``, notes the rena
 publish its outputs, and only then makes them. If it stops among the renames, the next job
 finishes them. Whatever an output displaces is kept under ``_replaced``.
 
-One job at a time may write to a folder.
+Views and other programs read a table's folder without looking for notes. While its partitions are
+being swapped, the folder therefore holds a stray one that makes any reader fail.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from lastro.sources.files import Folder
 _STAGING = "_staging"
 _REPLACED = "_replaced"
 _RENAMES = "renames.json"
+_GUARD = "half_published=true"
 
 # Threads of one job can stage side by side, but must not take each other for a stopped job.
 _publishing = RLock()
@@ -51,14 +53,21 @@ class Stage:
 
     def renames(self) -> list[tuple[str, str]]:
         """The renames that publish the outputs, in order and relative to the target."""
-        renames = []
+        renames, swapped = [], set()
         for relative in dict.fromkeys(self._chosen):
             if relative.partition("/")[0] in self._withdrawn:
                 continue
             if self.target.exists(relative):
                 renames.append((relative, f"{self._old}/{relative}"))
+                table, _, partition = relative.partition("/")
+                if "=" in partition:
+                    swapped.add(table)
             if self.folder.exists(relative):
                 renames.append((f"{self._new}/{relative}", relative))
+        for guard in (f"{table}/{_GUARD}" for table in swapped):
+            self.folder.write_text(f"{guard}/note", "The next writer will finish this change.")
+            aside = f"{self._new}/{guard}"
+            renames = [(aside, guard), *renames, (guard, f"{aside}.done")]
         return renames
 
 
@@ -100,6 +109,11 @@ def publish_tables(root: str, tables: Mapping[str, DataFrame]) -> dict[str, Data
     }
 
 
+def is_published_to(folder: Folder) -> bool:
+    """Whether jobs have written to a folder, which tells a live warehouse from an export."""
+    return folder.exists(_STAGING)
+
+
 def open_notes(target: Folder) -> list[str]:
     """The notes of renames that are not all made. While there is one, outputs may be missing."""
     with _publishing:
@@ -112,6 +126,6 @@ def finish_publishing(target: Folder) -> None:
     with _publishing:
         for note in open_notes(target):
             for source, destination in json.loads(target.read_text(note)):
-                if not target.exists(destination):
+                if not target.exists(destination) and not target.exists(f"{source}.done"):
                     target.move(source, destination)
             target.move(note, f"{note}.done")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lastro.feeds import BALANCES, POSITIONS, RF_ORDERS, RV_ORDERS
 from lastro.schema import MONTH, Table
 from lastro.sources.files import Folder
-from lastro.sources.staging import open_notes
+from lastro.sources.staging import is_published_to, open_notes
 
 FILES_PER_BATCH = 10_000
 
@@ -35,6 +35,11 @@ class Tables:
     def has(self, table: Table) -> bool:
         return self.folder.exists(table.folder)
 
+    @property
+    def is_live(self) -> bool:
+        """Whether the folder is a warehouse that jobs write to, and not just an export."""
+        return is_published_to(self.folder)
+
     def read(self, table: Table) -> DataFrame:
         """A table with its declared columns and, if it is dated, its month."""
         stored = self._open(table)
@@ -42,6 +47,11 @@ class Tables:
 
     def stream(self, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """``read`` as a stream, for a table that only ever gains files."""
+        if table.dated_by and self.is_live:
+            raise ValueError(
+                f"{table.name} in {self.folder.root} cannot be streamed: loads replace its months, "
+                "whose rows would count twice. Stream from a folder that only gains files."
+            )
         # A stream needs a folder or a pattern; braces make a pattern of a single file's name.
         name = f"{{{table.folder}}}" if self.folder.is_file(table.folder) else table.folder
         reader = self.spark.readStream.schema(table.ddl).options(**stream_options(files_per_batch))

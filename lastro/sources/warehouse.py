@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lastro.operators.partitioning import spread_by_day
 from lastro.runtime import small_frame
 from lastro.schema import MONTH, Table
-from lastro.sources.staging import Stage, finish_publishing, staged
+from lastro.sources.lease import writer_lease
+from lastro.sources.staging import Stage, finish_publishing, open_notes, staged
 from lastro.sources.tables import Tables
 
 # Spark's name for the partition of null values.
@@ -23,20 +25,39 @@ class Warehouse(Tables):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        finish_publishing(self.folder)
+        self._turn, self._has_lease = RLock(), False
+        if open_notes(self.folder):
+            with self.writing():
+                finish_publishing(self.folder)
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Keep other writers waiting, so that what a block reads stays true while it runs."""
+        with self._turn, ExitStack() as held:
+            if not self._has_lease:
+                held.enter_context(writer_lease(self.spark, self.folder.root))
+                held.callback(setattr, self, "_has_lease", False)
+                self._has_lease = True
+            yield
 
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Collect writes and publish them together. Until then, reads give the old rows."""
-        with staged(self.spark, self.folder.root) as stage:
+        with self.writing(), staged(self.spark, self.folder.root) as stage:
             yield Change(self, stage)
 
-    def fill(self, table: Table, rows: DataFrame) -> None:
-        """Make rows that come in any order the whole table, in few and evenly sized files."""
-        if table.dated_by:
-            rows = spread_by_day(rows, table.dated_by, "id")
-        with self.change() as change:
-            change.overwrite(table, rows)
+    def is_laid_out(self, table: Table) -> bool:
+        """Whether a table is there in the form to which partitions or files can be added."""
+        if not self.has(table) or self.folder.is_file(table.folder):
+            return False
+        if not table.partitioned_by:
+            return True
+        fitting = [
+            n.startswith(f"{table.partitioned_by}=") for n in self.folder.names(table.folder)
+        ]
+        if any(fitting) and not all(fitting):
+            raise ValueError(f"{table.name} has files beside its partitions, which Spark ignores")
+        return all(fitting)
 
     def _open(self, table: Table) -> DataFrame:
         if self.has(table):
@@ -51,6 +72,10 @@ class Change:
         self.warehouse = warehouse
         self.stage = stage
 
+    def fill(self, table: Table, rows: DataFrame) -> None:
+        """Make rows that come in any order the whole table, in few and evenly sized files."""
+        self.overwrite(table, spread_by_day(rows, table.dated_by, "id") if table.dated_by else rows)
+
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         written = self._write(table, rows)
@@ -60,6 +85,7 @@ class Change:
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable) -> None:
         """Make ``rows`` the content of the partitions ``values``; those without rows end empty."""
+        self._require_layout(table)
         written = self._write(table, rows)
         wanted = {_partition_folder(table, value) for value in values}
         filled = set(self.stage.folder.names(written))
@@ -74,6 +100,7 @@ class Change:
         if not self.warehouse.has(table):
             self.overwrite(table, rows)
             return
+        self._require_layout(table)
         written = self._write(table, rows)
         additions = []
         for name in self.stage.folder.names(written):
@@ -98,6 +125,12 @@ class Change:
         rows.write.parquet(path)
         return self.warehouse.spark.read.schema(rows.schema).parquet(path)
 
+    def _require_layout(self, table: Table) -> None:
+        # Spark would no longer see the files of a flat table once a partition lay beside them.
+        if self.warehouse.has(table) and not self.warehouse.is_laid_out(table):
+            layout = f"by {table.partitioned_by}" if table.partitioned_by else "as a folder"
+            raise ValueError(f"{table.name} cannot be changed in part: it is not stored {layout}")
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         relative = f"write-{uuid4().hex}"
         partition = [table.partitioned_by] if table.partitioned_by else []

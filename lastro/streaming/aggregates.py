@@ -18,7 +18,7 @@ from lastro.plans.trading.orders import all_orders
 from lastro.schema import ADVISOR, CLIENT, INFLOW, LINE, MODIFIED, MONEY, MONTH, TOTAL, Table
 from lastro.sources.warehouse import Change, Warehouse
 from lastro.streaming import runner
-from lastro.streaming.runner import KeyedTable
+from lastro.streaming.keyed import KeyedTable
 
 # Counts only grow, so the version of a key with the greatest counts is its latest.
 TRADED_VOLUME = KeyedTable(
@@ -68,7 +68,9 @@ MILESTONE_PROGRESS = KeyedTable(
     keys=[CLIENT],
     order=["row_count"],
 )
-_INFLOWS = Table("stream_inflows", {CLIENT: "bigint", **_PLACE, INFLOW: MONEY})
+INFLOW_HISTORY = KeyedTable(
+    Table("stream_inflows", {CLIENT: "bigint", **_PLACE, INFLOW: MONEY}), [CLIENT], INFLOW_ORDER
+)
 
 
 def start_traded_volume(
@@ -94,12 +96,9 @@ def start_latest_balances(
     warehouse: Warehouse, raw: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``LATEST_BALANCES`` current from raw cash rows. Older news never displaces newer."""
-
-    def apply(change: Change, batch: DataFrame, number: int) -> None:
-        LATEST_BALANCES.upsert(change, LATEST_BALANCES.merge(batch), number)
-
     usable = clean(raw, BALANCES).where(F.isnotnull(CLIENT) & F.isnotnull(BALANCES.dated_by))
-    return runner.start(warehouse, LATEST_BALANCES.table.name, usable, apply, every)
+    name = LATEST_BALANCES.table.name
+    return runner.start(warehouse, name, usable, LATEST_BALANCES.upsert, every)
 
 
 def start_milestones(
@@ -111,13 +110,12 @@ def start_milestones(
     a late row, which can move or withdraw a milestone, has its history read again. Histories lie
     in a table and not in streaming state, where one client would have to fit one task.
     """
-    inflows = milestones.inflows(positions).select(*_INFLOWS.columns)
+    inflows = milestones.inflows(positions).select(*INFLOW_HISTORY.table.columns)
     return runner.start(warehouse, MILESTONE_PROGRESS.table.name, inflows, _apply_inflows, every)
 
 
-def _apply_inflows(change: Change, batch: DataFrame, number: int) -> None:
-    change.append(_INFLOWS, batch)
-    new = change.written(_INFLOWS)
+def _apply_inflows(change: Change, batch: DataFrame) -> None:
+    new = INFLOW_HISTORY.append(change, batch)
     rows = union_all([new, *_earlier_inflows(change, new)])
     reached = F.when(F.col("qualifies"), month_of("data_posicao")).otherwise(F.col(MILESTONE))
     progress = (
@@ -130,7 +128,7 @@ def _apply_inflows(change: Change, batch: DataFrame, number: int) -> None:
             F.max(F.struct(*INFLOW_ORDER)).alias("last"),
         )
     )
-    MILESTONE_PROGRESS.upsert(change, progress.select("*", "last.*"), number)
+    MILESTONE_PROGRESS.upsert(change, progress.select("*", "last.*"))
 
 
 def _earlier_inflows(change: Change, new: DataFrame) -> list[DataFrame]:
@@ -140,16 +138,14 @@ def _earlier_inflows(change: Change, new: DataFrame) -> list[DataFrame]:
     """
     warehouse, place = change.warehouse, F.struct(*INFLOW_ORDER)
     as_inflow = [CLIENT, "row_count", F.col("total_inflow").alias(INFLOW), MILESTONE]
-    versions = warehouse.read(MILESTONE_PROGRESS.table)
     if not warehouse.has(MILESTONE_PROGRESS.table):
-        return [versions.select(*as_inflow)]
+        return [MILESTONE_PROGRESS.read(warehouse).select(*as_inflow)]
 
     # Once held, a small batch is broadcast, and the large tables are filtered without a shuffle.
     firsts = change.hold(new.groupBy(CLIENT).agg(F.min(place).alias("first_new")))
-    known = MILESTONE_PROGRESS.merge(versions.join(firsts, CLIENT, "semi"))
-    known = change.hold(known.join(firsts, CLIENT))
-    earlier = [known.where(F.col("first_new") >= place).select(*as_inflow)]
+    known = change.hold(MILESTONE_PROGRESS.read_near(warehouse, firsts).join(firsts, CLIENT))
     late = known.where(F.col("first_new") < place)
-    if not late.isEmpty():
-        earlier.append(change.hold(warehouse.read(_INFLOWS).join(late, CLIENT, "semi")))
-    return earlier
+    return [
+        known.where(F.col("first_new") >= place).select(*as_inflow),
+        change.hold(INFLOW_HISTORY.read_near(warehouse, late).join(late, CLIENT, "semi")),
+    ]

@@ -8,10 +8,12 @@ was. Without an output it starts afresh in scratch space.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lastro.feeds import BALANCES, POSITIONS, RF_ORDERS, RV_ORDERS, Feed
+from lastro.feeds import BALANCES, POSITIONS, RF_ORDERS, RV_ORDERS, WAREHOUSE_TABLES, Feed
+from lastro.functions.amounts import or_zero
 from lastro.plans.clients.milestones import INFLOW_ORDER
-from lastro.plans.loading.setup import warehouse_from
+from lastro.plans.loading.setup import fact_rows, warehouse_from
 from lastro.schema import FILE, MONTH, WORKBOOKS
 from lastro.sources.tables import Tables
 from lastro.streaming import aggregates, report_files, report_rows
@@ -21,10 +23,23 @@ def stream_report_files(spark: SparkSession, folder: str, output: str | None = N
     """Load workbooks into a new warehouse as they arrive, and give the fate of each."""
     source = Tables(spark, folder)
     warehouse = warehouse_from(source, output)
-    report_files.start(warehouse, source.stream(WORKBOOKS)).awaitTermination()
+    report_files.start(warehouse, source.stream(WORKBOOKS), heed_ledger=False).awaitTermination()
     return report_files.file_statuses(warehouse)
 
 
+def watch_with_ledger(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load workbooks into a warehouse in use, and give each one's fate and its month's totals."""
+    source = Tables(spark, folder)
+    warehouse = warehouse_from(source, output, WAREHOUSE_TABLES)
+    report_files.start(warehouse, source.stream(WORKBOOKS)).awaitTermination()
+    kind = F.expr("substring(table_name, 4) AS kind")
+    months = fact_rows(warehouse).groupBy(kind, MONTH)
+    months = months.agg(F.count("*").alias("rows"), F.sum("amount").alias("sum"))
+    statuses = report_files.file_statuses(warehouse).join(months, ["kind", MONTH], "left")
+    totals = or_zero("rows").alias("month_rows"), or_zero("sum").alias("month_amount")
+    return statuses.select(FILE, "kind", MONTH, "status", *totals)
+
+
 def stream_position_loads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Apply streamed position rows to the stored table; each month shows its newest delivery."""
     return _stream_rows(spark, folder, output, POSITIONS)

@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lastro.feeds import FEEDS, Feed
 from lastro.functions.amounts import or_zero
+from lastro.functions.dates import zoneless
+from lastro.operators.partitioning import task_count
 from lastro.operators.relational import latest_per, union_all
 from lastro.plans.intake.cleaning import DELIVERY, name_month
 from lastro.plans.intake.deliveries import profile_deliveries
-from lastro.plans.intake.files import report_files
+from lastro.plans.intake.files import compare_with_ledger, report_files
 from lastro.plans.loading import setup
 from lastro.plans.loading.months import DELIVERY_COLUMNS, Delivery, record_loads, replace_months
 from lastro.runtime import concurrently, utc_now
-from lastro.schema import FILE, MODIFIED, MONTH, TOTAL, Table
+from lastro.schema import FILE, LEDGER, MODIFIED, MONTH, TOTAL, Table
 from lastro.sources import workbooks
+from lastro.sources.landing import read_landing_folder, watch_landing_folder
 from lastro.sources.warehouse import Change, Warehouse
-from lastro.streaming import runner
+from lastro.streaming import other_loads, runner
+
+logger = logging.getLogger(__name__)
 
-# Every file that the stream has handled. One that was set aside has no month, and a reason.
+# Every version of a file that has been handled. One that could not take its month has a reason.
 ARRIVALS = Table(
     "arrived_files",
     {
@@ -28,24 +36,58 @@ ARRIVALS = Table(
         "kind": "string",
         MONTH: "date",
         "reason": "string",
+        "loaded": "boolean",
         "rows_inserted": "bigint",
         "amount_inserted": TOTAL,
+        "run_time": "timestamp_ntz",
     },
 )
 
+_FAILURES = ("unreadable", "no_month")
+_SWEEP_SECONDS = 60
+_FILES_PER_SWEEP = 500
+
+
+def start(
+    warehouse: Warehouse, files: DataFrame, every: str | None = None, heed_ledger: bool = True
+) -> StreamingQuery:
+    """Make each month of each fact show the newest workbook that has arrived for it.
 
-def start(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Make each month of each fact show the newest workbook that has arrived for it."""
+    With ``heed_ledger``, the files that a load would skip are skipped, and no file displaces a
+    newer one that another job has loaded.
+    """
     setup.create_tables(warehouse)
-    return runner.start(warehouse, "report_files", report_files(files), _apply, every)
+    apply = partial(_apply, heed_ledger=heed_ledger)
+    return runner.start(warehouse, "report_files", report_files(files), apply, every)
+
+
+def watch(warehouse: Warehouse, landing: str, every: str | None = None) -> None:
+    """Run the stream on a real folder, and sweep up the empty and rewritten files it misses."""
+    query = start(warehouse, watch_landing_folder(warehouse.spark, landing), every)
+    try:
+        while not query.awaitTermination(_SWEEP_SECONDS):
+            _sweep(warehouse, landing)
+    finally:
+        query.stop()
+    while _sweep(warehouse, landing) == _FILES_PER_SWEEP:
+        pass
 
 
 def file_statuses(warehouse: Warehouse) -> DataFrame:
-    """Each file handled so far: ``current``, ``superseded`` or ``failed``, with rows and amount."""
-    arrivals = warehouse.read(ARRIVALS)
-    newest = F.broadcast(_newest(arrivals).withColumn("mark", F.lit(True)))
-    status = F.when(F.isnull(MONTH), "failed").when(F.col("mark"), "current")
-    return arrivals.join(newest, ["kind", MONTH, *DELIVERY], "left").select(
+    """The last version handled of each file, with its rows, their amount and a status.
+
+    That is ``skipped``, ``failed``, ``outdated``, ``current`` or ``superseded``.
+    """
+    arrivals, reason = warehouse.read(ARRIVALS), F.col("reason")
+    latest = latest_per(arrivals, [FILE], ["run_time", MODIFIED], arrivals.drop(FILE).columns)
+    holders = F.broadcast(_holders(arrivals).withColumn("mark", F.lit(True)))
+    status = (
+        F.when(reason.isin(*_FAILURES), "failed")
+        .when(reason == "outdated", reason)
+        .when(reason.isNotNull(), "skipped")
+        .when(F.col("mark"), "current")
+    )
+    return latest.join(holders, ["kind", MONTH, *DELIVERY], "left").select(
         FILE,
         "kind",
         MONTH,
@@ -55,15 +97,51 @@ def file_statuses(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _apply(change: Change, files: DataFrame, _batch_number: int) -> None:
-    warehouse = change.warehouse
-    fields = change.hold(workbooks.read_fields(files))
-    arrived = change.hold(union_all(_describe(fields, feed) for feed in FEEDS))
-    change.append(ARRIVALS, arrived)
-
-    contenders = union_all([warehouse.read(ARRIVALS), arrived.withColumn("is_new", F.lit(True))])
-    details = ["is_new", "rows_read", "rows_inserted", "first_line", "last_line"]
-    winners = _newest(contenders, *details).where("is_new")
+def _sweep(warehouse: Warehouse, landing: str) -> int:
+    """Handle the next files whose present version is not yet handled, and give their number."""
+    with warehouse.change() as change:
+        listed = report_files(read_landing_folder(warehouse.spark, landing)).select(*DELIVERY)
+        missed = listed.join(warehouse.read(ARRIVALS), DELIVERY, "anti")
+        if names := [row[FILE] for row in missed.take(_FILES_PER_SWEEP)]:
+            files = report_files(read_landing_folder(warehouse.spark, landing, names))
+            _apply(change, files, heed_ledger=True)
+    return len(names)
+
+
+def _apply(change: Change, files: DataFrame, heed_ledger: bool) -> None:
+    earlier = change.warehouse.read(ARRIVALS)
+    own_loads = earlier.where("loaded")
+    due, skipped = files.drop("conteudo").join(earlier, DELIVERY, "anti"), []
+    if heed_ledger:
+        dates = other_loads.cash_dates(change, own_loads)
+        compared = change.hold(compare_with_ledger(due, change.warehouse.read(LEDGER), dates))
+        due, known = compared.where("should_process"), compared.where("NOT should_process")
+        skipped.append(known.select(*DELIVERY, "kind", F.col("status").alias("reason")))
+
+    opened = files.join(due, DELIVERY, "semi")
+    fields = change.hold(workbooks.read_fields(opened, task_count(files)))
+    arrived = union_all(_describe(fields, feed) for feed in FEEDS)
+    if heed_ledger:
+        arrived = other_loads.mark_outdated(change, own_loads, arrived)
+        arrived = arrived.withColumn("reason", F.expr("IF(outdated, 'outdated', reason)"))
+    arrived = change.hold(union_all([arrived, *skipped]))
+    if failed := arrived.where(F.col("reason").isin(*_FAILURES)).count():
+        logger.warning("%d files cannot be loaded; %s lists them", failed, ARRIVALS.name)
+    _load_newest(change, fields, arrived)
+
+
+def _load_newest(change: Change, fields: DataFrame, arrived: DataFrame) -> None:
+    warehouse, run_time = change.warehouse, utc_now()
+    earlier = warehouse.read(ARRIVALS)
+    # A file that holds its month yields to any new version of itself.
+    fit = arrived.where(F.isnull("reason")).withColumn("loaded", F.lit(True))
+    contenders = union_all([_holders(earlier).join(fit, [FILE, MONTH], "anti"), fit])
+    details = ["loaded", "rows_read", "rows_inserted", "first_line", "last_line"]
+    winners = latest_per(contenders, ["kind", MONTH], [MODIFIED, FILE], details)
+    winners = change.hold(winners.where("loaded"))
+    noted = arrived.join(winners.select(*DELIVERY, "loaded"), DELIVERY, "left")
+    noted = noted.fillna({"loaded": False}).withColumn("run_time", zoneless(run_time))
+    change.append(ARRIVALS, noted)
 
     def load(feed: Feed) -> list[Delivery]:
         due = Delivery.from_profiles(winners.where(F.col("kind") == feed.kind))
@@ -72,7 +150,7 @@ def _apply(change: Change, files: DataFrame, _batch_number: int) -> None:
         return due
 
     loaded = concurrently(warehouse.spark, load, FEEDS)
-    record_loads(change, dict(zip(FEEDS, loaded, strict=True)), utc_now())
+    record_loads(change, dict(zip(FEEDS, loaded, strict=True)), run_time)
 
 
 def _describe(fields: DataFrame, feed: Feed) -> DataFrame:
@@ -85,6 +163,7 @@ def _describe(fields: DataFrame, feed: Feed) -> DataFrame:
     return described.withColumns({MONTH: month, "reason": reason})
 
 
-def _newest(files: DataFrame, *details: str) -> DataFrame:
-    """At most one row per kind and month, however many files there are."""
-    return latest_per(files.where(F.isnotnull(MONTH)), ["kind", MONTH], [MODIFIED, FILE], details)
+def _holders(arrivals: DataFrame) -> DataFrame:
+    """The file that was last loaded for each kind and month."""
+    loaded = arrivals.where("loaded")
+    return latest_per(loaded, ["kind", MONTH], ["run_time"], DELIVERY).drop("run_time")

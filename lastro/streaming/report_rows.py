@@ -40,7 +40,7 @@ def start(
     return runner.start(warehouse, feed.raw.name, raw, partial(_apply, feed), every)
 
 
-def _apply(feed: Feed, change: Change, raw: DataFrame, _batch_number: int) -> None:
+def _apply(feed: Feed, change: Change, raw: DataFrame) -> None:
     warehouse, sightings = change.warehouse, _sightings(feed)
     if feed.quarantine:
         change.append(feed.quarantine, cleaning.rejected_rows(raw, feed))

@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lastro.operators.relational import latest_per
-from lastro.schema import Table
 from lastro.sources.warehouse import Change, Warehouse
 
-_BATCHES_PER_COMPACTION = 16
-
 
 def start(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    apply: Callable[[Change, DataFrame, int], None],
+    apply: Callable[[Change, DataFrame], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Call ``apply`` with a change, a batch and its number, for each batch of the stream.
+    """Call ``apply`` with a change and the rows, for each batch of the stream.
 
     The query works off what has arrived and ends, or polls at the interval ``every``, such as
     ``5 minutes``. Its progress is kept in the warehouse under ``_streams/<name>``. A mark that a
@@ -38,7 +33,7 @@ def start(
                 # A stateful query saves its state only when the batch is consumed.
                 batch.write.format("noop").mode("append").save()
                 return
-            apply(change, batch, number)
+            apply(change, batch)
             change.stage.folder.write_text(mark, "")
             change.stage.publish(mark)
 
@@ -50,33 +45,3 @@ def start(
         .trigger(**trigger)
         .start()
     )
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table that a stream upserts into: per key, the row that is last in ``order`` counts.
-
-    An upsert appends, so it costs as much as the batch and not as the table. Reads merge the
-    versions of a key, and every so many batches the table is rewritten without the outdated ones.
-    """
-
-    table: Table
-    keys: Sequence[str]
-    order: Sequence[str]
-
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        """One row per key."""
-        return self.merge(warehouse.read(self.table))
-
-    def merge(self, versions: DataFrame) -> DataFrame:
-        """The version that counts, for each key among ``versions``."""
-        values = [column for column in self.table.columns if column not in self.keys]
-        return latest_per(versions, self.keys, self.order, values).select(*self.table.columns)
-
-    def upsert(self, change: Change, rows: DataFrame, batch_number: int) -> None:
-        """Add new versions of some keys."""
-        if (batch_number + 1) % _BATCHES_PER_COMPACTION:
-            change.append(self.table, rows)
-        else:
-            versions = change.warehouse.read(self.table).union(rows.select(*self.table.columns))
-            change.overwrite(self.table, self.merge(versions))
