@@ -39,4 +39,6 @@ def cutting(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def data() -> Path:
     """The folder that holds the sample tables in the sizes sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])

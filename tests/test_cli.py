@@ -31,6 +31,7 @@ def test_from_workbooks_to_reports_and_through_a_backup(tmp_path):
     october = workbook(HEADERS, ["A7", 1, "31/10/2024", 1000, 50])
     (landing / "positivador_20241031_x.xlsx").write_bytes(october)
     assert run("watch", warehouse, landing) == 0
+    assert run("refresh", warehouse) == 0
     assert run("cluster", warehouse) == 0
     assert run("backup", warehouse, backup, "--format", "csv") == 0
     assert run("restore", restored, backup, "--format", "csv") == 0
@@ -48,6 +49,8 @@ def test_catching_up_from_raw_tables(data, tmp_path, capsys):
     assert "loaded" in capsys.readouterr().out
     assert run("load", tmp_path, "--raw", data / "sf0.001", "--kinds", "saldo") == 0
     assert capsys.readouterr().out.count("unchanged") == 1
+    assert run("replay", tmp_path, data / "sf0.001") == 1
+    assert "no_date" in capsys.readouterr().out
 
 
 def test_a_failed_backup_sets_the_exit_status(tmp_path):

@@ -10,12 +10,15 @@ import pytest
 from lastro import settings
 from lastro.feeds import BALANCES, POSITIONS, RF_ORDERS, RV_ORDERS, WAREHOUSE_TABLES
 from lastro.plans.intake.files import compare_with_ledger, report_files
-from lastro.plans.loading import loader, months, queries, setup
+from lastro.plans.loading import history, loader, months, queries, setup
 from lastro.plans.loading.inboxes import LandingFolder, RawTables
+from lastro.plans.reports import queries as reports
+from lastro.plans.reports import stored
 from lastro.schema import ASSET_TYPES, LEDGER, PROFESSIONS, WORKBOOKS
 from lastro.sources.tables import Tables
-from tests.builders import day, delivery, frame, values, workbook, write_tables
-
+from tests import awkward
+from tests.builders import add_file, day, delivery, frame, values, workbook, write_tables
+from tests.compare import assert_same_rows
 STORED = {
     "tb_positivador": [
         {"id": 40, "data_posicao": "2024-10-31 23:59"},
@@ -242,3 +245,111 @@ def test_files_without_a_month_fail_and_change_nothing(spark, tmp_path):
 def test_bookkeeping_twice_equals_once(spark, data, tmp_path, query):
     once = sorted(query(spark, str(data / "sf0.001"), str(tmp_path)).collect())
     assert sorted(query(spark, str(data / "sf0.001"), str(tmp_path)).collect()) == once
+
+
+@pytest.mark.parametrize("first_is_in_ledger", [True, False])
+def test_backfill_settles_when_one_name_covers_two_months(spark, tmp_path, first_is_in_ledger):
+    first = delivery(RF_ORDERS, "x", "2024-11-02", {"data_ordem": "30/10/2024"})
+    rewritten = delivery(RF_ORDERS, "x", "2024-12-02", {"data_ordem": "29/11/2024"})
+    ledger = [{**first[0], "nome_tabela": "tb_ordens_rf", "ultima_modificacao": "2024-11-02"}]
+    given = {"raw_ordens_rf": first + rewritten, LEDGER.name: ledger * first_is_in_ledger}
+    source, warehouse = prepare(spark, tmp_path, **STORED, **given)
+
+    loader.backfill(warehouse, source, [RF_ORDERS])
+    days = [date.day for date in values(warehouse.rf_orders, "data_ordem")]
+    assert days == [15 if first_is_in_ledger else 30, 29]
+    after_one_run = table_files(tmp_path)
+    for _ in range(2):
+        loader.backfill(warehouse, source, [RF_ORDERS])
+        assert table_files(tmp_path) == after_one_run
+
+
+@pytest.mark.parametrize("runs_per_change", [3, 100])
+def test_each_run_of_the_history_sees_what_earlier_ones_left(
+    spark, tmp_path, monkeypatch, runs_per_change
+):
+    monkeypatch.setattr(history, "RUNS_PER_CHANGE", runs_per_change)
+    cash = [
+        *delivery(BALANCES, "20241101", "2025-01-01", {}),
+        *delivery(BALANCES, "20241115", "2025-01-02", {}, {}),
+        *delivery(BALANCES, "20241115", "2025-01-02 00:00:01", {}),
+        *delivery(BALANCES, "final", "2025-01-03", {}),
+        *delivery(BALANCES, "20241101", "2025-01-04", {}, {}, {}),
+        *delivery(BALANCES, "20241115", "2025-01-05", {}),
+    ]
+    first, second = ({"data_posicao": "15/11/2024", "profissao": name} for name in ("Z", "A"))
+    positions = [
+        *delivery(POSITIONS, "20241115", "2025-01-05", first, {"data_posicao": "soon"}),
+        *delivery(POSITIONS, "20241116", "2025-01-06", second, second, {}),
+    ]
+    source, warehouse = prepare(
+        spark, tmp_path, **STORED, raw_saldo=cash, raw_positivador=positions
+    )
+    shown = "status", "reason", "rows_deleted", "rows_inserted", "rows_dropped", "rows_after"
+    for _ in range(2):
+        log = queries.load_log(spark, source.folder.root, warehouse.folder.root)
+        assert values(log, "run_number", "kind", *shown) == [
+            (1, "saldo", "skipped", "date_loaded", 0, 0, 0, 2),
+            (2, "saldo", "loaded", "new", 1, 2, 0, 3),
+            (3, "saldo", "skipped", "unchanged", 0, 0, 0, 3),
+            (4, "saldo", "failed", "no_date", 0, 0, 0, 3),
+            (5, "saldo", "loaded", "new", 2, 3, 0, 4),
+            (6, "positivador", "loaded", "new", 1, 1, 1, 3),
+            (7, "saldo", "loaded", "changed", 3, 1, 0, 2),
+            (8, "positivador", "loaded", "new", 1, 2, 1, 4),
+        ]
+    assert values(warehouse.balances, "data_saldo") == [day("2024-11-15"), day("2024-12-01")]
+    assert values(warehouse.positions, "profissao") == [None, None, "A", "A"]
+    assert values(warehouse.read(POSITIONS.quarantine), "linha") == [2, 5]
+    assert values(warehouse.read(PROFESSIONS), "id", "profissao")[2:] == [(6, "Z"), (7, "A")]
+    assert [
+        time.day for time in values(warehouse.read(LEDGER), "ultima_modificacao")
+    ] == [4, 5, 5, 6]
+
+
+def test_stored_reports_follow_late_loads_also_after_a_stop(spark, tmp_path):
+    source, warehouse = prepare(spark, tmp_path, **awkward.tables(seed=1))
+    assert stored.refresh(warehouse).isEmpty()
+    loader.backfill(warehouse, source)
+    assert not queries.refresh_reports(spark, source.folder.root, warehouse.folder.root).isEmpty()
+    live = {
+        "aai": reports.advisor_monthly,
+        "escritorio": reports.office_monthly,
+        "clientes": reports.client_profiles,
+    }
+    for name, report in live.items():
+        expected = report(spark, warehouse.folder.root)
+        table = spark.read.parquet(warehouse.folder.path(f"report_{name}.parquet"))
+        assert_same_rows(table.select(expected.columns).collect(), expected.collect())
+
+    before = sorted(tmp_path.glob("warehouse/report_*/**/*.parquet"))
+    assert stored.refresh(warehouse).isEmpty()
+    assert sorted(tmp_path.glob("warehouse/report_*/**/*.parquet")) == before
+
+
+def test_a_refresh_lists_exact_changes_and_rewrites_only_their_month(spark, tmp_path):
+    large = "9000000000000000.000"
+    positions = [
+        {"data_posicao": "2024-10-31", "codigo_assessor": "A1"},
+        {"data_posicao": "2024-11-30", "net_em_m": f"{large}1"},
+        {"data_posicao": "2024-11-30", "codigo_assessor": "A1"},
+    ]
+    source, warehouse = prepare(spark, tmp_path, tb_positivador=positions)
+    folders = source.folder.root, warehouse.folder.root
+    assert queries.refresh_reports(spark, *folders).isEmpty()
+    october = sorted(tmp_path.glob("warehouse/report_*/*2024-10-01/*.parquet"))
+
+    restated = {**positions[1], "net_em_m": f"{large}2"}, {**positions[2], "codigo_assessor": "2"}
+    add_file(
+        tmp_path / "source", POSITIONS.raw, delivery(POSITIONS, "20241130", "2025-01-01", *restated)
+    )
+    changes = queries.refresh_reports(spark, *folders)
+    sides = changes.selectExpr("*", "isnull(old_value) AS appears", "isnull(new_value) AS vanishes")
+    counted = sides.groupBy("report", "codigo_assessor", "appears", "vanishes").count()
+    assert values(counted, *counted.columns) == [
+        ("vw_aai", None, False, False, 1),
+        ("vw_aai", "A1", False, True, 33),
+        ("vw_aai", "A2", True, False, 33),
+        ("vw_escritorio", None, False, False, 1),
+    ]
+    assert len(october) == 2 and all(file.exists() for file in october)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from lastro.feeds import BALANCES, POSITIONS, RF_ORDERS, RV_ORDERS
+from lastro.plans.loading import loader, setup
+from lastro.plans.loading.inboxes import LandingFolder
 from lastro.schema import LEDGER, PROFESSIONS, WORKBOOKS
 from lastro.sources.tables import Tables
 from lastro.sources.warehouse import Warehouse
-from lastro.streaming import aggregates, queries, runner
+from lastro.streaming import aggregates, queries, report_files
 from tests import awkward
 from tests.builders import add_file, day, delivery, values, workbook, write_tables
 from tests.compare import assert_matches_sql
@@ -32,8 +36,7 @@ def forget_last_commit(warehouse):
 
 
 @pytest.mark.parametrize("name", SOURCES)
-def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(runner, "_BATCHES_PER_COMPACTION", 2)
+def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, tmp_path, name):
     rows, folder, output = awkward.tables(seed=4), tmp_path / "tables", tmp_path / "warehouse"
     arriving = {table: rows.pop(table.name) for table in SOURCES[name]}
     write_tables(folder, **rows)
@@ -53,6 +56,13 @@ def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, tmp_path, m
         if warehouse.has(table):
             keys = values(warehouse.read(table), next(iter(table.columns)))
             assert keys and len(set(keys)) == len(keys)
+    for keyed in (
+        aggregates.TRADED_VOLUME,
+        aggregates.MILESTONE_PROGRESS,
+        aggregates.LATEST_BALANCES,
+    ):
+        if warehouse.has(keyed.table):
+            assert pq.read_table(output / keyed.table.folder).num_rows == result.count()
 
 
 def test_a_month_that_an_order_report_gives_up_goes_back(spark, tmp_path):
@@ -128,3 +138,59 @@ def test_workbooks_in_any_order(spark, tmp_path):
     assert values(warehouse.positions, "profissao") == ["a", "b"]
     assert values(warehouse.read(PROFESSIONS), "profissao") == ["a", "b", "c"]
     assert values(warehouse.read(LEDGER), "id") == [1, 2, 3]
+
+
+@pytest.mark.parametrize("query", [queries.stream_traded_volume, queries.stream_milestones])
+def test_facts_whose_months_get_replaced_are_not_streamed(spark, tmp_path, query):
+    setup.create_tables(Warehouse(spark, str(tmp_path)))
+    with pytest.raises(ValueError, match="would count twice"):
+        query(spark, str(tmp_path))
+
+
+def test_a_late_row_reads_only_its_part_of_the_history(spark, tmp_path):
+    def inflow(client, dated):
+        return {"codigo_cliente": client, "data_posicao": dated, "captacao_liquida_em_m": 200_000}
+
+    folder = write_tables(tmp_path, tb_positivador=[inflow(n, "2024-05-31") for n in range(50)])
+    queries.stream_milestones(spark, folder, str(tmp_path / "warehouse"))
+    # Files without the client are made unreadable, to show that they are not opened.
+    files = tmp_path.glob("warehouse/*.parquet/*/*.parquet")
+    others = {f: f.read_bytes() for f in files if 7 not in pq.ParquetFile(f).read()[0].to_pylist()}
+    for file in others:
+        file.write_bytes(b"broken")
+    add_file(tmp_path, POSITIONS.table, [inflow(7, "2024-01-31")])
+    queries.stream_milestones(spark, folder, str(tmp_path / "warehouse"))
+
+    for file, content in others.items():
+        file.write_bytes(content)
+    progress = aggregates.MILESTONE_PROGRESS.read(Warehouse(spark, str(tmp_path / "warehouse")))
+    assert len(others) > 20 and progress.count() == 50
+    assert values(
+        progress.dropna(), "codigo_cliente", "data_ativacao_300k"
+    ) == [(7, day("2024-05-01"))]
+
+
+def test_watching_a_real_folder_beside_the_loader(spark, tmp_path):
+    warehouse, landing = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "landing"
+    setup.create_tables(warehouse)
+    landing.mkdir()
+
+    def deliver(name_date, minute, account=None):
+        file = landing / f"saldo_{name_date}_a, b.xlsx"
+        file.write_bytes(workbook(["Conta"], [account]) if account else b"")
+        os.utime(file, (0, 1_733_000_000 + 60 * minute))
+
+    def watch():
+        report_files.watch(warehouse, str(landing))
+        statuses = values(report_files.file_statuses(warehouse), "nome_arquivo", "status")
+        return [status for _, status in statuses], values(warehouse.balances, "codigo_cliente")
+
+    deliver("20241130", 5, account=1)
+    loader.load_newest(warehouse, LandingFolder(spark, str(landing)), [BALANCES])
+    deliver("20240930", 1)
+    deliver("20241031", 2, account=2)
+    deliver("20241115", 3, account=3)
+    assert watch() == (["failed", "current", "outdated", "skipped"], [1, 2])
+    deliver("20240930", 6, account=4)
+    deliver("20241031", 0, account=5)
+    assert watch() == (["current", "current", "outdated", "skipped"], [1, 4, 5])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from decimal import Decimal
 from fnmatch import fnmatchcase
+from random import Random
 from typing import NamedTuple
 
 import pyarrow.parquet as pq
@@ -15,10 +16,10 @@ from lastro.feeds import BALANCES, FEEDS, ORDER_FEEDS, POSITIONS, WAREHOUSE_TABL
 from lastro.functions.cells import MISSING_MARKERS
 from lastro.plans.intake import archive, queries
 from lastro.plans.loading.queries import load_landing_folder
-from lastro.schema import WORKBOOKS
+from lastro.schema import LEDGER, WORKBOOKS
 from lastro.sources.tables import Tables
-from lastro.streaming.queries import stream_report_files
-from tests.builders import frame, package, values, workbook, write_tables
+from lastro.streaming.queries import stream_report_files, watch_with_ledger
+from tests.builders import add_file, frame, package, values, workbook, write_tables
 from tests.compare import assert_same_rows, duckdb_over
 from tests.spreadsheet import Number, read_sheet
 
@@ -160,6 +161,48 @@ def test_streamed_workbooks_get_their_status(spark, sample, reports, stated):
         taken.add(slot)
 
 
+def test_a_warehouse_in_use_gets_the_same_files_in_any_order(
+    spark, sample, reports, stated, tmp_path
+):
+    given = {t.name: pq.read_table(f"{sample}/{t.folder}").to_pylist() for t in WAREHOUSE_TABLES}
+    files = pq.read_table(f"{sample}/{WORKBOOKS.folder}").to_pylist()
+    Random(1).shuffle(files)
+    folder = write_tables(tmp_path, **given)
+    for batch in range(3):
+        add_file(tmp_path, WORKBOOKS, files[batch::3])
+        result = watch_with_ledger(spark, folder, str(tmp_path / "warehouse"))
+
+    due = dict(
+        values(queries.detect_changed_files(spark, sample), "nome_arquivo", "should_process")
+    )
+    contents = {row.nome_arquivo: row for row in stream_report_files(spark, sample).collect()}
+    figures = "table_name, data_referencia, count(*), sum(amount) GROUP BY ALL"
+    totals = {row[:2]: row[2:] for row in stated("fact_rows", f"SELECT {figures}")}
+    statuses, taken = [], set()
+    for report in sorted(reports, key=lambda r: (r.modified, r.name), reverse=True):
+        kind, month = report.feed.kind, contents[report.name].data_referencia
+        slot = f"tb_{kind}", month
+        if not due[report.name] or not month:
+            status, month = "failed" if due[report.name] else "skipped", None
+        elif any(
+            fnmatchcase(entry["nome_arquivo"], f"{kind}_{month:%Y%m}[0-3][0-9]_*")
+            and (entry["nome_tabela"], entry["nome_arquivo"] == report.name) == (slot[0], False)
+            and entry["ultima_modificacao"] > report.modified
+            for entry in given[LEDGER.name]
+        ):
+            status = "outdated"
+        elif slot in taken:
+            status = "superseded"
+        else:
+            status, totals[slot] = "current", contents[report.name][-2:]
+            taken.add(slot)
+        statuses.append((report.name, kind, month, status))
+    assert len({row[3] for row in statuses}) == 5
+    expected = [(*r, *(r[2] and totals.get((f"tb_{r[1]}", r[2])) or (0, 0))) for r in statuses]
+    assert sorted(map(tuple, result.collect())) == sorted(expected)
+    assert result.dtypes[-2:] == [("month_rows", "bigint"), ("month_amount", "decimal(30,4)")]
+
+
 def files_of(spark, *contents):
     rows = [{"nome_arquivo": f"saldo_{n}_.xlsx", "conteudo": c} for n, c in enumerate(contents)]
     return frame(spark, WORKBOOKS, rows)
@@ -205,3 +248,13 @@ def test_the_leftmost_of_a_repeated_header_counts_even_if_empty(spark, tmp_path)
     typed = archive.ingest(files_of(spark, content), [BALANCES], str(tmp_path))["saldo"]
     found = values(typed, "sheet_row", "codigo_cliente", "saldo_total")
     assert found == [(2, 1, None), (3, None, 2)]
+
+
+def test_a_bad_date_cell_spoils_only_itself(spark, tmp_path):
+    header = '<row><c t="inlineStr"><is><t>Data Posição</t></is></c></row>'
+    cells = 's="1"><v>20241130', 's="1"><v>-1e300', 's="1"><v>x', 't="d"><v>soon', 's="1"><v>45600'
+    sheet = header + "".join(f"<row><c {cell}</v></c></row>" for cell in cells)
+    content = package(sheet, styles='<cellXfs><xf/><xf numFmtId="14"/></cellXfs>')
+    file = {"nome_arquivo": "positivador_20241130_x.xlsx", "conteudo": content}
+    typed = queries.ingest_position_workbooks(spark, write_tables(tmp_path, workbooks=[file]))
+    assert [time and time.day for time in values(typed, "data_posicao")] == [None] * 4 + [4]
