@@ -17,8 +17,8 @@ from lastro.runtime import materialize
 
 LINKS = "node bigint, other bigint"
 LINKS_PER_TASK = 1_000_000
-BLOCK_BYTES = 4 << 20
-BLOCK_ROWS = 512
+BLOCK_BYTES = 8 << 20
+BLOCK_ROWS = 1024
 
 
 class Forest:
@@ -84,15 +84,14 @@ class Similarity(Protocol):
 def link_within_groups(members: DataFrame, payloads: DataFrame, similar: Similarity) -> DataFrame:
     """Few links that connect just what all similar pairs within the groups would connect.
 
-    ``members`` has ``group``, ``id`` and the ``bytes`` of the ``payload`` that ``payloads`` has for
-    the id. Every member is first compared with one leader of its group. Those that match are
-    connected already and need not meet, which makes a group of near copies cost linear time. The
-    rest meet all members, in tiles of bounded size that each give back only a spanning forest.
+    ``members`` has ``group``, ``id``, a ``centrality``, and the ``bytes`` of the ``payload`` that
+    ``payloads`` has for the id. Every member is first compared with the most central one of its
+    group. Those that match this leader are connected and need not meet, so a group of near copies
+    costs linear time. The rest meet all members, in bounded tiles that give back spanning forests.
     """
-    leaders = members.groupBy("group").agg(
-        F.min_by("id", F.xxhash64("id")).alias("leader"), F.count("*").alias("size")
-    )
-    followers = attach(members, leaders.where(F.col("size") > 1), ["group"], "inner")
+    leader = F.max_by("id", F.col("centrality") + F.hash("id") / 2**32)
+    leaders = members.groupBy("group").agg(leader.alias("leader"), F.count("*").alias("size"))
+    followers = attach(members, leaders, ["group"], "inner")
     followers = materialize(followers.where(F.col("id") != F.col("leader")))
     direct = materialize(_match_leaders(followers, payloads, similar))
 

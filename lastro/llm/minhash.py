@@ -158,13 +158,17 @@ def _families(originals: DataFrame, threshold: float) -> DataFrame:
         for start in range(0, SLOTS - width + 1, width)
     ]
     buckets = originals.select(F.explode(F.array(bands)).alias("group"), "id")
-    buckets = buckets.withColumn("bytes", F.lit(SLOTS))
-    likely = link_within_groups(buckets, originals.select("id", "payload"), _Agreement(threshold))
+    sizes = buckets.groupBy("group").count().where(F.col("count") > 1)
+    shared = materialize(attach(buckets, sizes, ["group"], "inner"))
+    # A text that others were copied from lies in the fullest buckets, and so gets to lead them.
+    centralities = materialize(shared.groupBy("id").agg(F.sum("count").alias("centrality")))
+    entries = shared.select("group", "id", F.lit(SLOTS).alias("bytes")).join(centralities, "id")
+    likely = link_within_groups(entries, originals.select("id", "payload"), _Agreement(threshold))
 
     roots = components(likely)
     members = roots.select("root", "node").union(roots.select("root", "root").distinct())
-    members = members.toDF("group", "id").join(originals, "id")
-    return members.select("group", "id", (8 * F.col("n_shingles")).alias("bytes"))
+    members = members.toDF("group", "id").join(centralities, "id").join(originals, "id")
+    return members.select("group", "id", "centrality", (8 * F.col("n_shingles")).alias("bytes"))
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from lastro.llm import arrays, grouping, minhash
+from lastro.llm import arrays, frames, grouping, minhash
 from lastro.llm.queries import read_table, text_duplicates
 from tests.llm.corpus import ODD_TEXTS, by_id, edited, least_reachable, prose, table, words_of
 
@@ -73,6 +73,16 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, shingle_words):
     assert by_id(found) == all_pairs(texts, shingle_words)
 
 
+def test_copies_that_resemble_only_their_original_need_no_tiles(spark, monkeypatch):
+    tile_rows, map_groups = [], frames.map_groups
+    monkeypatch.setattr(frames, "map_groups", lambda *a: tile_rows.append(a[0]) or map_groups(*a))
+    texts = [edited(prose(1, 200), 4 * (n != 1234), n) for n in range(3000)]
+    found = minhash.near_duplicates(table(spark, enumerate(texts)))
+    assert {row.component_id for row in found.collect()} == {0}
+    in_buckets, in_families = (rows.count() for rows in tile_rows)
+    assert in_buckets < len(texts) and in_families == 0
+
+
 def test_the_threshold_itself_links(spark):
     texts = {1: "a b c d", 2: "a b c d e", 3: "u v w", 4: "u v w x"}
     found = by_id(minhash.near_duplicates(table(spark, texts.items()), shingle_words=1))
