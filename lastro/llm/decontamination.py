@@ -30,6 +30,7 @@ WORDS_PER_CHANCE_HIT = 1000
 # An alignment that is worth fewer words can be chance, and one worth more is a copy of any item.
 LEAST_WORDS, ENOUGH_WORDS = 8, 13
 
+_FEW_ITEMS = 8
 _IN_WORD = byte_table(rb"[a-z0-9\x80-\xff]")
 _MAX_FILTER_CELLS = 1 << 22
 
@@ -122,11 +123,31 @@ class _BloomFilter:
 
 
 def _seeds(texts: DataFrame, wordings: DataFrame, seed_words: int) -> DataFrame:
-    """Each item's rare n-grams, and always its rarest third, with their ``position`` in it."""
+    """The n-grams that stand for each item, with their ``position`` in it.
+
+    An n-gram of many items, as from a question template, stands for one of them and for those that
+    have no less common one. Of the rest, an item takes the rare ones and always its rarest third.
+    """
     entries = F.posexplode(F.arrays_zip("words", "grams")).alias("position", "at")
     words = wordings.select("item", F.size("words").alias("length"), entries)
     words = words.select("item", "length", "position", "at.*")
     words = materialize(words.withColumnsRenamed({"words": "word", "grams": "gram"}))
+
+    in_item = Window.partitionBy("item")
+    bits = F.sum("surprise").over(in_item.orderBy("position").rowsBetween(0, seed_words - 1))
+    grams = _with_surprise(words, texts).withColumn("bits", bits).dropna(subset="gram")
+    holders = words.select("gram", "item").distinct().groupBy("gram")
+    holders = holders.agg(F.count("*").alias("holders"), F.min("item").alias("first"))
+    grams = attach(grams, holders, ["gram"]).withColumn("fewest", F.min("holders").over(in_item))
+    grams = grams.where(f"holders <= greatest(fewest, {_FEW_ITEMS}) OR item = first")
+
+    grams = grams.withColumn("rank", F.percent_rank().over(in_item.orderBy(F.desc("bits"))))
+    rare = F.col("bits") >= math.log2(WORDS_PER_CHANCE_HIT * (words.count() + 1))
+    return grams.where(rare | (F.col("rank") <= 1 / 3)).select("gram", "item", "length", "position")
+
+
+def _with_surprise(words: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the bits of ``surprise`` that each ``word`` has by its frequency in all the texts."""
     wanted = _BloomFilter(words.select("word"))
 
     def count(batch: pa.Array):
@@ -134,17 +155,12 @@ def _seeds(texts: DataFrame, wordings: DataFrame, seed_words: int) -> DataFrame:
         found, counts = np.unique(hashes[wanted.passing(hashes)].view(np.int64), return_counts=True)
         return [*found.tolist(), None], np.append(counts, len(hashes) - counts.sum())
 
-    counts = frames.map_slices(texts.select("text"), count, "word bigint, n bigint", 4 << 20)
+    schema = "word bigint, n bigint"
+    counts = frames.map_slices(texts.select("text"), count, schema, 4 * frames.SLICE_BYTES)
     counts = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 0
-
-    in_item = Window.partitionBy("item")
     surprise = F.log2((total + 1) / (F.zeroifnull("n") + 1))
-    bits = F.sum(surprise).over(in_item.orderBy("position").rowsBetween(0, seed_words - 1))
-    grams = words.join(counts, "word", "left").withColumn("bits", bits).dropna(subset="gram")
-    grams = grams.withColumn("rank", F.percent_rank().over(in_item.orderBy(F.desc("bits"))))
-    rare = F.col("bits") >= math.log2(WORDS_PER_CHANCE_HIT * (words.count() + 1))
-    return grams.where(rare | (F.col("rank") <= 1 / 3)).select("gram", "item", "length", "position")
+    return words.join(counts, "word", "left").withColumn("surprise", surprise)
 
 
 def _places(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:

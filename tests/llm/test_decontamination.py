@@ -70,6 +70,14 @@ def test_an_item_in_most_documents_is_still_found_and_ties_go_to_the_greater_id(
     assert [found[n][1:] for n in sorted(found)] == expected
 
 
+def test_a_template_does_not_pair_every_document_with_every_item(spark):
+    items = {n: f"{prose(1, 40)} {prose(500 + n, 6)}" for n in range(60)}
+    texts = [*items.values(), f"{prose(1, 40)} an unseen ending"]
+    found = find_copies(documents(spark, texts), items_of(spark, items.items())).collect()
+    assert {row[:2] for row in found if row.score == 1} == {(n, n) for n in items}
+    assert len({row.doc_id for row in found}) == len(texts) and len(found) < 4 * len(texts)
+
+
 def test_leaking_documents_go_and_others_stay_unchanged(spark):
     item = "la " * 20
     rows = table(
