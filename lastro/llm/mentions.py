@@ -148,14 +148,14 @@ def _matches(forms: pa.Array, pattern: str) -> np.ndarray:
 
 
 def _chain_edges(tokens, shapes, gaps, widths) -> Edges:
-    """Neighbours with a space between them, or a sign too after an initial or within a number."""
+    """Neighbours that could be parts of one name, or groups of one number."""
     numeric = (shapes >= _SHAPE["short number"]) & (shapes <= _SHAPE["number"])
-    spaced = (gaps[1:] == _SPACE) & (widths[1:] == 1) & (numeric[1:] == numeric[:-1])
+    lettered = shapes >= _SHAPE["initial"]
+    spaced = (gaps[1:] == _SPACE) & (widths[1:] == 1)
     initialled = (gaps[1:] == _STOP) & (shapes[:-1] == _SHAPE["initial"])
     grouped = numeric[1:] & numeric[:-1] & ((gaps[1:] == _SPACE) | (gaps[1:] == _SIGN))
-    first = np.flatnonzero(
-        (np.diff(tokens) == 1) & (widths[1:] <= 2) & (spaced | initialled | grouped)
-    )
+    named = lettered[1:] & lettered[:-1] & (spaced | initialled)
+    first = np.flatnonzero((np.diff(tokens) == 1) & (widths[1:] <= 2) & (named | grouped))
     return Edges("chain", first, first + 1)
 
 

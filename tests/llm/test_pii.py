@@ -107,6 +107,11 @@ def test_one_cue_reaches_hundreds_of_mentions_and_not_their_neighbours(tagger):
     assert added(text, tagger) == [("name", "Okoye")] * 601
 
 
+def test_the_field_finds_a_card_that_runs_into_an_address(tagger):
+    assert added("4111111111111111 10.0.0.1", tagger) == [("number", "4111111111111111")]
+    assert added("A j.roe@mail.example A", tagger) == []
+
+
 def test_skip_edges_are_what_finds_unseen_mentions(tagger):
     texts, truths = zip(*surrogate_texts(200, seed=1), strict=True)
 
