@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lastro.llm import bpe, decontamination, frames, minhash, pii, quality
 from lastro.llm.queries import byte_pair_codec, fit_quality, read_table
-from lastro.runtime import materialize
+from lastro.runtime import materialize, release
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks and count ``n_chars`` anew. Every row stays, and so do nulls."""
+    """Replace personal data by marks and count ``n_chars`` anew. All rows and nulls stay."""
     redacted = pii.redact(docs, pii.train_tagger())
     if "n_chars" not in docs.columns:
         return redacted
@@ -71,5 +71,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, each to the stored result of the last."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs
