@@ -101,8 +101,11 @@ class BytePairCodec:
             matrix = self._merge_rows(matrix)
             counts[rows] = (matrix != _NONE).sum(axis=1)
             ids[arrays.ranges(starts[rows], counts[rows])] = matrix[matrix != _NONE]
-        for row in np.flatnonzero(buckets == len(_WIDTHS)):
-            merged = self._merge_long_row(ids[starts[row] : starts[row] + counts[row]])
+
+        too_wide = np.flatnonzero(buckets == len(_WIDTHS))
+        pair_ranks = self._pairs.as_dict() if too_wide.size else {}
+        for row in too_wide:
+            merged = _merge_long_row(ids[starts[row] : starts[row] + counts[row]], pair_ranks)
             ids[starts[row] : starts[row] + len(merged)], counts[row] = merged, len(merged)
         return ids, starts, counts
 
@@ -131,25 +134,25 @@ class BytePairCodec:
             ranks[rows, at] = self._rank(merged, tokens[rows, at + 1])
         return finished
 
-    def _merge_long_row(self, row: np.ndarray) -> list[int]:
-        """The same merges for a piece wider than any matrix, where they would take n² steps."""
-        rank_of = self._pairs.as_dict().get
-        tokens = [_NONE, *row.tolist(), _NONE]
-        before, after = list(range(-1, len(tokens) - 1)), list(range(1, len(tokens) + 1))
-
-        def pair_at(at: int) -> int:
-            return rank_of(tokens[at] << 32 | tokens[after[at]], _NONE)
-
-        queue = sorted((pair_at(at), at) for at in range(len(row)))
-        while queue[0][0] != _NONE:
-            rank, at = heapq.heappop(queue)
-            if rank == pair_at(at):
-                gone = after[at]
-                tokens[at], tokens[gone] = rank, _NONE
-                after[at], before[after[gone]] = after[gone], at
-                for changed in (before[at], at):
-                    heapq.heappush(queue, (pair_at(changed), changed))
-        return [token for token in tokens if token != _NONE]
+
+def _merge_long_row(row: np.ndarray, pair_ranks: Mapping[int, int]) -> list[int]:
+    """The same merges for a piece wider than any matrix, where they would take n² steps."""
+    tokens = [_NONE, *row.tolist(), _NONE]
+    before, after = list(range(-1, len(tokens) - 1)), list(range(1, len(tokens) + 1))
+
+    def pair_at(at: int) -> int:
+        return pair_ranks.get(tokens[at] << 32 | tokens[after[at]], _NONE)
+
+    queue = sorted((pair_at(at), at) for at in range(len(row)))
+    while queue[0][0] != _NONE:
+        rank, at = heapq.heappop(queue)
+        if rank == pair_at(at):
+            gone = after[at]
+            tokens[at], tokens[gone] = rank, _NONE
+            after[at], before[after[gone]] = after[gone], at
+            for changed in (before[at], at):
+                heapq.heappush(queue, (pair_at(changed), changed))
+    return [token for token in tokens if token != _NONE]
 
 
 def encode(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
