@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import WordPiece
 
+from lastro.llm.__main__ import main
 from lastro.llm.token_counts import PieceAutomaton, count_tokens, read_pieces
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, tokenizer_file
 
@@ -58,3 +59,8 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     rows = count_tokens(table(spark, [(1, "a a"), (1, "a a"), (None, "b")]), [" a"]).collect()
     assert sorted(map(tuple, rows), key=str) == [(1, 2, 2, 0), (1, 2, 2, 0), (None, 1, 1, 1)]
     assert count_tokens(table(spark, []), [" a"]).collect() == []
+
+
+def test_from_the_command_line(spark, data, tmp_path):
+    main(["word_piece_counts", str(data / "sf0.001"), str(tmp_path / "counts")])
+    assert spark.read.parquet(str(tmp_path / "counts")).where("n_tokens >= n_words").count() == 200
