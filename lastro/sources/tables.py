@@ -70,12 +70,17 @@ class Tables:
         In a table stored by month, the latest month is asked first. With its answer as a lower
         bound, Parquet statistics rule out nearly all the rest unread.
         """
+
+        def greatest(rows: DataFrame) -> int | None:
+            # Taking the top row is one job, where an aggregate would be two.
+            top = rows.select("id").orderBy(F.desc("id")).first()
+            return top and top.id
+
         rows = self.read(table)
         months = re.findall(rf"{MONTH}=([-\d]+)", " ".join(self.folder.names(table.folder)))
-        if months:
-            at_least = rows.where(F.col(MONTH) == max(months)).agg(F.max("id")).first()[0]
-            rows = rows if at_least is None else rows.where(F.col("id") >= at_least)
-        return rows.agg(F.max("id")).first()[0] or 0
+        if months and (at_least := greatest(rows.where(F.col(MONTH) == max(months)))):
+            rows = rows.where(F.col("id") >= at_least)
+        return greatest(rows) or 0
 
     @property
     def positions(self) -> DataFrame:
