@@ -172,3 +172,18 @@ def decode(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     """
     to_bytes = frames.column_function(codec.decode, "binary", 4 * frames.SLICE_BYTES)
     return encoded.withColumn("decoded", to_bytes(F.col("token_ids")))
+
+
+def round_trip(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """``doc_id``, ``text``, ``token_ids`` and ``decoded``, as from ``encode`` and then ``decode``.
+
+    Chaining those two would keep a second Python process alive for every task.
+    """
+
+    def both(texts: pa.Array):
+        ids = codec.encode(texts)
+        return ids, codec.decode(ids)
+
+    fields = "token_ids array<int>, decoded binary"
+    coded = frames.column_function(both, fields, 2 * frames.SLICE_BYTES)(F.col("text"))
+    return frames.texts_of(documents).withColumn("coded", coded).select("doc_id", "text", "coded.*")

@@ -47,6 +47,8 @@ def slices(
                 sizes += 8 * pc.list_value_length(column).fill_null(0).to_numpy().astype(np.int64)
         for start, end in pairwise(run_offsets(offsets_of(sizes)[:-1] // slice_bytes)):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and Arrow would otherwise keep all that it has ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def batch_maker(schema: str) -> Callable[[Sequence], pa.RecordBatch]:

@@ -70,8 +70,7 @@ def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what they decode to."""
-    codec = byte_pair_codec(tokenizers)
-    coded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), codec), codec)
+    coded = bpe.round_trip(read_table(spark, folder, "documents"), byte_pair_codec(tokenizers))
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
