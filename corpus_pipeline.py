@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.llm import bpe, decontamination, frames, minhash, pii, quality
+from lastro.llm import bpe, decontamination, minhash, pii, quality
 from lastro.llm.queries import byte_pair_codec, fit_quality, read_table
 from lastro.runtime import materialize, release
 
@@ -48,9 +48,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null or empty text has none."""
-    codec = byte_pair_codec()
-    coded = bpe.decode(bpe.encode(frames.texts_of(docs), codec), codec)
-    return coded.select(
+    return bpe.round_trip(docs, byte_pair_codec()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         "token_ids",
