@@ -31,9 +31,13 @@ from lastro.operators.relational import union_all
 from lastro.runtime import materialize, scratch_folder
 from lastro.sources.files import Folder
 
+# Arrow batches of this size just fill a slice. Larger ones cost memory on both sides of the bridge.
+BATCH_BYTES = 5_900_000
+
 _WORDS = "word bigint, n bigint"
 _SLICE_BYTES = 6 << 20
 _REQUEST_BYTES = 3 << 20
+_LOOKUPS_AT_ONCE = 1 << 16
 # Partial scores travel as whole numbers, so that their sums do not depend on the order.
 _UNITS = 10_000
 _NO_ID = -(2**63)
@@ -244,7 +248,9 @@ def _ngram_terms(texts: DataFrame, model: LanguageModel) -> DataFrame:
 def _partial_sums(model: LanguageModel, shard: int, steps: list, lengths: list, ids: list):
     asked = np.concatenate([smoothing.join_ids(*unpack(p, np.int32).reshape(3, -1)) for p in ids])
     trigrams, places = np.unique(asked, return_inverse=True)
-    terms = model.vocabulary.look_up(Trie(model.trie_file(shard)), trigrams)
+    trie = Trie(model.trie_file(shard))
+    portions = np.array_split(trigrams, len(trigrams) // _LOOKUPS_AT_ONCE + 1)
+    terms = np.concatenate([model.vocabulary.look_up(trie, portion) for portion in portions])
     units = np.rint(terms * _UNITS).astype(np.int64)[places]
     offsets = arrays.offsets_of(np.concatenate([unpack(packed) for packed in lengths]))
     doc_ids = np.concatenate([np.cumsum(unpack(packed)) for packed in steps])

@@ -59,6 +59,10 @@ class Trie:
         with pa.memory_map(path) if mappable else system.open_input_file(path) as source:
             batch = pa.ipc.open_file(source).get_batch(0)
         self._sections = {name: arrays.from_binaries(batch[name])[0] for name in batch.schema.names}
+        self._levels = [
+            [EliasFano(self._sections[f"{part}{level}"]) for part in ("pointers", "labels")]
+            for level in range(LEVELS)
+        ]
 
     def nodes(self, ngrams: np.ndarray) -> list[np.ndarray]:
         """For each level, the node on the path of each ascending n-gram, or ``ABSENT``."""
@@ -79,8 +83,7 @@ class Trie:
         return found
 
     def _children(self, level: int, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        pointers = EliasFano(self._sections[f"pointers{level}"])
-        labels = EliasFano(self._sections[f"labels{level}"])
+        pointers, labels = self._levels[level]
         asked = np.flatnonzero(parents != ABSENT)
         runs = arrays.run_offsets(parents[asked])
         contexts, questions = parents[asked[runs[:-1]]], np.diff(runs)

@@ -37,6 +37,8 @@ QUALITY_FOLDS = 4
 LANGUAGE_MODEL_FOLDS = 7
 HELD_OUT_FOLD = 2
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def word_piece_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """The words, greedy word pieces and unknown words of each document."""
@@ -88,7 +90,12 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's log10 probability under a trigram model of those that are not held out."""
+    """Each document's log10 probability under a trigram model of those that are not held out.
+
+    Unless the session sets a size for Arrow batches, this lowers it to what the model works on.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, language_model.BATCH_BYTES)
     documents, held_out = read_table(spark, folder, "documents"), _held_out(LANGUAGE_MODEL_FOLDS)
     model = language_model.train_language_model(documents.where(~held_out))
     train_tokens = F.lit(model.vocabulary.tokens).cast("bigint").alias("train_tokens")
