@@ -11,7 +11,6 @@ a retried task computes the same thing.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -55,11 +54,6 @@ def running_max(value: Column | str) -> Running:
     return Running(F.max(value).over, F.max(value), F.max, F.greatest)
 
 
-def rank() -> Running:
-    """One plus the number of rows strictly before the row, so that ties share a rank."""
-    return Running(lambda window: F.rank().over(window).cast("bigint"), F.count("*"), F.sum, _plus)
-
-
 @dataclass(frozen=True, eq=False)
 class Ordered:
     """Rows in groups, each in ascending order with nulls first, with a helper column ``BLOCK``."""
@@ -123,6 +117,18 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
     return counted.withColumn(name, F.col("_nth") + (first - 1)).drop("_nth", BLOCK)
 
 
+def rank_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Give each row one plus the number of rows strictly before it in its group.
+
+    Tied rows are counted first and ranked as one, so no window ever holds a large tie.
+    """
+    place = [*keys, *order]
+    ties = rows.groupBy(*place).agg(F.count("*").alias("_tied"))
+    counted = Ordered.by(ties, keys, order).with_running(_so_far=running_sum("_tied")).rows
+    ranks = counted.select(*place, (F.col("_so_far") - F.col("_tied") + 1).alias(name))
+    return attach(rows, ranks, place)
+
+
 def _plus(own: Column, carried: Column) -> Column:
     return F.coalesce(own + carried, own, carried)
 
@@ -151,17 +157,12 @@ def _find_cuts(places: DataFrame, keys: Sequence[str]) -> _Cuts | None:
     """A sorted array of evenly spaced places inside the groups that outgrow a block, if any do."""
     spark = places.sparkSession
     block_rows = settings.block_rows(spark)
-    # A row takes at least a byte, so there is no need to count an input this small.
+    # A row takes at least a byte, so there is no need to look at an input this small.
     if estimated_bytes(places) <= block_rows:
         return None
-    rows = places.count()
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     most_blocks = min(_BLOCKS_PER_PARTITION * partitions, _MAX_BLOCKS)
-    blocks = min(math.ceil(rows / block_rows), most_blocks)
-    if blocks <= 1:
-        return None
-    sample_size = min(rows, blocks * _SAMPLES_PER_BLOCK)
-    stride = sample_size // blocks
+    stride = F.col("stride")
 
     def group_of(place: Column) -> Column:
         return F.xxhash64(F.lit(0), *(place[key] for key in keys))
@@ -171,8 +172,7 @@ def _find_cuts(places: DataFrame, keys: Sequence[str]) -> _Cuts | None:
         return (index > 0) & (index % stride == 0) & group_of(place).isin(neighbours)
 
     as_json, groups = (
-        places.sample(sample_size / rows, seed=0)
-        .agg(F.sort_array(F.collect_list("place")).alias("sample"))
+        _sorted_sample(places, block_rows, most_blocks)
         .select(F.filter("sample", is_border).alias("borders"))
         .select(F.to_json("borders"), F.transform("borders", group_of))
         .first()
@@ -181,3 +181,22 @@ def _find_cuts(places: DataFrame, keys: Sequence[str]) -> _Cuts | None:
         return None
     borders = F.from_json(F.lit(as_json), ArrayType(places.schema["place"].dataType))
     return _Cuts(borders, len(groups), F.xxhash64(F.lit(0), *keys).isin(set(groups)))
+
+
+def _sorted_sample(places: DataFrame, block_rows: int, most_blocks: int) -> DataFrame:
+    """One row, from one pass: a sorted ``sample``, and the ``stride`` of it that spans a block.
+
+    Places are drawn at a fixed rate, so their number tells the size of the input. They then compete
+    for a fixed number of slots, which bounds the sample whatever that size is.
+    """
+    rate = min(1.0, _SAMPLES_PER_BLOCK / block_rows)
+    slots = _SAMPLES_PER_BLOCK * most_blocks
+    blocks = F.least(F.ceil(F.sum("drawn") / (rate * block_rows)), F.lit(most_blocks))
+    stride = F.greatest(F.floor(F.count("*") / blocks), F.lit(1)).cast("int")
+    return (
+        places.sample(rate, seed=0)
+        .withColumn("lot", F.rand(seed=1) * slots)
+        .groupBy(F.floor("lot"))
+        .agg(F.min_by("place", "lot").alias("place"), F.count("*").alias("drawn"))
+        .agg(F.sort_array(F.collect_list("place")).alias("sample"), stride.alias("stride"))
+    )

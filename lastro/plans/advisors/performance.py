@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lastro.functions.amounts import or_zero, ratio, total
 from lastro.functions.dates import month_number
-from lastro.operators.ordered import Ordered, rank
+from lastro.operators.ordered import rank_rows
 from lastro.plans.clients.history import client_timeline, monthly_positions
 from lastro.plans.reports.monthly import position_totals
 from lastro.runtime import materialize
@@ -25,7 +25,7 @@ def advisor_trends(positions: DataFrame) -> DataFrame:
         "receita_bruta_total",
     )
     totals = materialize(position_totals(known, measures)).withColumn("lead", -F.col(revenue))
-    ranked = Ordered.by(totals, [MONTH], ["lead"]).with_running(revenue_rank=rank()).rows
+    ranked = rank_rows(totals, [MONTH], ["lead"], "revenue_rank")
 
     months = Window.partitionBy(ADVISOR).orderBy(month_number(MONTH))
     this_year = Window.partitionBy(ADVISOR, F.year(MONTH)).orderBy(MONTH)

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from lastro import settings
 from lastro.operators.components import connected_components
 from lastro.operators.encoding import label_encode
-from lastro.operators.ordered import BLOCK, Ordered, number_rows, rank, running_max, running_sum
+from lastro.operators.ordered import (
+    BLOCK,
+    Ordered,
+    number_rows,
+    rank_rows,
+    running_max,
+    running_sum,
+)
 from lastro.operators.partitioning import spread_by_day
 from lastro.operators.quantiles import approximate_percentiles, exact_median
 from lastro.operators.restarts import restarting_sums
@@ -44,11 +51,10 @@ def test_running_figures(session):
 
 
 def test_ties_share_a_rank(session):
-    rows = [("k", n, n * n % 17) for n in range(200)]
-    ordered = Ordered.by(small_frame(session, rows, STEPS), ["key"], ["value"])
-    ranked = ordered.with_running(r=rank())
-    expected = [(n, 1 + sum(other < value for *_, other in rows)) for _, n, value in rows]
-    assert values(ranked.rows, "step", "r") == expected
+    rows = [("k" if n % 4 else None, n, n * n % 17 if n % 3 else 5) for n in range(200)]
+    ranked = rank_rows(small_frame(session, rows, STEPS), ["key"], ["value"], "r")
+    expected = [(n, 1 + sum(k == key and v < value for k, _, v in rows)) for key, n, value in rows]
+    assert values(ranked, "step", "r") == expected
 
 
 def test_only_the_hot_group_is_cut(cutting):
@@ -58,6 +64,21 @@ def test_only_the_hot_group_is_cut(cutting):
     assert {key for key, n in Counter(block.key for block in blocks).items() if n > 1} == {None}
 
 
+@pytest.mark.parametrize("block_rows", [3, 1_500])
+def test_groups_are_sized_up_in_one_pass(spark, block_rows):
+    session, seen = spark.newSession(), spark.sparkContext.accumulator(0)
+    session.conf.set(settings.BLOCK_ROWS, str(block_rows))
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    ordered = Ordered.by(session.range(30_000).mapInArrow(counting, "id bigint"), [], ["id"])
+    assert seen.value == 30_000
+    assert max(values(ordered.rows.groupBy(BLOCK).count(), "count")) < 3_000
+
+
 def test_numbering_with_thousands_of_blocks(spark):
     session = spark.newSession()
     session.conf.set(settings.BLOCK_ROWS, "10")
