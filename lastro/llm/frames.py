@@ -51,6 +51,12 @@ def slices(
         pa.default_memory_pool().release_unused()
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows as Python values, of which only one slice's exist at a time."""
+    for piece in slices(batches):
+        yield from zip(*(column.to_pylist() for column in piece.columns), strict=True)
+
+
 def batch_maker(schema: str) -> Callable[[Sequence], pa.RecordBatch]:
     """A function that makes a batch of this schema from arrays or lists, one per column."""
     fields = to_arrow_schema(DataType.fromDDL(schema))

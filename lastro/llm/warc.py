@@ -15,14 +15,19 @@ import io
 import json
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.llm import frames, webpages
 from lastro.llm.webpages import Message
+from lastro.runtime import materialize
+from lastro.sources.files import Folder, arrow_file_system
 
 _END = "\r\n\r\n"
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
@@ -39,6 +44,9 @@ _COLUMNS = {
     "problem": "string",
     "record": "binary",
 }
+_INDEX = """warc_type string, record_id string, target_uri string,
+    path string, offset bigint, length bigint"""
+_INDEX_ROWS_AT_ONCE = 4096
 
 
 def build_derivatives(records: DataFrame, key: str | None = None) -> DataFrame:
@@ -87,12 +95,49 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", "content").mapInArrow(split, schema)
 
 
-def write_derivatives(derivatives: DataFrame, folder: str) -> None:
-    """Write gzipped WARC files into a new folder, with a subfolder for each ``warc_type``."""
-    lines = derivatives.where(F.col("record").isNotNull())
-    unended = F.substring("record", 1, F.length("record") - len(_END)).cast("string")
-    writer = lines.select("warc_type", unended).write.partitionBy("warc_type")
-    writer.text(folder, compression="gzip", lineSep=_END)
+def write_derivatives(derivatives: DataFrame, folder: str, file_bytes: int = 1 << 30) -> DataFrame:
+    """Write WARC files into a new folder, with a subfolder for each ``warc_type``, and index them.
+
+    Each record is gzipped on its own, as archive tools expect, so it can be fetched by the
+    ``path``, ``offset`` and ``length`` in its row of the index. A file ends with the record that
+    brings it to ``file_bytes``. Rows without a record are left out, and repeated ones are repeated.
+
+    Files appear whole, and a task that runs again writes the same ones.
+    """
+    home = Folder(derivatives.sparkSession, folder)
+    if home.exists():
+        raise FileExistsError(home.root)
+    home.make("")
+    root, make = home.root, frames.batch_maker(_INDEX)
+
+    def write(batches):
+        task = TaskContext.get().partitionId()
+        for warc_type, rows in groupby(frames.rows_of(batches), itemgetter(0)):
+            for number, first in enumerate(rows):
+                location = f"{root}/warc_type={warc_type}/part-{task:05}-{number:03}.warc.gz"
+                entries = _write_file(location, chain([first], rows), file_bytes)
+                while portion := list(islice(entries, _INDEX_ROWS_AT_ONCE)):
+                    yield make(list(zip(*portion, strict=True)))
+
+    records = derivatives.select("warc_type", "record_id", "target_uri", "record")
+    records = records.dropna(subset="record").sortWithinPartitions(records.columns)
+    return materialize(records.mapInArrow(write, _INDEX))
+
+
+def _write_file(location: str, rows: Iterable[tuple], file_bytes: int) -> Iterator[tuple]:
+    """Take rows until the file is full, and yield each with its place instead of its record."""
+    system, path = arrow_file_system(location)
+    parent, _, name = path.rpartition("/")
+    system.create_dir(parent)
+    draft, offset = f"{parent}/.{name}.{uuid.uuid4().hex}", 0
+    with system.open_output_stream(draft, compression=None) as stream:
+        for *fields, record in rows:
+            length = stream.write(gzip.compress(record, compresslevel=6, mtime=0))
+            yield *fields, location, offset, length
+            offset += length
+            if offset >= file_bytes:
+                break
+    system.move(draft, path)
 
 
 def _records(content: pa.Buffer) -> Iterator[bytes | None]:

@@ -17,10 +17,12 @@ _BLOCKS = (
 )
 # No pattern reads past the next "<" only to fail, so broken markup costs linear time too.
 _ATTRIBUTES = r"""(?:"[^"<]*+"|'[^'<]*+'|[^<>"']++|["'])*+"""
-_HIDDEN = regex.compile(r"(?is)<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\1\s*>|\Z))")
+_HIDDEN = regex.compile(
+    r"(?is)<(?:!(?=--).*?(?:-->|\Z)|(script|style|template)(?=[\s/>]).*?(?:</\1\s*>|\Z))"
+)
 _BLOCK_TAG = regex.compile(rf"(?i)</?(?:{_BLOCKS})(?=[\s/>]){_ATTRIBUTES}>")
 _TAG = regex.compile(rf"<[A-Za-z/!?]{_ATTRIBUTES}>")
-_TITLE = regex.compile(r"(?i)<title\b[^<>]*+>([^<]*)")
+_TITLE = regex.compile(r"(?i)<title(?=[\s>])[^<>]*+>([^<]*)")
 _LINK = regex.compile(
     r"""(?i)<(a|area|link|img|iframe)(?=\s)[^<>]*?\s(href|src)\s*+=\s*+"""
     r"""(?|"([^"<]*)"|'([^'<]*)'|([^\s<>]+))"""
@@ -75,7 +77,7 @@ def decode(response: Message, content: bytes) -> str:
     """
     coding = (response.header("Content-Encoding") or "identity").lower()
     if coding != "identity":
-        inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        inflater = zlib.decompressobj(_window_bits(coding, content))
         try:
             content = inflater.decompress(content, MAX_INFLATED_BYTES)
         except zlib.error as error:
@@ -92,6 +94,13 @@ def decode(response: Message, content: bytes) -> str:
     return text.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
 
 
+def _window_bits(coding: str, content: bytes) -> int:
+    """How zlib is to read a payload. Many servers send ``deflate`` without the header it needs."""
+    header = int.from_bytes(content[:2], "big")
+    wrapped = header == 0x1F8B or (header & 0x8F00 == 0x0800 and header % 31 == 0)
+    return -zlib.MAX_WBITS if coding == "deflate" and not wrapped else zlib.MAX_WBITS | 32
+
+
 def read_html(page: str) -> tuple[str, dict]:
     """A page's visible text, one line per block, and its title and links."""
     page = _HIDDEN.sub("", page)

@@ -6,7 +6,9 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 from email import message_from_bytes
+from pathlib import Path
 
 import pytest
 
@@ -130,5 +132,42 @@ def test_files_are_read_and_written(spark, tmp_path):
     assert len(written) == 12
 
 
-def test_no_rows(spark):
+def test_every_written_record_can_be_fetched_by_its_place(spark, tmp_path):
+    sources = [response(n % 20, b"<p>page %d" % (n % 20)) for n in range(21)]
+    derivatives = derive(spark, [*sources, None]).coalesce(2)
+    index = write_derivatives(derivatives, str(tmp_path / "an archive"), 1500).collect()
+    records = {row.record_id: row.record for row in derivatives.collect()}
+    assert len(index) == 42 and 4 < len({row.path for row in index}) < 42
+    for row in index:
+        content = Path(row.path.removeprefix("file:")).read_bytes()
+        assert gzip.decompress(content[row.offset :][: row.length]) == records[row.record_id]
+        assert row.offset < 1500
+    with pytest.raises(FileExistsError):
+        write_derivatives(derivatives, str(tmp_path / "an archive"))
+
+
+def test_files_do_not_depend_on_the_order_of_a_tasks_rows(spark, tmp_path):
+    def files(name: str, sources: list) -> list[bytes]:
+        write_derivatives(derive(spark, sources).coalesce(1), str(tmp_path / name))
+        return [file.read_bytes() for file in sorted(tmp_path.glob(f"{name}/*/*"))]
+
+    sources = [response(n % 3, b"<p>page %d" % n) for n in range(6)]
+    assert files("first", sources) == files("second", sources[::-1]) != []
+
+
+def test_custom_elements_and_empty_comments_hide_no_text():
+    page = "<title-bar>one</title-bar> <style-guide>two</style-guide> <!-->three<style>x</style>"
+    assert webpages.read_html(page) == ("one two three", {"Title": None, "Links": []})
+
+
+@pytest.mark.parametrize("window_bits", [15, -15, 31])
+def test_deflate_is_read_with_any_wrapping(window_bits):
+    deflater = zlib.compressobj(wbits=window_bits)
+    content = deflater.compress(PAGE.encode()) + deflater.flush()
+    message = webpages.Message("", [("Content-Encoding", "deflate")], content)
+    assert webpages.decode(message, content) == PAGE
+
+
+def test_no_rows(spark, tmp_path):
     assert derive(spark, []).collect() == []
+    assert write_derivatives(derive(spark, []), str(tmp_path / "out")).collect() == []
