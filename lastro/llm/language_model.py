@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lastro.llm import arrays, frames, parcels, smoothing
 from lastro.llm.ngram_trie import WORD_BITS, WORD_MASK, Trie, write_trie
-from lastro.llm.parcels import pack, unpack
+from lastro.llm.parcels import Entries, Route, pack, unpack
 from lastro.llm.smoothing import BORDER, RARE, Vocabulary
 from lastro.operators.relational import union_all
 from lastro.runtime import materialize, scratch_folder
@@ -36,7 +35,6 @@ BATCH_BYTES = 5_900_000
 
 _WORDS = "word bigint, n bigint"
 _SLICE_BYTES = 6 << 20
-_REQUEST_BYTES = 3 << 20
 _LOOKUPS_AT_ONCE = 1 << 16
 # Partial scores travel as whole numbers, so that their sums do not depend on the order.
 _UNITS = 10_000
@@ -149,31 +147,18 @@ def _open(
 
 
 def _write_tries(texts: DataFrame, model: LanguageModel) -> None:
-    def send(batch: pa.Array):
-        trigrams, counts = np.unique(model.vocabulary.trigrams(batch)[0], return_counts=True)
+    def count(batch: pa.Array) -> Entries:
+        return np.unique(model.vocabulary.trigrams(batch)[0], return_counts=True)
 
-        def wrap(share: np.ndarray) -> list[bytes]:
-            before, word, earlier = smoothing.split_ids(trigrams[share])
-            columns = np.diff(before, prepend=0), word, earlier, counts[share]
-            return [pack(column.astype(np.int32)) for column in columns]
-
-        return parcels.deal(model.shard_of(trigrams), wrap)
-
-    def unwrap(parcel: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
-        steps, word, earlier, counts = (unpack(column, np.int32) for column in parcel)
-        return smoothing.join_ids(np.cumsum(steps), word, earlier), counts
-
-    def build(shard: int, received: Iterator):
-        trigrams, counts = parcels.sum_by_key(map(unwrap, received))
+    def build(shard: int, trigrams: np.ndarray, counts: np.ndarray):
         write_trie(model.trie_file(shard), trigrams, model.vocabulary.smooth(trigrams, counts))
         return [[shard]]
 
-    schema = "shard bigint, steps binary, word binary, earlier binary, counts binary"
-    sent = frames.map_slices(texts, send, schema, _SLICE_BYTES)
-    nothing = [F.lit(pack(np.empty(0, np.int32)))] * 4
+    route = _count_route(model)
+    nothing = map(F.lit, route.wrap(*parcels.sum_by_key([])))
     one_for_each = texts.sparkSession.range(model.shards).select("id", *nothing)
-    built = parcels.deliver(sent.union(one_for_each), build, "shard bigint")
-    built.write.format("noop").mode("overwrite").save()
+    sent = route.send(texts, count, _SLICE_BYTES).union(one_for_each)
+    route.deliver(sent, build, "shard bigint").write.format("noop").mode("overwrite").save()
 
 
 def _word_terms(texts: DataFrame, model: LanguageModel) -> list[DataFrame]:
@@ -206,55 +191,83 @@ def _word_terms(texts: DataFrame, model: LanguageModel) -> list[DataFrame]:
 
 def _ngram_terms(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """The log10 probability of each document's sequence of ids, in ``units``."""
-    homes = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    there = _request_route(model)
+    back = _answer_route(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def ask(doc_ids: pa.Array, batch: pa.Array):
+    def ask(doc_ids: pa.Array, batch: pa.Array) -> Entries:
         trigrams, offsets = model.vocabulary.trigrams(batch)
-        askers = np.repeat(doc_ids.to_numpy(), np.diff(offsets))
+        return trigrams, np.repeat(doc_ids.to_numpy(), np.diff(offsets))
 
-        def wrap(share: np.ndarray) -> list[bytes]:
-            runs = arrays.run_offsets(askers[share])
-            ids = np.stack(smoothing.split_ids(trigrams[share]), dtype=np.int32)
-            steps = np.diff(askers[share[runs[:-1]]], prepend=0)
-            return [pack(steps), pack(np.diff(runs)), pack(ids)]
-
-        return parcels.deal(model.shard_of(trigrams), wrap)
-
-    def answer(shards: pa.Array, *columns: pa.Array):
-        runs = pairwise(arrays.run_offsets(shards.to_numpy()))
-        doc_ids, units = parcels.sum_by_key(
-            _partial_sums(model, shards[a].as_py(), *(c[a:b].to_pylist() for c in columns))
-            for a, b in runs
+    def answer(shards: pa.Array, *columns: pa.Array) -> Entries:
+        return parcels.sum_by_key(
+            _partial_sums(model, shards[a].as_py(), *there.open(*(c[a:b] for c in columns)))
+            for a, b in pairwise(arrays.run_offsets(shards.to_numpy()))
         )
 
-        def wrap(share: np.ndarray) -> list[bytes]:
-            return [pack(np.diff(doc_ids[share], prepend=0)), pack(-units[share])]
-
-        # Neighbouring ids go home together, as small steps between them pack best.
-        return parcels.deal(_bucket(doc_ids >> 8, homes), wrap)
-
-    def add_up(_: int, received: Iterator):
-        return parcels.sum_by_key((np.cumsum(unpack(a)), -unpack(b)) for a, b in received)
-
-    schema = "shard bigint, steps binary, lengths binary, ids binary"
-    requests = frames.map_slices(texts, ask, schema, _SLICE_BYTES)
     # Any task can open any shard, so a shard in great demand is split like any other.
-    requests = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-    schema = "home int, steps binary, costs binary"
-    answers = frames.map_slices(requests, answer, schema, _REQUEST_BYTES)
-    return parcels.deliver(answers, add_up, "doc_id bigint, units bigint")
+    requests = parcels.gather(there.send(texts, ask, _SLICE_BYTES))
+    answers = back.send(requests, answer, parcels.SLICE_BYTES)
+    return back.deliver(answers, lambda _, *sums: sums, "doc_id bigint, units bigint")
 
 
-def _partial_sums(model: LanguageModel, shard: int, steps: list, lengths: list, ids: list):
-    asked = np.concatenate([smoothing.join_ids(*unpack(p, np.int32).reshape(3, -1)) for p in ids])
+def _partial_sums(
+    model: LanguageModel, shard: int, asked: np.ndarray, askers: np.ndarray
+) -> Entries:
     trigrams, places = np.unique(asked, return_inverse=True)
     trie = Trie(model.trie_file(shard))
     portions = np.array_split(trigrams, len(trigrams) // _LOOKUPS_AT_ONCE + 1)
     terms = np.concatenate([model.vocabulary.look_up(trie, portion) for portion in portions])
     units = np.rint(terms * _UNITS).astype(np.int64)[places]
-    offsets = arrays.offsets_of(np.concatenate([unpack(packed) for packed in lengths]))
-    doc_ids = np.concatenate([np.cumsum(unpack(packed)) for packed in steps])
-    return doc_ids, arrays.segment_sums(units, offsets)
+    runs = arrays.run_offsets(askers)
+    return askers[runs[:-1]], arrays.segment_sums(units, runs)
+
+
+def _count_route(model: LanguageModel) -> Route:
+    """Ascending trigrams with their counts, on the way to their shards."""
+
+    def wrap(trigrams: np.ndarray, counts: np.ndarray) -> list[bytes]:
+        before, word, earlier = smoothing.split_ids(trigrams)
+        columns = np.diff(before, prepend=0), word, earlier, counts
+        return [pack(column.astype(np.int32)) for column in columns]
+
+    def unwrap(*columns: bytes) -> Entries:
+        steps, word, earlier, counts = (unpack(column, np.int32) for column in columns)
+        return smoothing.join_ids(np.cumsum(steps), word, earlier), counts
+
+    names = "steps", "word", "earlier", "counts"
+    return Route(model.shards, model.shard_of, names, wrap, unwrap, parcels.sum_by_key)
+
+
+def _request_route(model: LanguageModel) -> Route:
+    """Trigrams with the ids of the documents that ask for them, on the way to their shards."""
+
+    def wrap(trigrams: np.ndarray, askers: np.ndarray) -> list[bytes]:
+        runs = arrays.run_offsets(askers)
+        ids = np.stack(smoothing.split_ids(trigrams), dtype=np.int32)
+        return [pack(np.diff(askers[runs[:-1]], prepend=0)), pack(np.diff(runs)), pack(ids)]
+
+    def unwrap(steps: bytes, lengths: bytes, ids: bytes) -> Entries:
+        trigrams = smoothing.join_ids(*unpack(ids, np.int32).reshape(3, -1))
+        return trigrams, np.repeat(np.cumsum(unpack(steps)), unpack(lengths))
+
+    names = "steps", "lengths", "ids"
+    return Route(model.shards, model.shard_of, names, wrap, unwrap, parcels.concatenate)
+
+
+def _answer_route(homes: int) -> Route:
+    """Ascending document ids with partial scores, on the way to the tasks that add them up."""
+
+    def home_of(doc_ids: np.ndarray) -> np.ndarray:
+        # Neighbouring ids go home together, as small steps between them pack best.
+        return _bucket(doc_ids >> 8, homes)
+
+    def wrap(doc_ids: np.ndarray, units: np.ndarray) -> list[bytes]:
+        return [pack(np.diff(doc_ids, prepend=0)), pack(-units)]
+
+    def unwrap(steps: bytes, costs: bytes) -> Entries:
+        return np.cumsum(unpack(steps)), -unpack(costs)
+
+    return Route(homes, home_of, ("steps", "costs"), wrap, unwrap, parcels.sum_by_key)
 
 
 def _bucket(keys: np.ndarray, count: int) -> np.ndarray:

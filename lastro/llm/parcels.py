@@ -2,22 +2,35 @@
 
 A row per number would cost several times the number. A task therefore sends all that it has for
 one destination as a parcel: a single row whose columns are compressed arrays.
+
+With too many destinations, a parcel would again hold just a number or two. Parcels then go by way
+of hubs, each of which repacks what many tasks have for a range of destinations.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from dataclasses import dataclass
+from itertools import count, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
 from lastro.llm import arrays, frames
 
+# The most destinations or hubs among which one hop divides its numbers.
+FAN_OUT = 8192
+SLICE_BYTES = 3 << 20
+
 _FOLD_AT = 2_000_000
 
+# Keys, and a value for each.
+Entries = tuple[np.ndarray, np.ndarray]
+
 
 def pack(values: np.ndarray) -> bytes:
     """Compress numbers byte plane by byte plane, so that their unused upper bytes cost nothing."""
@@ -31,31 +44,78 @@ def unpack(packed: bytes, dtype=np.int64) -> np.ndarray:
     return planes.reshape(size, len(planes) // size).T.ravel().view(dtype)
 
 
-def deal(destinations: np.ndarray, wrap: Callable[[np.ndarray], Sequence[bytes]]) -> list:
-    """The columns of one parcel per destination; ``wrap`` gets its share as ascending places."""
-    order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max())), kind="stable")
-    shares = (order[a:b] for a, b in pairwise(arrays.run_offsets(destinations[order])))
-    return list(zip(*((int(destinations[s[0]]), *wrap(s)) for s in shares), strict=True))
+@dataclass(frozen=True)
+class Route:
+    """How entries of one kind travel.
+
+    ``address`` gives each key a number below ``destinations``. ``wrap`` turns entries into the
+    binary ``columns`` of a parcel, ``unwrap`` turns them back, and ``merge`` joins several parcels.
+    """
+
+    destinations: int
+    address: Callable[[np.ndarray], np.ndarray]
+    columns: Sequence[str]
+    wrap: Callable[[np.ndarray, np.ndarray], Sequence[bytes]]
+    unwrap: Callable[..., Entries]
+    merge: Callable[[Iterable[Entries]], Entries]
+
+    def send(self, rows: DataFrame, entries: Callable[..., Entries], slice_bytes: int) -> DataFrame:
+        """The parcels, each with its ``destination``, of the ``entries`` of all slices of rows."""
+        first, *later = spans(self.destinations)
+        sent = self._hop(rows, entries, first, slice_bytes)
+        for span in later:
+            sent = self._hop(gather(sent).drop("destination"), self.open, span, SLICE_BYTES)
+        return sent
+
+    def open(self, *columns: pa.Array) -> Entries:
+        """The entries of the parcels that have these columns."""
+        return self.merge(map(self.unwrap, *(column.to_pylist() for column in columns)))
+
+    def deliver(self, sent: DataFrame, receive: Callable[..., Sequence], schema: str) -> DataFrame:
+        """Call ``receive`` once with each destination, and the keys and values sent to it."""
+        make = frames.batch_maker(schema)
 
+        def run(batches):
+            for destination, group in groupby(frames.rows_of(batches), itemgetter(0)):
+                entries = self.merge(self.unwrap(*row[1:]) for row in group)
+                yield make(receive(destination, *entries))
 
-def deliver(
-    parcels: DataFrame, receive: Callable[[int, Iterator], Sequence], schema: str
-) -> DataFrame:
-    """Call ``receive`` with each destination, the first column, and a stream of its parcels."""
-    make, destination = frames.batch_maker(schema), parcels.columns[0]
+        arrived = sent.repartition("destination").sortWithinPartitions("destination")
+        return arrived.mapInArrow(run, schema)
 
-    def run(batches):
-        pieces = (piece.to_pydict().values() for piece in frames.slices(batches))
-        rows = (row for columns in pieces for row in zip(*columns, strict=True))
-        for key, group in groupby(rows, itemgetter(0)):
-            yield make(receive(key, (row[1:] for row in group)))
+    def _hop(
+        self, rows: DataFrame, entries: Callable[..., Entries], span: int, slice_bytes: int
+    ) -> DataFrame:
+        def deal(*columns: pa.Array):
+            keys, values = entries(*columns)
+            hubs = self.address(keys) // span
+            order = np.argsort(hubs.astype(np.min_scalar_type(hubs.max())), kind="stable")
+            shares = (order[a:b] for a, b in pairwise(arrays.run_offsets(hubs[order])))
+            made = ((int(hubs[s[0]]), *self.wrap(keys[s], values[s])) for s in shares)
+            return list(zip(*made, strict=True))
 
-    return (
-        parcels.repartition(destination).sortWithinPartitions(destination).mapInArrow(run, schema)
-    )
+        schema = ", ".join(["destination bigint", *(f"{name} binary" for name in self.columns)])
+        return frames.map_slices(rows, deal, schema, slice_bytes)
 
 
-def sum_by_key(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def spans(destinations: int) -> list[int]:
+    """For each of the fewest hops within ``FAN_OUT``, how many destinations share a parcel."""
+    hops = next(hops for hops in count(1) if FAN_OUT**hops >= destinations)
+    width = min(math.ceil(destinations ** (1 / hops)), FAN_OUT)
+    return [width**to_go for to_go in reversed(range(hops))]
+
+
+def gather(sent: DataFrame) -> DataFrame:
+    """Bring parcels together by destination, but let several tasks share one that gets many."""
+    return sent.hint("rebalance", "destination").sortWithinPartitions("destination")
+
+
+def concatenate(parts: Iterable[Entries]) -> Entries:
+    keys, values = map(np.concatenate, zip(*parts, strict=True))
+    return keys, values
+
+
+def sum_by_key(parts: Iterable[Entries]) -> Entries:
     """Ascending keys with the sums of their values, in memory for little more than the result."""
     held, fresh = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
     for part in parts:
@@ -66,8 +126,8 @@ def sum_by_key(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarr
     return _fold(held)
 
 
-def _fold(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, values = map(np.concatenate, zip(*parts, strict=True))
+def _fold(parts: list[Entries]) -> Entries:
+    keys, values = concatenate(parts)
     order = np.argsort(keys)
     runs = arrays.run_offsets(keys := keys[order])
     return keys[runs[:-1]], arrays.segment_sums(values[order], runs)

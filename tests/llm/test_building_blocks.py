@@ -44,6 +44,14 @@ def test_packed_numbers_come_back(numbers):
     assert parcels.unpack(parcels.pack(np.array(numbers, np.int64))).tolist() == numbers
 
 
+@relaxed
+@given(st.integers(1, 10**12) | st.sampled_from([8192, 8193, 8192**2, 8192**2 + 1]))
+def test_no_hop_fans_out_too_far(destinations):
+    spans = parcels.spans(destinations)
+    assert spans[-1] == 1 and (len(spans) == 1) == (destinations <= parcels.FAN_OUT)
+    assert all(a <= b * parcels.FAN_OUT for a, b in pairwise([destinations, *spans]))
+
+
 def test_sums_by_key_do_not_depend_on_when_they_are_folded(monkeypatch):
     monkeypatch.setattr(parcels, "_FOLD_AT", 3)
     keys, sums = parcels.sum_by_key((np.array([k, 1, -5]), np.array([1, 2, 3])) for k in range(4))

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lastro.llm import parcels
 from lastro.llm.elias_fano import EliasFano, pack_sorted
 from lastro.llm.language_model import load_language_model, score_texts, train_language_model
 from lastro.llm.ngram_trie import ABSENT, Trie, write_trie
@@ -102,6 +103,18 @@ def test_a_stored_model_of_many_shards_scores_like_the_plain_one(
         assert row.score == pytest.approx(plain.score(text), abs=0.02 + 0.002 * row.n_tokens)
 
 
+def test_scores_are_the_same_when_parcels_go_by_way_of_hubs(spark, monkeypatch):
+    texts = documents(spark, [*ODD_TEXTS, *map(prose, range(40))])
+
+    def scores() -> dict:
+        scored = by_id(score_texts(texts, train_language_model(texts, shard_tokens=300)))
+        return {doc_id: row.score for doc_id, row in scored.items()}
+
+    direct = scores()
+    monkeypatch.setattr(parcels, "FAN_OUT", 5)
+    assert scores() == pytest.approx(direct, rel=1e-12)
+
+
 def test_held_out_documents_are_likelier_than_under_unigrams(spark, data):
     folder = str(data / "sf0.01")
     texts = dict(read_table(spark, folder, "documents").select("doc_id", "text").collect())
