@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from datetime import datetime, timezone
 from typing import TypeVar
 from uuid import uuid4
@@ -22,6 +23,7 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 _scratch_tables: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_working_tables: ContextVar[list[DataFrame]] = ContextVar("working_tables")
 
 
 def start_session(name: str, settings: Iterable[tuple[str, str]] = ()) -> SparkSession:
@@ -51,9 +53,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _scratch_tables[stored] = shared
+    _working_tables.get([]).append(stored)
     return stored
 
 
+def consolidate(job: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize the result of a job, and free the scratch tables that it made on the way."""
+    working: list[DataFrame] = []
+    outer = _working_tables.set(working)
+    try:
+        rows = job(*arguments)
+    finally:
+        _working_tables.reset(outer)
+    result = materialize(rows)
+    for stored in working:
+        release(stored)
+    return result
+
+
 def release(stored: DataFrame) -> None:
     """Free a result of ``materialize`` that nothing will read again; leave other frames alone."""
     if stored in _scratch_tables:

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from lastro import settings
 from lastro.runtime import start_session
+from lastro.sources.files import Folder
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -36,6 +37,14 @@ def cutting(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def scratch(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Path:
+    """A folder that gets all scratch tables of one test, whichever the session names."""
+    folder = tmp_path / "scratch"
+    monkeypatch.setattr("lastro.runtime._shared_folder", lambda spark: Folder(spark, str(folder)))
+    return folder
+
+
 @pytest.fixture(scope="session")
 def data() -> Path:
     """The folder that holds the sample tables in the sizes sf0.001, sf0.01 and sf0.1."""
