@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lastro.llm import bpe, decontamination, minhash, pii, quality
 from lastro.llm.queries import byte_pair_codec, fit_quality, read_table
-from lastro.runtime import materialize, release
+from lastro.runtime import consolidate, release
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,9 +66,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, each to the stored result of the last."""
+    """Apply the stages to the folder's ``documents``, each to the stored result of the last.
+
+    Once a stage's result is stored, its working tables and its input are freed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, consolidate(stage, spark, docs, sf_dir)
         release(earlier)
     return docs
