@@ -23,7 +23,7 @@ def write_tables(spark, folder, texts: dict, labels: dict) -> str:
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect(spark, tmp_path, scratch):
     # The junk and the address are made up for the test.
     clean = {n: prose(n) for n in range(60)}
     junk = {n: prose(n).replace(" ", "### ") for n in range(100, 130)}
@@ -37,6 +37,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     folder = write_tables(spark, tmp_path, clean | junk | planted, labels)
 
     tokens = by_id(corpus_pipeline.run(spark, folder))
+    assert len(list(scratch.iterdir())) == 1
     decoded = byte_pair_codec().decode(pa.array([row.token_ids for row in tokens.values()]))
     texts = dict(zip(tokens, decoded.cast(pa.string()).to_pylist(), strict=True))
     assert texts == clean | {203: f"{prose(203)} <EMAIL>"}
