@@ -30,6 +30,11 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 
 
+def row_key() -> Column:
+    """A hash of id and text. It tells rows apart even if they share an id or have none."""
+    return F.xxhash64(doc_id(), text()).alias("row_key")
+
+
 def texts_of(documents: DataFrame) -> DataFrame:
     return documents.select(doc_id(), text())
 
@@ -119,15 +124,17 @@ def column_function(
     return F.arrow_udf(run, result_type)
 
 
-def select_by_id(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The documents that are (``semi``) or are not (``anti``) in a stored table of ids.
+def select_by_id(
+    documents: DataFrame, ids: DataFrame, how: str, key: Column | None = None
+) -> DataFrame:
+    """The rows whose ``doc_id``, or ``key``, is (``semi``) or is not (``anti``) in stored ids."""
+    ids = broadcast_if_few(ids.toDF("chosen"))
+    return documents.join(ids, (doc_id() if key is None else key) == ids["chosen"], how)
 
-    Up to ``BROADCAST_IDS`` ids are broadcast, so no text is shuffled; more are joined as usual.
-    """
-    ids = ids.toDF("doc_id")
-    small = ids.count() <= BROADCAST_IDS
-    chosen = documents.join(F.broadcast(ids) if small else ids, "doc_id", how)
-    return chosen.select(*(f"`{name.replace('`', '``')}`" for name in documents.columns))
+
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Up to ``BROADCAST_IDS`` stored ids are broadcast, so that joining them shuffles no text."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
 def _as_array(values, arrow_type: pa.DataType) -> pa.Array:

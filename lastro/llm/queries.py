@@ -109,12 +109,13 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     found = secrets.find_secrets(documents, repository="doc_id", owner="source")
     span = F.struct("kind", "start", "end", "base", "verdict")
-    listed = found.groupBy("doc_id").agg(F.collect_set(span).alias("found"))
+    listed = found.groupBy("doc_id", "row_key").agg(F.collect_set(span).alias("found"))
+    rows = documents.select(frames.doc_id(), frames.row_key())
     spans = F.coalesce("found", F.array())
     live = F.filter(spans, lambda span: span.verdict == "live")
     examples = F.filter(spans, lambda span: span.verdict == "example")
     kinds, order = [detector.kind for detector in secrets.DETECTORS], ("start", "kind")
-    return attach(documents.select(frames.doc_id()), listed, ["doc_id"]).select(
+    return attach(rows, listed, rows.columns).select(
         "doc_id",
         *_span_summary(spans, secrets.BASE_KINDS, kinds, order),
         F.size(live).cast("bigint").alias("n_live"),

@@ -54,8 +54,9 @@ BASE_KINDS = tuple(detector.kind for detector in DETECTORS if detector.base)
 
 _MIN_LENGTH = 8
 _PLACEHOLDER = re.compile(r"example|sample|placeholder|change_?me|your[_-]|dummy|x{5}", re.I)
-_CANDIDATES = """doc_id bigint, repository string, owner string, kind string, start bigint,
-    end bigint, base boolean, secret_sha256 string, entropy double, placeholder boolean"""
+_CANDIDATES = """doc_id bigint, row_key bigint, repository string, owner string, kind string,
+    start bigint, end bigint, base boolean, secret_sha256 string, entropy double,
+    placeholder boolean"""
 
 
 def find_secrets(
@@ -75,10 +76,11 @@ def find_secrets(
 
     Null is one more owner, or repository of an owner. Null and empty texts have no secrets.
     Repeated rows repeat their findings but add nothing to ``n_repositories`` and ``n_owners``.
+    Where texts share an id or have none, ``row_key`` tells which of them a finding is from.
     """
-    holders = (F.col(c) if isinstance(c, str) else c for c in (repository, owner))
-    rows = documents.select(frames.doc_id(), *(c.cast("string") for c in holders), frames.text())
-    rows = rows.toDF("doc_id", "repository", "owner", "text")
+    repository, owner = (F.col(c) if isinstance(c, str) else c for c in (repository, owner))
+    holder = repository.cast("string").alias("repository"), owner.cast("string").alias("owner")
+    rows = documents.select(frames.text(), frames.doc_id(), frames.row_key(), *holder)
     candidates = materialize(frames.map_slices(rows, _scan, _CANDIDATES))
 
     # Each step is spread by a wider key than the next, so no task gets all holders of one value.
@@ -100,7 +102,7 @@ def find_secrets(
     return judged.where(F.col("base") | (F.col("verdict") == "live")).drop("placeholder")
 
 
-def _scan(ids: pa.Array, repositories: pa.Array, owners: pa.Array, texts: pa.Array) -> list:
+def _scan(texts: pa.Array, *carried: pa.Array) -> list:
     # One pass of a finite automaton tells which texts have any match to locate.
     any_match = pc.match_substring_regex(texts, "|".join(d.pattern for d in DETECTORS))
     found = [
@@ -110,7 +112,7 @@ def _scan(ids: pa.Array, repositories: pa.Array, owners: pa.Array, texts: pa.Arr
     ]
     rows, *details = zip(*found, strict=True) if found else [()] * 8
     rows = pa.array(rows, pa.int64())
-    return [ids.take(rows), repositories.take(rows), owners.take(rows), *details]
+    return [*(column.take(rows) for column in carried), *details]
 
 
 def _candidates(text: str) -> Iterator[tuple]:

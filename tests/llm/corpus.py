@@ -23,7 +23,7 @@ ODD_TEXTS = [
     "word " * 5000,
 ]
 # Names that the operators use for columns of their own.
-CLASHING = ("id", "score", "kept", "root", "node", "group", "spans", "count", "row", "item", "a.b")
+CLASHING = "id score kept root node group spans count row item key row_key chosen a.b".split()
 
 _SYLLABLES = [consonant + vowel for consonant in "bdgklmnprst" for vowel in "aeiouéü"]
 _LEXICON = ["".join(Random(k).choices(_SYLLABLES, k=1 + k % 4)) for k in range(5000)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from random import Random
 
 from pyspark.sql import functions as F
@@ -59,6 +60,15 @@ def test_the_query_lists_what_the_plain_patterns_match(spark, tmp_path):
         assert found[number][1:6] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
 
 
+def test_texts_that_share_an_id_keep_their_own_spans(spark, tmp_path):
+    spans = {f"token={key(1)}": "assign:0:30", f"my token={key(2)}": "assign:3:33", None: ""}
+    rows = [(doc_id, text) for doc_id in (7, 7, None) for text in spans]
+    sourced = table(spark, rows).withColumn("source", F.lit("ann"))
+    sourced.write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_scan(spark, str(tmp_path)).select("doc_id", "spans").collect()
+    assert Counter(found) == Counter((doc_id, spans[text]) for doc_id, text in rows)
+
+
 def test_owners_separate_examples_from_live_credentials(spark):
     holders = {
         key(1): [("ann", f"repo{n}") for n in range(30)],
