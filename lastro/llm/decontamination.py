@@ -30,24 +30,30 @@ WORDS_PER_CHANCE_HIT = 1000
 # An alignment that is worth fewer words can be chance, and one worth more is a copy of any item.
 LEAST_WORDS, ENOUGH_WORDS = 8, 13
 
-_FEW_ITEMS = 8
+_ROW = ["doc_id", "row_key"]
 _IN_WORD = byte_table(rb"[a-z0-9\x80-\xff]")
 _MAX_FILTER_CELLS = 1 << 22
 
 
 def find_copies(
-    documents: DataFrame, items: DataFrame, seed_words: int = 3, threshold: float = 0.5
+    documents: DataFrame,
+    items: DataFrame,
+    seed_words: int = 3,
+    threshold: float = 0.5,
+    template_items: int = 8,
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and ``score`` of every copy of an item (``item_id``, ``text``).
 
     A matched word earns two points, and a changed, added or missing one costs one. ``score`` is the
     share of the points of a verbatim copy. A copy needs the share ``threshold``, but no fewer
     points than ``LEAST_WORDS`` matches (or the whole item) and no more than ``ENOUGH_WORDS``.
+    An n-gram of more than ``template_items`` items is taken for part of a question template: it
+    leads to one of them, and to those that have no less common n-gram.
 
-    Texts of fewer than ``seed_words`` words, null ones included, and documents without an id match
-    nothing. Rows that share an id count as one, with their best score.
+    Texts of fewer than ``seed_words`` words, null ones included, match nothing. Repeated rows count
+    once. Texts that share an id or have none are judged on their own; ``row_key`` tells them apart.
     """
-    texts = frames.texts_of(documents).dropna()
+    texts = frames.texts_of(documents)
 
     def parse(ids: pa.Array, batch: pa.Array):
         hashes, offsets = _word_hashes(batch)
@@ -60,20 +66,20 @@ def find_copies(
     parsed = materialize(parsed.where(F.size("grams") > 0).withColumn("item", F.xxhash64("words")))
     wordings = parsed.select("item", "words", "grams").distinct()
 
-    seeds = materialize(_seeds(texts, wordings, seed_words))
+    seeds = materialize(_seeds(texts, wordings, seed_words, template_items))
     places = materialize(_places(texts, seeds, seed_words))
     pairs = materialize(_passages(texts, places)).join(wordings, "item")
 
-    def align(ids: pa.Array, keys: pa.Array, words: pa.Array, passages: pa.Array):
-        return ids, keys, pc.list_value_length(words), smith_waterman(words, passages)
+    def align(words: pa.Array, passages: pa.Array, *carried: pa.Array):
+        return *carried, pc.list_value_length(words), smith_waterman(words, passages)
 
-    schema = "doc_id bigint, item bigint, length int, points int"
-    aligned = frames.map_slices(pairs.select("doc_id", "item", "words", "passage"), align, schema)
+    schema = "doc_id bigint, row_key bigint, item bigint, length int, points int"
+    aligned = frames.map_slices(pairs.select("words", "passage", *_ROW, "item"), align, schema)
     length, worth = F.col("length"), F.col("points") / MATCH
     share = F.greatest(length * threshold, F.lit(LEAST_WORDS))
     copies = aligned.where(worth >= F.least(share, length, F.lit(ENOUGH_WORDS)))
     copies = copies.join(parsed.select("item", "item_id").distinct(), "item")
-    return copies.groupBy("doc_id", "item_id").agg(F.max(worth / length).alias("score"))
+    return copies.groupBy("doc_id", "item_id", "row_key").agg(F.max(worth / length).alias("score"))
 
 
 def contamination(documents: DataFrame, items: DataFrame, **options) -> DataFrame:
@@ -82,10 +88,10 @@ def contamination(documents: DataFrame, items: DataFrame, **options) -> DataFram
     ``item_id`` and ``score`` are those of the best copy, in a tie of the greatest id; null and 0
     for a clean document.
     """
-    found = find_copies(documents, items, **options).groupBy("doc_id")
+    found = find_copies(documents, items, **options).groupBy(_ROW)
     best = F.max(F.struct("score", "item_id"))
     found = found.agg(F.count("*").alias("n_items"), best.alias("best"))
-    return attach(documents.select(frames.doc_id()), found, ["doc_id"]).select(
+    return attach(documents.select(frames.doc_id(), frames.row_key()), found, _ROW).select(
         "doc_id",
         F.col("best").isNotNull().alias("contaminated"),
         F.zeroifnull("n_items").alias("n_items"),
@@ -95,9 +101,9 @@ def contamination(documents: DataFrame, items: DataFrame, **options) -> DataFram
 
 
 def decontaminate(documents: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The rows of the documents in which ``find_copies`` finds nothing, unchanged."""
-    leaking = materialize(find_copies(documents, items, **options).select("doc_id"))
-    return frames.select_by_id(documents, leaking, "anti")
+    """The rows in which ``find_copies`` finds nothing, unchanged."""
+    leaking = materialize(find_copies(documents, items, **options).select("row_key").distinct())
+    return frames.select_by_id(documents, leaking, "anti", frames.row_key())
 
 
 class _BloomFilter:
@@ -122,11 +128,12 @@ class _BloomFilter:
         return places
 
 
-def _seeds(texts: DataFrame, wordings: DataFrame, seed_words: int) -> DataFrame:
+def _seeds(
+    texts: DataFrame, wordings: DataFrame, seed_words: int, template_items: int
+) -> DataFrame:
     """The n-grams that stand for each item, with their ``position`` in it.
 
-    An n-gram of many items, as from a question template, stands for one of them and for those that
-    have no less common one. Of the rest, an item takes the rare ones and always its rarest third.
+    Of the n-grams that may lead to it, an item takes the rare ones and always its rarest third.
     """
     entries = F.posexplode(F.arrays_zip("words", "grams")).alias("position", "at")
     words = wordings.select("item", F.size("words").alias("length"), entries)
@@ -139,7 +146,7 @@ def _seeds(texts: DataFrame, wordings: DataFrame, seed_words: int) -> DataFrame:
     holders = words.select("gram", "item").distinct().groupBy("gram")
     holders = holders.agg(F.count("*").alias("holders"), F.min("item").alias("first"))
     grams = attach(grams, holders, ["gram"]).withColumn("fewest", F.min("holders").over(in_item))
-    grams = grams.where(f"holders <= greatest(fewest, {_FEW_ITEMS}) OR item = first")
+    grams = grams.where(f"holders <= greatest(fewest, {template_items:d}) OR item = first")
 
     grams = grams.withColumn("rank", F.percent_rank().over(in_item.orderBy(F.desc("bits"))))
     rare = F.col("bits") >= math.log2(WORDS_PER_CHANCE_HIT * (words.count() + 1))
@@ -164,41 +171,45 @@ def _with_surprise(words: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _places(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
-    """For each document with hits, the ``windows`` of words in which to look for an item."""
+    """For each ``row_key`` with hits, the ``windows`` of words in which to look for an item."""
     wanted = _BloomFilter(seeds.select("gram"))
 
-    def hit(ids: pa.Array, batch: pa.Array):
+    def hit(keys: pa.Array, batch: pa.Array):
         grams, offsets = ngram_hashes(*_word_hashes(batch), seed_words)
         places = wanted.passing(grams)
         rows = np.searchsorted(offsets, places, "right") - 1
-        return ids.take(rows), grams[places].view(np.int64), places - offsets[rows]
+        return keys.take(rows), grams[places].view(np.int64), places - offsets[rows]
 
-    hits = frames.map_slices(texts, hit, "doc_id bigint, gram bigint, place bigint")
+    keyed = texts.select(frames.row_key(), "text")
+    hits = frames.map_slices(keyed, hit, "row_key bigint, gram bigint, place bigint")
     # A seed that recurs within an item is joined once, with the range of its positions.
     seeds = seeds.groupBy("gram", "item", "length")
     seeds = seeds.agg(F.min("position").alias("first"), F.max("position").alias("last"))
     length = F.col("length")
     earliest, latest = (F.floor((F.col("place") - F.col(at)) / length) for at in ("last", "first"))
     stretches = attach(hits, seeds, ["gram"], "inner").select(
-        "doc_id", "item", "length", F.explode(F.sequence(earliest, latest)).alias("stretch")
+        "row_key", "item", "length", F.explode(F.sequence(earliest, latest)).alias("stretch")
     )
     # The item begins within the stretch. The window leaves it a length for added words either way.
     start = (F.col("stretch") - 1) * length
     window = F.struct("item", start.alias("start"), (start + 4 * length).alias("end"))
-    return stretches.distinct().groupBy("doc_id").agg(F.collect_list(window).alias("windows"))
+    return stretches.distinct().groupBy("row_key").agg(F.collect_list(window).alias("windows"))
 
 
 def _passages(texts: DataFrame, places: DataFrame) -> DataFrame:
-    def cut(ids: pa.Array, batch: pa.Array, windows: pa.Array):
+    def cut(ids: pa.Array, keys: pa.Array, batch: pa.Array, windows: pa.Array):
         hashes, offsets = _word_hashes(batch)
         rows = np.repeat(np.arange(len(ids)), pc.list_value_length(windows).to_numpy())
-        keys, *limits = pc.list_flatten(windows).flatten()
+        items, *limits = pc.list_flatten(windows).flatten()
         starts, ends = (np.clip(limit.to_numpy(), 0, np.diff(offsets)[rows]) for limit in limits)
         words = hashes[arrays.ranges(offsets[rows] + starts, ends - starts)]
-        return ids.take(rows), keys, _signed_lists(words, arrays.offsets_of(ends - starts))
+        passages = _signed_lists(words, arrays.offsets_of(ends - starts))
+        return ids.take(rows), keys.take(rows), items, passages
 
-    marked = frames.select_by_id(texts, places.select("doc_id"), "semi").join(places, "doc_id")
-    return frames.map_slices(marked, cut, "doc_id bigint, item bigint, passage array<bigint>")
+    marked = frames.select_by_id(texts, places.select("row_key"), "semi", frames.row_key())
+    marked = attach(marked.select("doc_id", frames.row_key(), "text"), places, ["row_key"], "inner")
+    schema = "doc_id bigint, row_key bigint, item bigint, passage array<bigint>"
+    return frames.map_slices(marked, cut, schema)
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

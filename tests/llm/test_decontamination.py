@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
@@ -78,14 +78,22 @@ def test_a_template_does_not_pair_every_document_with_every_item(spark):
     assert len({row.doc_id for row in found}) == len(texts) and len(found) < 4 * len(texts)
 
 
-def test_leaking_documents_go_and_others_stay_unchanged(spark):
+def test_leaking_rows_go_whatever_their_id_and_others_stay_unchanged(spark):
     item = "la " * 20
-    rows = table(
-        spark, [(1, item), (1, item), (2, prose(2)), (2, prose(2)), (3, None), (None, item)]
-    )
+    clean = [(1, prose(1)), (2, prose(2)), (2, prose(2)), (3, None), (None, prose(4))]
+    rows = table(spark, [*clean, (1, item), (1, item), (None, item)])
     kept = decontaminate(rows, items_of(spark, [(None, item)]))
     assert kept.columns == rows.columns
-    assert sorted((row.doc_id for row in kept.collect()), key=str) == [2, 2, 3, None]
+    assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(clean)
+
+
+def test_texts_that_share_an_id_are_judged_on_their_own(spark):
+    items = {n: prose(900 + n, 20) for n in range(40)}
+    texts = [*(f"{prose(n, n)} {item}" for n, item in items.items()), prose(50)]
+    rows = table(spark, [(doc_id, text) for doc_id in (7, 7, None) for text in texts])
+    found = contamination(rows, items_of(spark, items.items())).collect()
+    verdicts = [*((True, 1, n, 1.0) for n in items), (False, 0, None, 0.0)]
+    assert Counter(found) == Counter((n, *verdict) for n in (7, 7, None) for verdict in verdicts)
 
 
 def test_empty_tables(spark):
