@@ -7,7 +7,7 @@ partial sums back; no task and no broadcast ever holds the model.
 
 Frequent words have an id of their own. The others share one in the n-grams, and their exact counts
 divide its probability among them. So the frequent words, of which there are few, are broadcast,
-and the rare ones, none of which can be a hot key, are joined.
+and the rare ones are joined.
 """
 
 from __future__ import annotations
@@ -19,14 +19,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.llm import arrays, frames, parcels, smoothing
 from lastro.llm.ngram_trie import WORD_BITS, WORD_MASK, Trie, write_trie
 from lastro.llm.parcels import Entries, Route, pack, unpack
 from lastro.llm.smoothing import BORDER, RARE, Vocabulary
-from lastro.operators.relational import union_all
+from lastro.operators.relational import attach, union_all
 from lastro.runtime import materialize, scratch_folder
 from lastro.sources.files import Folder
 
@@ -38,7 +38,6 @@ _SLICE_BYTES = 6 << 20
 _LOOKUPS_AT_ONCE = 1 << 16
 # Partial scores travel as whole numbers, so that their sums do not depend on the order.
 _UNITS = 10_000
-_NO_ID = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -95,20 +94,38 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``n_known``, and two log10 probabilities of each document.
+    """``doc_id``, ``n_tokens``, ``n_known``, and two log10 probabilities for each row.
 
     ``score`` is that of the model, and ``base_score`` the exact one of its add-one unigrams. A null
-    or empty text is one token, its end. Rows that share an id, or have none, are one document of
-    several texts, and their figures add up.
+    or empty text is one token, its end. A row's figures depend on its text alone, also if it is
+    repeated, shares its id or has none.
     """
-    texts = frames.texts_of(documents).fillna({"doc_id": _NO_ID})
-    parts = union_all([*_word_terms(texts, model), _ngram_terms(texts, model)])
-    return parts.groupBy(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id")).agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum("n_known").alias("n_known"),
-        (F.sum("unigrams") + F.zeroifnull(F.sum("within_rare"))).alias("base_score"),
-        (F.sum("units") / _UNITS + F.zeroifnull(F.sum("within_rare"))).alias("score"),
+    texts = _keyed(documents)
+    weighed, shares = _word_terms(texts, model)
+    parts = union_all([weighed.drop("doc_id"), shares, _ngram_terms(texts.drop("doc_id"), model)])
+
+    def per_row(name: str) -> Column:
+        return F.zeroifnull(F.sum(name)) / F.count("n_tokens")
+
+    scores = parts.groupBy("key").agg(
+        F.max("n_tokens").alias("n_tokens"),
+        per_row("n_known").cast("bigint").alias("n_known"),
+        (per_row("unigrams") + per_row("within_rare")).alias("base_score"),
+        (per_row("units") / _UNITS + per_row("within_rare")).alias("score"),
     )
+    return attach(weighed.select("key", "doc_id"), scores, ["key"]).drop("key")
+
+
+def _keyed(documents: DataFrame) -> DataFrame:
+    """A ``key`` that only repeats of the row share, then ``doc_id`` and ``text``.
+
+    An id that occurs once is its own key, since neighbouring numbers pack better than hashes.
+    """
+    texts = frames.texts_of(documents)
+    shared = materialize(texts.groupBy("doc_id").count().where(F.col("count") > 1))
+    marked = texts.join(frames.broadcast_if_few(shared), "doc_id", "left")
+    own = F.when(F.isnull("count"), F.col("doc_id"))
+    return marked.select(F.coalesce(own, frames.row_key()).alias("key"), "doc_id", "text")
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -161,17 +178,18 @@ def _write_tries(texts: DataFrame, model: LanguageModel) -> None:
     route.deliver(sent, build, "shard bigint").write.format("noop").mode("overwrite").save()
 
 
-def _word_terms(texts: DataFrame, model: LanguageModel) -> list[DataFrame]:
+def _word_terms(texts: DataFrame, model: LanguageModel) -> tuple[DataFrame, DataFrame]:
     """Token counts, unigram terms of the ids, and the rare words' shares of their class."""
     vocabulary = model.vocabulary
 
-    def weigh(doc_ids: pa.Array, batch: pa.Array):
+    def weigh(keys: pa.Array, doc_ids: pa.Array, batch: pa.Array):
         hashes, offsets = smoothing.word_hashes(batch)
         ids = vocabulary.ids[hashes]
         is_rare = ids == RARE
         rare_offsets = arrays.offsets_of(is_rare)[offsets]
         terms = np.log10(vocabulary.unigram(np.insert(ids, offsets[1:], BORDER)))
         return (
+            keys,
             doc_ids,
             np.diff(offsets) + 1,
             np.diff(offsets - rare_offsets) + (vocabulary.counts[BORDER] > 0),
@@ -179,24 +197,25 @@ def _word_terms(texts: DataFrame, model: LanguageModel) -> list[DataFrame]:
             arrays.to_lists(hashes[is_rare].view(np.int64), rare_offsets),
         )
 
-    schema = "doc_id bigint, n_tokens bigint, n_known bigint, unigrams double, rare array<bigint>"
+    schema = """key bigint, doc_id bigint, n_tokens bigint, n_known bigint, unigrams double,
+        rare array<bigint>"""
     weighed = materialize(frames.map_slices(texts, weigh, schema))
     counts = _words(texts.sparkSession, model.folder).where(F.col("n") < model.min_count)
-    rare = weighed.select("doc_id", F.explode("rare").alias("word")).join(counts, "word", "left")
+    rare = weighed.select("key", F.explode("rare").alias("word")).join(counts, "word", "left")
     share = F.log10(F.zeroifnull("n") + 1) - math.log10(vocabulary.rare_mass)
     known = F.col("n").isNotNull().cast("bigint")
-    shares = rare.select("doc_id", known.alias("n_known"), share.alias("within_rare"))
-    return [weighed.drop("rare"), shares]
+    shares = rare.select("key", known.alias("n_known"), share.alias("within_rare"))
+    return weighed.drop("rare"), shares
 
 
 def _ngram_terms(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """The log10 probability of each document's sequence of ids, in ``units``."""
+    """The log10 probability of the sequences of word ids under each key, in ``units``."""
     there = _request_route(model)
     back = _answer_route(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def ask(doc_ids: pa.Array, batch: pa.Array) -> Entries:
+    def ask(keys: pa.Array, batch: pa.Array) -> Entries:
         trigrams, offsets = model.vocabulary.trigrams(batch)
-        return trigrams, np.repeat(doc_ids.to_numpy(), np.diff(offsets))
+        return trigrams, np.repeat(keys.to_numpy(), np.diff(offsets))
 
     def answer(shards: pa.Array, *columns: pa.Array) -> Entries:
         return parcels.sum_by_key(
@@ -207,7 +226,7 @@ def _ngram_terms(texts: DataFrame, model: LanguageModel) -> DataFrame:
     # Any task can open any shard, so a shard in great demand is split like any other.
     requests = parcels.gather(there.send(texts, ask, _SLICE_BYTES))
     answers = back.send(requests, answer, parcels.SLICE_BYTES)
-    return back.deliver(answers, lambda _, *sums: sums, "doc_id bigint, units bigint")
+    return back.deliver(answers, lambda _, *sums: sums, "key bigint, units bigint")
 
 
 def _partial_sums(
@@ -239,7 +258,7 @@ def _count_route(model: LanguageModel) -> Route:
 
 
 def _request_route(model: LanguageModel) -> Route:
-    """Trigrams with the ids of the documents that ask for them, on the way to their shards."""
+    """Trigrams with the keys of the texts that ask for them, on the way to their shards."""
 
     def wrap(trigrams: np.ndarray, askers: np.ndarray) -> list[bytes]:
         runs = arrays.run_offsets(askers)
@@ -255,14 +274,14 @@ def _request_route(model: LanguageModel) -> Route:
 
 
 def _answer_route(homes: int) -> Route:
-    """Ascending document ids with partial scores, on the way to the tasks that add them up."""
+    """Ascending keys of texts with partial scores, on the way to the tasks that add them up."""
 
-    def home_of(doc_ids: np.ndarray) -> np.ndarray:
-        # Neighbouring ids go home together, as small steps between them pack best.
-        return _bucket(doc_ids >> 8, homes)
+    def home_of(keys: np.ndarray) -> np.ndarray:
+        # Neighbouring keys go home together, as small steps between them pack best.
+        return _bucket(keys >> 8, homes)
 
-    def wrap(doc_ids: np.ndarray, units: np.ndarray) -> list[bytes]:
-        return [pack(np.diff(doc_ids, prepend=0)), pack(-units)]
+    def wrap(keys: np.ndarray, units: np.ndarray) -> list[bytes]:
+        return [pack(np.diff(keys, prepend=0)), pack(-units)]
 
     def unwrap(steps: bytes, costs: bytes) -> Entries:
         return np.cumsum(unpack(steps)), -unpack(costs)

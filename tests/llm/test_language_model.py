@@ -128,8 +128,22 @@ def test_held_out_documents_are_likelier_than_under_unigrams(spark, data):
     assert np.mean([scored[n].score > scored[n].base_score for n in held_out]) > 0.9
 
 
-def test_repeated_rows_missing_ids_and_no_rows(spark):
+def test_a_row_is_scored_by_its_text_alone(spark):
+    texts = [None, "", "never seen", *map(prose, range(6))]
+    model = train_language_model(documents(spark, texts[3:]), shard_tokens=300)
+    alone = by_id(score_texts(documents(spark, texts), model))
+    cases = [(doc_id, n) for doc_id in (7, 7, 7, None, None) for n in alone] + [(-(2**63), 4)]
+    scored = score_texts(table(spark, [(doc_id, texts[n]) for doc_id, n in cases]), model)
+
+    def figures(row) -> tuple:
+        return tuple(round(value, 6) for value in row[1:])
+
+    expected = Counter((doc_id, figures(alone[n])) for doc_id, n in cases)
+    assert Counter((row.doc_id, figures(row)) for row in scored.collect()) == expected
+
+
+def test_no_training_texts_and_no_rows(spark):
     untrained = train_language_model(table(spark, []))
-    scored = by_id(score_texts(table(spark, [(1, "a b"), (1, "a b"), (None, None)]), untrained))
-    assert scored == {1: (1, 6, 0, 0.0, 0.0), None: (None, 1, 0, 0.0, 0.0)}
+    scored = score_texts(table(spark, [(1, "a b"), (1, "a b"), (None, None)]), untrained)
+    assert Counter(scored.collect()) == {(1, 3, 0, 0.0, 0.0): 2, (None, 1, 0, 0.0, 0.0): 1}
     assert score_texts(table(spark, []), untrained).collect() == []
