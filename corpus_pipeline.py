@@ -31,9 +31,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row of a document that holds a copy of a benchmark item.
+    """Drop every row whose own text holds a copy of a benchmark item, whatever its id.
 
-    Texts without words and rows without an id stay.
+    Texts without words stay, and repeated rows share their fate.
     """
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
