@@ -5,35 +5,43 @@ bounded size, one per shard. An n-gram's shard is a hash of its last two words,
 the most frequent word over all shards. To score, texts send their n-grams to the shards and get
 partial sums back; no task and no broadcast ever holds the model.
 
-Frequent words have an id of their own. The others share one in the n-grams, and their exact counts
-divide its probability among them. So the frequent words, of which there are few, are broadcast,
-and the rare ones are joined.
+Every word that is seen twice has an id of its own, however many there are. The ids of the most
+frequent words are broadcast, and the others are joined from a stored table. Words seen once or never
+share one id in the n-grams, and their exact counts divide its probability among them.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.llm import arrays, frames, parcels, smoothing
-from lastro.llm.ngram_trie import WORD_BITS, WORD_MASK, Trie, write_trie
+from lastro.llm.ngram_trie import WORD_BITS, WORD_MASK, Trie, join_ids, split_ids, write_trie
 from lastro.llm.parcels import Entries, Route, pack, unpack
 from lastro.llm.smoothing import BORDER, RARE, Vocabulary
+from lastro.operators.ordered import number_rows
 from lastro.operators.relational import attach, union_all
-from lastro.runtime import materialize, scratch_folder
+from lastro.runtime import materialize, release_shuffles, scratch_folder
 from lastro.sources.files import Folder
 
 # Arrow batches of this size just fill a slice. Larger ones cost memory on both sides of the bridge.
 BATCH_BYTES = 5_900_000
+# Words seen less often teach the model where to expect an unknown word.
+MIN_COUNT = 2
 
 _WORDS = "word bigint, n bigint"
+_IDS = "word bigint, id bigint"
 _SLICE_BYTES = 6 << 20
 _LOOKUPS_AT_ONCE = 1 << 16
 # Partial scores travel as whole numbers, so that their sums do not depend on the order.
@@ -42,15 +50,25 @@ _UNITS = 10_000
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A stored model. Words that occur less than ``min_count`` times are its rare ones."""
+    """A stored model. Words that occur less than ``min_count`` times are its rare ones.
+
+    Words that occur ``frequent_count`` times or more are broadcast, and those between are joined.
+    """
 
     folder: str
     shards: int
     min_count: int
-    vocabulary: Vocabulary
+    frequent_count: int
+    shared: Broadcast[Vocabulary]
+
+    @property
+    def vocabulary(self) -> Vocabulary:
+        """One broadcast serves all steps, each of which would otherwise store its own copy."""
+        return self.shared.value
 
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
-        return _bucket(trigrams >> WORD_BITS, self.shards)
+        before, word, _ = split_ids(trigrams)
+        return _bucket((before << WORD_BITS) + word, self.shards)
 
     def trie_file(self, shard: int) -> str:
         return f"{self.folder}/tries/{shard}.arrow"
@@ -66,7 +84,7 @@ def train_language_model(
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
     A null or empty text is only an end, and repeated rows count again. Without any text, the model
-    gives every text the score 0.
+    gives every text the score 0. ``max_frequent_words`` bounds the broadcast, not the vocabulary.
     """
     if not 0 <= max_frequent_words < WORD_MASK:
         raise ValueError(f"max_frequent_words must be under {WORD_MASK}")
@@ -78,9 +96,12 @@ def train_language_model(
     frequent = np.cumsum(histogram[1]) <= max_frequent_words
     layout = {
         "shards": int(histogram[0] @ histogram[1]) // shard_tokens + 1,
-        "min_count": int(histogram[0][~frequent].max(initial=1)) + 1,
+        "min_count": MIN_COUNT,
+        "frequent_count": int(histogram[0][~frequent].max(initial=MIN_COUNT - 1)) + 1,
     }
     model = _open(spark, home.root, histogram, **layout)
+    if model.vocabulary.joined_words:
+        _number_joined_words(spark, model).write.parquet(home.path("ids"))
     home.make("tries")
     _write_tries(texts, model)
     home.write_text("layout.json", json.dumps(layout))
@@ -90,6 +111,7 @@ def train_language_model(
 def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     home = Folder(spark, folder)
     layout = json.loads(home.read_text("layout.json"))
+    layout.setdefault("frequent_count", layout["min_count"])
     return _open(spark, home.root, _histogram(spark, home.root), **layout)
 
 
@@ -103,6 +125,8 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     texts = _keyed(documents)
     weighed, shares = _word_terms(texts, model)
     parts = union_all([weighed.drop("doc_id"), shares, _ngram_terms(texts.drop("doc_id"), model)])
+    # The largest shuffle is still to come, and those of training and of the stored steps are spent.
+    release_shuffles(documents.sparkSession)
 
     def per_row(name: str) -> Column:
         return F.zeroifnull(F.sum(name)) / F.count("n_tokens")
@@ -110,7 +134,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     scores = parts.groupBy("key").agg(
         F.max("n_tokens").alias("n_tokens"),
         per_row("n_known").cast("bigint").alias("n_known"),
-        (per_row("unigrams") + per_row("within_rare")).alias("base_score"),
+        (per_row("unigrams") + per_row("share")).alias("base_score"),
         (per_row("units") / _UNITS + per_row("within_rare")).alias("score"),
     )
     return attach(weighed.select("key", "doc_id"), scores, ["key"]).drop("key")
@@ -152,34 +176,117 @@ def _histogram(spark: SparkSession, folder: str) -> np.ndarray:
 
 
 def _open(
-    spark: SparkSession, folder: str, histogram: np.ndarray, shards: int, min_count: int
+    spark: SparkSession,
+    folder: str,
+    histogram: np.ndarray,
+    shards: int,
+    min_count: int,
+    frequent_count: int,
 ) -> LanguageModel:
-    words = _words(spark, folder).where((F.col("n") >= min_count) | F.isnull("word")).toArrow()
+    broadcast = (F.col("n") >= frequent_count) | F.isnull("word")
+    words = _words(spark, folder).where(broadcast).toArrow()
     frequent = words.drop_null().sort_by([("n", "descending"), ("word", "ascending")])
     hashes, counts = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     texts = int(words["n"].to_numpy().sum() - counts.sum())
     rare = histogram[:, histogram[0] < min_count]
-    vocabulary = Vocabulary(hashes, counts, texts, int(rare[1].sum()), int(rare[0] @ rare[1]))
-    return LanguageModel(folder, shards, min_count, vocabulary)
+    joined = histogram[:, (histogram[0] >= min_count) & (histogram[0] < frequent_count)]
+    vocabulary = Vocabulary(hashes, counts, texts, joined, rare)
+    shared = spark.sparkContext.broadcast(vocabulary)
+    return LanguageModel(folder, shards, min_count, frequent_count, shared)
+
+
+def _number_joined_words(spark: SparkSession, model: LanguageModel) -> DataFrame:
+    joined = F.col("n").between(model.min_count, model.frequent_count - 1)
+    words = _words(spark, model.folder).dropna().where(joined).withColumn("rarity", -F.col("n"))
+    first = len(model.vocabulary.counts)
+    return number_rows(words, ["rarity", "word"], "id", first).select("word", "id")
+
+
+def _send_trigrams(
+    texts: DataFrame, model: LanguageModel, route: Route, entries: Callable[..., Entries]
+) -> DataFrame:
+    """Send the ``entries`` made of all trigrams of the texts and of the ``key`` of each one's text.
+
+    Trigrams of frequent words leave at once. The others wait for the joined ids in an extract of
+    their text, which has just the two ids on either side of each infrequent word.
+    """
+    vocabulary = model.vocabulary
+
+    def chosen_entries(keys: pa.Array, ids: np.ndarray, offsets: np.ndarray, chosen) -> Entries:
+        trigrams, offsets = vocabulary.trigrams(ids, offsets)
+        return entries(trigrams[chosen], np.repeat(keys.to_numpy(), np.diff(offsets))[chosen])
+
+    def at_once(keys: pa.Array, batch: pa.Array) -> Entries:
+        hashes, offsets = smoothing.word_hashes(batch)
+        ids = vocabulary.ids[hashes]
+        ready = ~smoothing.with_rare(ids, offsets) if vocabulary.joined_words else slice(None)
+        return chosen_entries(keys, ids, offsets, ready)
+
+    def once_joined(keys: pa.Array, extracts: pa.Array, joined: pa.Array) -> Entries:
+        ids, offsets = arrays.from_lists(extracts)
+        waiting, ids = smoothing.with_rare(ids, offsets), ids.astype(np.int64)
+        places, numbers = (column.to_numpy() for column in pc.list_flatten(joined).flatten())
+        found = pc.list_value_length(joined).fill_null(0).to_numpy()
+        ids[np.repeat(offsets[:-1], found) + places] = numbers
+        return chosen_entries(keys, ids, offsets, waiting)
+
+    sent = route.send(texts, at_once, _SLICE_BYTES)
+    if not vocabulary.joined_words:
+        return sent
+    return sent.union(route.send(_joined_extracts(texts, model), once_joined, _SLICE_BYTES))
+
+
+def _joined_extracts(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each text's ``key`` and ``extract``, with the place in it and the id of each joined word."""
+
+    def cut(batch: pa.Array):
+        hashes, offsets = smoothing.word_hashes(batch)
+        ids = model.vocabulary.ids[hashes]
+        infrequent = np.pad(ids == RARE, 2)
+        near = np.any([infrequent[shift : shift + len(ids)] for shift in range(5)], axis=0)
+        return hashes[near], ids[near], arrays.offsets_of(near)[offsets]
+
+    def extract(keys: pa.Array, batch: pa.Array):
+        _, ids, offsets = cut(batch)
+        return keys, arrays.to_lists(ids, offsets)
+
+    def locate(keys: pa.Array, batch: pa.Array):
+        hashes, ids, offsets = cut(batch)
+        places = np.flatnonzero(ids == RARE)
+        rows = np.searchsorted(offsets, places, "right") - 1
+        return keys.take(rows), places - offsets[rows], hashes[places].view(np.int64)
+
+    words = frames.map_slices(texts, locate, "key bigint, place int, word bigint")
+    ids = texts.sparkSession.read.schema(_IDS).parquet(f"{model.folder}/ids")
+    listed = F.collect_set(F.struct("place", "id")).alias("joined")
+    joined = materialize(words.join(ids, "word").groupBy("key").agg(listed))
+    extracts = frames.map_slices(texts, extract, "key bigint, extract array<int>")
+    # After a broadcast join, each task would keep two Python workers.
+    return extracts.where(F.size("extract") > 0).join(joined.hint("merge"), "key", "left")
 
 
 def _write_tries(texts: DataFrame, model: LanguageModel) -> None:
-    def count(batch: pa.Array) -> Entries:
-        return np.unique(model.vocabulary.trigrams(batch)[0], return_counts=True)
+    def count(trigrams: np.ndarray, _: np.ndarray) -> Entries:
+        return np.unique(trigrams, return_counts=True)
 
     def build(shard: int, trigrams: np.ndarray, counts: np.ndarray):
         write_trie(model.trie_file(shard), trigrams, model.vocabulary.smooth(trigrams, counts))
         return [[shard]]
 
     route = _count_route(model)
-    nothing = map(F.lit, route.wrap(*parcels.sum_by_key([])))
+    nothing = map(F.lit, route.wrap(*route.merge([])))
     one_for_each = texts.sparkSession.range(model.shards).select("id", *nothing)
-    sent = route.send(texts, count, _SLICE_BYTES).union(one_for_each)
+    keyed = texts.select(F.xxhash64("text").alias("key"), "text")
+    sent = _send_trigrams(keyed, model, route, count).union(one_for_each)
     route.deliver(sent, build, "shard bigint").write.format("noop").mode("overwrite").save()
 
 
 def _word_terms(texts: DataFrame, model: LanguageModel) -> tuple[DataFrame, DataFrame]:
-    """Token counts, unigram terms of the ids, and the rare words' shares of their class."""
+    """Token counts, unigram terms of the broadcast ids, and the shares of all other words.
+
+    A ``share`` turns the unigram term of the rare class into the word's own. The n-grams need it
+    only ``within_rare``, as joined words stand in them for themselves.
+    """
     vocabulary = model.vocabulary
 
     def weigh(keys: pa.Array, doc_ids: pa.Array, batch: pa.Array):
@@ -200,11 +307,12 @@ def _word_terms(texts: DataFrame, model: LanguageModel) -> tuple[DataFrame, Data
     schema = """key bigint, doc_id bigint, n_tokens bigint, n_known bigint, unigrams double,
         rare array<bigint>"""
     weighed = materialize(frames.map_slices(texts, weigh, schema))
-    counts = _words(texts.sparkSession, model.folder).where(F.col("n") < model.min_count)
+    counts = _words(texts.sparkSession, model.folder).where(F.col("n") < model.frequent_count)
     rare = weighed.select("key", F.explode("rare").alias("word")).join(counts, "word", "left")
     share = F.log10(F.zeroifnull("n") + 1) - math.log10(vocabulary.rare_mass)
     known = F.col("n").isNotNull().cast("bigint")
-    shares = rare.select("key", known.alias("n_known"), share.alias("within_rare"))
+    within_rare = F.when(F.zeroifnull("n") < model.min_count, share).alias("within_rare")
+    shares = rare.select("key", known.alias("n_known"), share.alias("share"), within_rare)
     return weighed.drop("rare"), shares
 
 
@@ -213,10 +321,6 @@ def _ngram_terms(texts: DataFrame, model: LanguageModel) -> DataFrame:
     there = _request_route(model)
     back = _answer_route(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def ask(keys: pa.Array, batch: pa.Array) -> Entries:
-        trigrams, offsets = model.vocabulary.trigrams(batch)
-        return trigrams, np.repeat(keys.to_numpy(), np.diff(offsets))
-
     def answer(shards: pa.Array, *columns: pa.Array) -> Entries:
         return parcels.sum_by_key(
             _partial_sums(model, shards[a].as_py(), *there.open(*(c[a:b] for c in columns)))
@@ -224,7 +328,7 @@ def _ngram_terms(texts: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
     # Any task can open any shard, so a shard in great demand is split like any other.
-    requests = parcels.gather(there.send(texts, ask, _SLICE_BYTES))
+    requests = parcels.gather(_send_trigrams(texts, model, there, lambda *asked: asked))
     answers = back.send(requests, answer, parcels.SLICE_BYTES)
     return back.deliver(answers, lambda _, *sums: sums, "key bigint, units bigint")
 
@@ -243,30 +347,33 @@ def _partial_sums(
 
 def _count_route(model: LanguageModel) -> Route:
     """Ascending trigrams with their counts, on the way to their shards."""
+    key_type, id_type = model.vocabulary.key_type, model.vocabulary.id_type
 
     def wrap(trigrams: np.ndarray, counts: np.ndarray) -> list[bytes]:
-        before, word, earlier = smoothing.split_ids(trigrams)
+        before, word, earlier = split_ids(trigrams)
         columns = np.diff(before, prepend=0), word, earlier, counts
-        return [pack(column.astype(np.int32)) for column in columns]
+        return [pack(column.astype(id_type)) for column in columns]
 
     def unwrap(*columns: bytes) -> Entries:
-        steps, word, earlier, counts = (unpack(column, np.int32) for column in columns)
-        return smoothing.join_ids(np.cumsum(steps), word, earlier), counts
+        steps, word, earlier, counts = (unpack(column, id_type) for column in columns)
+        return join_ids(np.cumsum(steps), word, earlier, key_type), counts
 
     names = "steps", "word", "earlier", "counts"
-    return Route(model.shards, model.shard_of, names, wrap, unwrap, parcels.sum_by_key)
+    merge = partial(parcels.sum_by_key, key_type=key_type)
+    return Route(model.shards, model.shard_of, names, wrap, unwrap, merge)
 
 
 def _request_route(model: LanguageModel) -> Route:
     """Trigrams with the keys of the texts that ask for them, on the way to their shards."""
+    key_type, id_type = model.vocabulary.key_type, model.vocabulary.id_type
 
     def wrap(trigrams: np.ndarray, askers: np.ndarray) -> list[bytes]:
         runs = arrays.run_offsets(askers)
-        ids = np.stack(smoothing.split_ids(trigrams), dtype=np.int32)
+        ids = np.stack(split_ids(trigrams), dtype=id_type)
         return [pack(np.diff(askers[runs[:-1]], prepend=0)), pack(np.diff(runs)), pack(ids)]
 
     def unwrap(steps: bytes, lengths: bytes, ids: bytes) -> Entries:
-        trigrams = smoothing.join_ids(*unpack(ids, np.int32).reshape(3, -1))
+        trigrams = join_ids(*unpack(ids, id_type).reshape(3, -1), key_type)
         return trigrams, np.repeat(np.cumsum(unpack(steps)), unpack(lengths))
 
     names = "steps", "lengths", "ids"

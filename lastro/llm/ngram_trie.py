@@ -5,12 +5,13 @@ has ascending ``pointers`` to the children of each context, and the children's w
 ``labels``. Each id is stored relative to the last label before its context's range, so the labels
 ascend too, and finding a child is one successor search. Values are stored as one-byte codes.
 
-An n-gram is one integer: the ids of its words, ``WORD_BITS`` each, the first level's uppermost.
+An n-gram is one key that sorts by the ids of its words, the first level's uppermost: an integer of
+``WORD_BITS`` for each or, if the vocabulary outgrows those, a string of eight bytes for each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
 import numpy as np
@@ -25,6 +26,30 @@ LEVELS = 3
 WORD_BITS = 21
 WORD_MASK = (1 << WORD_BITS) - 1
 ABSENT = -1
+NARROW, WIDE = np.dtype(np.int64), np.dtype(f"S{8 * LEVELS}")
+
+
+def join_ids(
+    first: np.ndarray, second: np.ndarray, third: np.ndarray, key_type: np.dtype = NARROW
+) -> np.ndarray:
+    if key_type == WIDE:
+        return np.stack([first, second, third], axis=1).astype(">i8").view(WIDE).ravel()
+    return (first.astype(np.int64) << WORD_BITS | second) << WORD_BITS | third
+
+
+def split_ids(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    if ngrams.dtype == WIDE:
+        return tuple(ngrams.view(">i8").reshape(-1, LEVELS).T.astype(np.int64, order="C"))
+    return ngrams >> 2 * WORD_BITS, ngrams >> WORD_BITS & WORD_MASK, ngrams & WORD_MASK
+
+
+def prefix_runs(ids: Sequence[np.ndarray], levels: int) -> np.ndarray:
+    """The offsets of the runs of n-grams that have the same ids on the first ``levels``."""
+    borders = np.zeros(len(ids[0]) + 1, bool)
+    borders[[0, -1]] = True
+    for column in ids[:levels]:
+        borders[1:-1] |= column[1:] != column[:-1]
+    return np.flatnonzero(borders)
 
 
 def write_trie(location: str, ngrams: np.ndarray, values: Mapping[str, np.ndarray]) -> None:
@@ -32,13 +57,13 @@ def write_trie(location: str, ngrams: np.ndarray, values: Mapping[str, np.ndarra
 
     The file appears whole or not at all, so a task that runs twice does no harm.
     """
-    sections = {}
+    sections, columns = {}, split_ids(ngrams)
     for level in reversed(range(LEVELS)):
-        pointers, ids = arrays.run_offsets(ngrams >> WORD_BITS), (ngrams & WORD_MASK) + 1
+        pointers, ids = prefix_runs(columns, level), columns[level] + 1
         bases = np.repeat(arrays.offsets_of(ids[pointers[1:] - 1])[:-1], np.diff(pointers))
-        sections[f"pointers{level}"] = pack_sorted(np.append(pointers, len(ngrams)))
+        sections[f"pointers{level}"] = pack_sorted(np.append(pointers, len(ids)))
         sections[f"labels{level}"] = pack_sorted(np.append(0, bases + ids))
-        ngrams = ngrams[pointers[:-1]] >> WORD_BITS
+        columns = [column[pointers[:-1]] for column in columns[:level]]
     for name, numbers in values.items():
         sections[name], sections[f"{name}_book"] = _quantise(numbers)
 
@@ -66,11 +91,10 @@ class Trie:
 
     def nodes(self, ngrams: np.ndarray) -> list[np.ndarray]:
         """For each level, the node on the path of each ascending n-gram, or ``ABSENT``."""
-        path, parents = [], np.zeros(len(ngrams), np.int64)
+        path, parents, columns = [], np.zeros(len(ngrams), np.int64), split_ids(ngrams)
         for level in range(LEVELS):
-            prefixes = ngrams >> WORD_BITS * (LEVELS - 1 - level)
-            runs = arrays.run_offsets(prefixes)
-            children = self._children(level, parents[runs[:-1]], prefixes[runs[:-1]] & WORD_MASK)
+            runs = prefix_runs(columns, level + 1)
+            children = self._children(level, parents[runs[:-1]], columns[level][runs[:-1]])
             parents = np.repeat(children, np.diff(runs))
             path.append(parents)
         return path

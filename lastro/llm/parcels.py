@@ -88,6 +88,8 @@ class Route:
     ) -> DataFrame:
         def deal(*columns: pa.Array):
             keys, values = entries(*columns)
+            if not len(keys):
+                return [[]] * (1 + len(self.columns))
             hubs = self.address(keys) // span
             order = np.argsort(hubs.astype(np.min_scalar_type(hubs.max())), kind="stable")
             shares = (order[a:b] for a, b in pairwise(arrays.run_offsets(hubs[order])))
@@ -115,9 +117,9 @@ def concatenate(parts: Iterable[Entries]) -> Entries:
     return keys, values
 
 
-def sum_by_key(parts: Iterable[Entries]) -> Entries:
+def sum_by_key(parts: Iterable[Entries], key_type=np.int64) -> Entries:
     """Ascending keys with the sums of their values, in memory for little more than the result."""
-    held, fresh = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
+    held, fresh = [(np.empty(0, key_type), np.empty(0, np.int64))], 0
     for part in parts:
         held.append(part)
         fresh += len(part[0])

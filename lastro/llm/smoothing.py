@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from lastro.llm import arrays
-from lastro.llm.ngram_trie import WORD_BITS, WORD_MASK, Trie
+from lastro.llm.ngram_trie import NARROW, WIDE, WORD_MASK, Trie, join_ids, prefix_runs, split_ids
 from lastro.llm.words import Words
 
 # The ids for the start or end of a text, and for the class of rare and unknown words.
@@ -31,36 +31,53 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.offsets
 
 
-def join_ids(before: np.ndarray, word: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-    return (before.astype(np.int64) << WORD_BITS | word) << WORD_BITS | earlier
-
-
-def split_ids(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return trigrams >> 2 * WORD_BITS, trigrams >> WORD_BITS & WORD_MASK, trigrams & WORD_MASK
+def with_rare(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which trigrams of the texts hold the id ``RARE``."""
+    before, word, earlier = _in_threes(np.minimum(ids, FIRST_WORD).astype(np.int8), offsets)
+    return (before == RARE) | (word == RARE) | (earlier == RARE)
 
 
 class Vocabulary:
-    """The frequent words in descending order of count, and the totals of all others."""
+    """The frequent words in descending order of count, and histograms of all others.
+
+    A histogram has a row of descending counts and a row of how many words have each. The ids of the
+    ``joined`` words follow those of the frequent ones in that order, so an id tells its count.
+    """
 
     def __init__(
-        self, hashes: np.ndarray, counts: np.ndarray, texts: int, rare_words: int, rare_tokens: int
+        self,
+        hashes: np.ndarray,
+        counts: np.ndarray,
+        texts: int,
+        joined: np.ndarray,
+        rare: np.ndarray,
     ):
+        rare_words, rare_tokens = int(rare[1].sum()), int(rare[0] @ rare[1])
         ids = np.arange(FIRST_WORD, FIRST_WORD + len(hashes), dtype=np.int32)
         self.ids = arrays.HashTable(hashes, ids, RARE)
         self.counts = np.append([texts, rare_tokens], counts)
-        self.tokens = int(self.counts.sum())
-        self.denominator = self.tokens + (texts > 0) + len(hashes) + rare_words + 1
+        self.joined_words = int(joined[1].sum())
+        self._joined_counts, self._joined_ends = joined[0], len(self.counts) + np.cumsum(joined[1])
+        self.tokens = int(self.counts.sum() + joined[0] @ joined[1])
+        words = len(hashes) + self.joined_words + rare_words
+        self.denominator = self.tokens + (texts > 0) + words + 1
         self.rare_mass = rare_tokens + rare_words + 1
+        fits = len(self.counts) + self.joined_words - 1 <= WORD_MASK
+        self.key_type, self.id_type = (NARROW, np.int32) if fits else (WIDE, np.int64)
 
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def trigrams(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The trigram of each word and of the end of each text, with their offsets."""
-        hashes, offsets = word_hashes(texts)
-        ids = np.pad(np.insert(self.ids[hashes], offsets[1:], BORDER), (2, 0))
-        earlier = np.where(ids[1:-1] == BORDER, BORDER, ids[:-2])
-        return join_ids(ids[1:-1], ids[2:], earlier), offsets + np.arange(len(offsets))
+        trigrams = join_ids(*_in_threes(ids, offsets), self.key_type)
+        return trigrams, offsets + np.arange(len(offsets))
+
+    def count(self, ids: np.ndarray) -> np.ndarray:
+        counts, joined = self.counts.take(ids, mode="clip"), ids >= len(self.counts)
+        places = np.searchsorted(self._joined_ends, ids[joined], "right")
+        counts[joined] = self._joined_counts[places]
+        return counts
 
     def unigram(self, ids: np.ndarray) -> np.ndarray:
-        return np.where(ids == RARE, self.rare_mass, self.counts[ids] + 1) / self.denominator
+        return np.where(ids == RARE, self.rare_mass, self.count(ids) + 1) / self.denominator
 
     def smooth(self, trigrams: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
         """The log10 values to store for ascending trigrams, which include all of their bigrams'.
@@ -69,11 +86,11 @@ class Vocabulary:
         the next word. Scoring always charges it, so ``trigram`` is the probability divided by it.
         """
         before, word, earlier = split_ids(trigrams)
-        runs = arrays.run_offsets(trigrams >> WORD_BITS)
+        runs = prefix_runs([before, word], 2)
         left, right = before[runs[:-1]], word[runs[:-1]]
         together = arrays.segment_sums(counts, runs)
-        prior = _prior(self.counts[left])
-        bigram = (together + prior * self.unigram(right)) / (self.counts[left] + prior)
+        prior = _prior(seen := self.count(left))
+        bigram = (together + prior * self.unigram(right)) / (seen + prior)
         prior = self._pair_prior(left, right)
         backoff = np.where(right == BORDER, 1, prior / (together + prior))
         own = np.where(before == BORDER, 0, counts / self._pair_prior(earlier, before))
@@ -85,13 +102,18 @@ class Vocabulary:
         """Terms for ascending trigrams that add up, over a text, to its log10 probability."""
         before, word, _ = split_ids(trigrams)
         _, bigram_nodes, trigram_nodes = trie.nodes(trigrams)
-        prior = _prior(self.counts[before])
-        terms = np.log10(prior / (self.counts[before] + prior) * self.unigram(word))
+        prior = _prior(seen := self.count(before))
+        terms = np.log10(prior / (seen + prior) * self.unigram(word))
         terms = trie.values("trigram", trigram_nodes, trie.values("bigram", bigram_nodes, terms))
         return terms + trie.values("backoff", bigram_nodes, 0.0)
 
     def _pair_prior(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return _prior(self.counts[left] / max(self.tokens, 1) * self.counts[right])
+        return _prior(self.count(left) / max(self.tokens, 1) * self.count(right))
+
+
+def _in_threes(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ids = np.pad(np.insert(ids, offsets[1:], BORDER), (2, 0))
+    return ids[1:-1], ids[2:], np.where(ids[1:-1] == BORDER, BORDER, ids[:-2])
 
 
 def _prior(occurrences: np.ndarray) -> np.ndarray:

@@ -77,6 +77,14 @@ def release(stored: DataFrame) -> None:
         _scratch_tables.pop(stored).remove_temporary()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished jobs now.
+
+    It learns that no frame needs them only from a garbage collection, which an idle driver delays.
+    """
+    spark._jvm.System.gc()
+
+
 def _shared_folder(spark: SparkSession) -> Folder:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:

@@ -9,12 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lastro.llm import parcels
+from lastro.llm import parcels, smoothing
 from lastro.llm.elias_fano import EliasFano, pack_sorted
 from lastro.llm.language_model import load_language_model, score_texts, train_language_model
-from lastro.llm.ngram_trie import ABSENT, Trie, write_trie
+from lastro.llm.ngram_trie import ABSENT, NARROW, WIDE, WORD_MASK, Trie, join_ids, write_trie
 from lastro.llm.queries import language_model_scores, read_table
-from lastro.llm.smoothing import join_ids
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, words_of
 
 END, RARE = " end", " rare"
@@ -79,6 +78,15 @@ def test_a_trie_holds_just_its_ngrams_in_a_few_bytes_each(tmp_path):
     assert trie.values("value", trie.nodes(stored)[2], 9.0) == pytest.approx(numbers, abs=8 / 255)
 
 
+def test_a_trie_keeps_wide_ids_apart(tmp_path):
+    ids = np.random.default_rng(0).choice([0, 1, 256, 2**21, 2**21 + 1, 2**32, 2**40], (2, 3, 200))
+    stored, others = (np.unique(join_ids(*some, WIDE)) for some in ids)
+    write_trie(f"file:{tmp_path}/trie", stored, {})
+    held, asked = (sorted(set(zip(*some, strict=True))) for some in ids)
+    expected = [held.index(ngram) if ngram in held else ABSENT for ngram in asked]
+    assert Trie(f"file:{tmp_path}/trie").nodes(others)[2].tolist() == expected
+
+
 def test_probabilities_add_up_to_one_after_any_context():
     plain = PlainModel([prose(n) for n in range(30)])
     for u, v, _ in [*plain.trigrams(prose(0, 10)), *plain.trigrams(prose(99, 10))]:
@@ -103,6 +111,23 @@ def test_a_stored_model_of_many_shards_scores_like_the_plain_one(
         assert row.score == pytest.approx(plain.score(text), abs=0.02 + 0.002 * row.n_tokens)
 
 
+@pytest.mark.parametrize(("greatest_id", "key_type"), [(WORD_MASK, NARROW), (50, WIDE)])
+def test_words_beyond_the_broadcast_keep_their_ngrams(cutting, monkeypatch, greatest_id, key_type):
+    monkeypatch.setattr(smoothing, "WORD_MASK", greatest_id)
+    terms, reordered = "ion flux coil gap", "gap coil flux ion"
+    training = [terms, terms, None, *map(prose, range(20))]
+    texts = [reordered, *training, prose(99)]
+    model = train_language_model(documents(cutting, training), None, 5, 300)
+    scored, plain = by_id(score_texts(documents(cutting, texts), model)), PlainModel(training)
+    assert scored[1].score > scored[0].score + 3
+    for n, row in scored.items():
+        assert (row.n_tokens, row.n_known, row.base_score) == plain.base(texts[n])
+        assert row.score == pytest.approx(plain.score(texts[n]), abs=0.02 + 0.002 * row.n_tokens)
+    assert (len(scored), model.min_count, model.vocabulary.key_type) == (len(texts), 2, key_type)
+    alone = score_texts(documents(cutting, [terms]), model).first()
+    assert alone.score == pytest.approx(scored[1].score)
+
+
 def test_scores_are_the_same_when_parcels_go_by_way_of_hubs(spark, monkeypatch):
     texts = documents(spark, [*ODD_TEXTS, *map(prose, range(40))])
 
