@@ -1,10 +1,12 @@
 """Finding verbatim, edited and reworded copies of benchmark items in training documents.
 
 1. The items' words are counted over the whole corpus. An n-gram is a seed if its words are too rare
-   to meet by chance. The n-gram's own count is no guide, as it rises with every leaked copy.
+   to meet by chance, or the rarest of a part of the item that would count as a copy. The n-gram's
+   own count is no guide, as it rises with every leaked copy.
 2. The documents' n-grams pass a Bloom filter and are joined with the seeds. A hit marks the passage
-   in which the item would lie.
-3. These passages are cut out, joined with their items, and scored by Smith-Waterman alignment.
+   in which the item would lie, once for the whole family of equally long items that share the seed.
+3. These passages are cut out, and each distinct one is scored against every item of its families by
+   Smith-Waterman alignment.
 
 Words are runs of letters and digits in lower case, so case and punctuation hide no copy.
 """
@@ -40,15 +42,13 @@ def find_copies(
     items: DataFrame,
     seed_words: int = 3,
     threshold: float = 0.5,
-    template_items: int = 8,
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and ``score`` of every copy of an item (``item_id``, ``text``).
 
     A matched word earns two points, and a changed, added or missing one costs one. ``score`` is the
     share of the points of a verbatim copy. A copy needs the share ``threshold``, but no fewer
     points than ``LEAST_WORDS`` matches (or the whole item) and no more than ``ENOUGH_WORDS``.
-    An n-gram of more than ``template_items`` items is taken for part of a question template: it
-    leads to one of them, and to those that have no less common n-gram.
+    A passage that many items share, such as a question template, is judged against each of them.
 
     Texts of fewer than ``seed_words`` words, null ones included, match nothing. Repeated rows count
     once. Texts that share an id or have none are judged on their own; ``row_key`` tells them apart.
@@ -66,18 +66,20 @@ def find_copies(
     parsed = materialize(parsed.where(F.size("grams") > 0).withColumn("item", F.xxhash64("words")))
     wordings = parsed.select("item", "words", "grams").distinct()
 
-    seeds = materialize(_seeds(texts, wordings, seed_words, template_items))
+    seeds, members = _families(materialize(_seeds(texts, wordings, seed_words)))
     places = materialize(_places(texts, seeds, seed_words))
-    pairs = materialize(_passages(texts, places)).join(wordings, "item")
+    passages = materialize(_passages(texts, places))
+    pairs = _pairs(passages, members).join(wordings, "item")
 
     def align(words: pa.Array, passages: pa.Array, *carried: pa.Array):
         return *carried, pc.list_value_length(words), smith_waterman(words, passages)
 
-    schema = "doc_id bigint, row_key bigint, item bigint, length int, points int"
-    aligned = frames.map_slices(pairs.select("words", "passage", *_ROW, "item"), align, schema)
+    schema = "excerpt bigint, item bigint, length int, points int"
+    aligned = frames.map_slices(pairs.select("words", "passage", "excerpt", "item"), align, schema)
     length, worth = F.col("length"), F.col("points") / MATCH
     share = F.greatest(length * threshold, F.lit(LEAST_WORDS))
     copies = aligned.where(worth >= F.least(share, length, F.lit(ENOUGH_WORDS)))
+    copies = copies.join(passages.select("excerpt", *_ROW), "excerpt")
     copies = copies.join(parsed.select("item", "item_id").distinct(), "item")
     return copies.groupBy("doc_id", "item_id", "row_key").agg(F.max(worth / length).alias("score"))
 
@@ -128,12 +130,11 @@ class _BloomFilter:
         return places
 
 
-def _seeds(
-    texts: DataFrame, wordings: DataFrame, seed_words: int, template_items: int
-) -> DataFrame:
+def _seeds(texts: DataFrame, wordings: DataFrame, seed_words: int) -> DataFrame:
     """The n-grams that stand for each item, with their ``position`` in it.
 
-    Of the n-grams that may lead to it, an item takes the rare ones and always its rarest third.
+    An item takes its rare n-grams, always its rarest third, and the rarest of any ``LEAST_WORDS``
+    words in a row. So a verbatim part that is long enough is found, however common its words are.
     """
     entries = F.posexplode(F.arrays_zip("words", "grams")).alias("position", "at")
     words = wordings.select("item", F.size("words").alias("length"), entries)
@@ -141,16 +142,30 @@ def _seeds(
     words = materialize(words.withColumnsRenamed({"words": "word", "grams": "gram"}))
 
     in_item = Window.partitionBy("item")
-    bits = F.sum("surprise").over(in_item.orderBy("position").rowsBetween(0, seed_words - 1))
+    along, reach = in_item.orderBy("position"), max(LEAST_WORDS - seed_words, 0)
+    bits = F.sum("surprise").over(along.rowsBetween(0, seed_words - 1))
     grams = _with_surprise(words, texts).withColumn("bits", bits).dropna(subset="gram")
-    holders = words.select("gram", "item").distinct().groupBy("gram")
-    holders = holders.agg(F.count("*").alias("holders"), F.min("item").alias("first"))
-    grams = attach(grams, holders, ["gram"]).withColumn("fewest", F.min("holders").over(in_item))
-    grams = grams.where(f"holders <= greatest(fewest, {template_items:d}) OR item = first")
+    peak = F.max("bits").over(along.rowsBetween(0, reach))
+    begins_run = F.col("position") + LEAST_WORDS <= F.col("length")
+    grams = grams.withColumn("peak", F.when(begins_run, peak))
+    grams = grams.withColumn("lowest_peak", F.min("peak").over(along.rowsBetween(-reach, 0)))
 
     grams = grams.withColumn("rank", F.percent_rank().over(in_item.orderBy(F.desc("bits"))))
     rare = F.col("bits") >= math.log2(WORDS_PER_CHANCE_HIT * (words.count() + 1))
-    return grams.where(rare | (F.col("rank") <= 1 / 3)).select("gram", "item", "length", "position")
+    rarest = (F.col("rank") <= 1 / 3) | (F.col("bits") >= F.col("lowest_peak"))
+    return grams.where(rare | rarest).select("gram", "item", "length", "position")
+
+
+def _families(seeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each seed once per ``family`` of equally long items that have it, and each family's items.
+
+    A seed has the range of its positions in the items. Seeds of the same items share their family.
+    """
+    seed = ["gram", "length"]
+    positions = F.min("position").alias("first"), F.max("position").alias("last")
+    family = F.expr("bit_xor(DISTINCT item)").alias("family")
+    shared = materialize(seeds.groupBy(seed).agg(family, *positions))
+    return shared, materialize(seeds.join(shared, seed).select("family", "item").distinct())
 
 
 def _with_surprise(words: DataFrame, texts: DataFrame) -> DataFrame:
@@ -171,7 +186,7 @@ def _with_surprise(words: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _places(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
-    """For each ``row_key`` with hits, the ``windows`` of words in which to look for an item."""
+    """For each ``row_key`` with hits, the ``windows`` of words in which to look for families."""
     wanted = _BloomFilter(seeds.select("gram"))
 
     def hit(keys: pa.Array, batch: pa.Array):
@@ -182,34 +197,43 @@ def _places(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
 
     keyed = texts.select(frames.row_key(), "text")
     hits = frames.map_slices(keyed, hit, "row_key bigint, gram bigint, place bigint")
-    # A seed that recurs within an item is joined once, with the range of its positions.
-    seeds = seeds.groupBy("gram", "item", "length")
-    seeds = seeds.agg(F.min("position").alias("first"), F.max("position").alias("last"))
     length = F.col("length")
     earliest, latest = (F.floor((F.col("place") - F.col(at)) / length) for at in ("last", "first"))
     stretches = attach(hits, seeds, ["gram"], "inner").select(
-        "row_key", "item", "length", F.explode(F.sequence(earliest, latest)).alias("stretch")
+        "row_key", "family", "length", F.explode(F.sequence(earliest, latest)).alias("stretch")
     )
     # The item begins within the stretch. The window leaves it a length for added words either way.
     start = (F.col("stretch") - 1) * length
-    window = F.struct("item", start.alias("start"), (start + 4 * length).alias("end"))
+    window = F.struct("family", start.alias("start"), (start + 4 * length).alias("end"))
     return stretches.distinct().groupBy("row_key").agg(F.collect_list(window).alias("windows"))
 
 
 def _passages(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``passage`` in each window, with a hash ``excerpt`` that equal passages share."""
+
     def cut(ids: pa.Array, keys: pa.Array, batch: pa.Array, windows: pa.Array):
         hashes, offsets = _word_hashes(batch)
         rows = np.repeat(np.arange(len(ids)), pc.list_value_length(windows).to_numpy())
-        items, *limits = pc.list_flatten(windows).flatten()
+        families, *limits = pc.list_flatten(windows).flatten()
         starts, ends = (np.clip(limit.to_numpy(), 0, np.diff(offsets)[rows]) for limit in limits)
         words = hashes[arrays.ranges(offsets[rows] + starts, ends - starts)]
         passages = _signed_lists(words, arrays.offsets_of(ends - starts))
-        return ids.take(rows), keys.take(rows), items, passages
+        return ids.take(rows), keys.take(rows), families, passages
 
     marked = frames.select_by_id(texts, places.select("row_key"), "semi", frames.row_key())
     marked = attach(marked.select("doc_id", frames.row_key(), "text"), places, ["row_key"], "inner")
-    schema = "doc_id bigint, row_key bigint, item bigint, passage array<bigint>"
-    return frames.map_slices(marked, cut, schema)
+    schema = "doc_id bigint, row_key bigint, family bigint, passage array<bigint>"
+    return frames.map_slices(marked, cut, schema).withColumn("excerpt", F.xxhash64("passage"))
+
+
+def _pairs(passages: DataFrame, members: DataFrame) -> DataFrame:
+    """Each distinct passage with each ``item`` of its families, once.
+
+    Pairs are formed as two hashes and spread by both, so a large family does not stay in one task.
+    """
+    pairs = passages.select("excerpt", "family").distinct().join(members, "family")
+    distinct = passages.select("excerpt", "passage").distinct()
+    return pairs.select("excerpt", "item").distinct().join(distinct, "excerpt")
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -21,6 +22,15 @@ def local_alignment(item: list, text: list) -> int:
     return max(cells.values(), default=0)
 
 
+def all_copies(texts: list[str], items: dict[int, str]) -> dict[tuple[int, int], float]:
+    copies = {}
+    for (number, text), (n, item) in product(enumerate(texts), items.items()):
+        length, worth = len(item.split()), local_alignment(item.split(), text.split()) / 2
+        if worth >= min(max(length / 2, 8), length, 13):
+            copies[number, n] = worth / length
+    return copies
+
+
 def items_of(spark, rows):
     return table(spark, rows).withColumnRenamed("doc_id", "item_id")
 
@@ -70,12 +80,31 @@ def test_an_item_in_most_documents_is_still_found_and_ties_go_to_the_greater_id(
     assert [found[n][1:] for n in sorted(found)] == expected
 
 
-def test_a_template_does_not_pair_every_document_with_every_item(spark):
+def test_a_shared_passage_is_a_copy_of_every_item_that_has_it(spark):
     items = {n: f"{prose(1, 40)} {prose(500 + n, 6)}" for n in range(60)}
     texts = [*items.values(), f"{prose(1, 40)} an unseen ending"]
     found = find_copies(documents(spark, texts), items_of(spark, items.items())).collect()
     assert {row[:2] for row in found if row.score == 1} == {(n, n) for n in items}
-    assert len({row.doc_id for row in found}) == len(texts) and len(found) < 4 * len(texts)
+    assert len(found) == len(texts) * len(items)
+    assert {row[:2]: row.score for row in found} == all_copies(texts, items)
+
+
+def test_a_common_stem_is_judged_against_each_of_its_items(spark):
+    stem = prose(2, 10)
+    own_words = [6, 6, 8, *[20] * 17]
+    items = {
+        n: " ".join([stem, *(f"w{n}x{k}" for k in range(own))]) for n, own in enumerate(own_words)
+    }
+    texts = [*[stem] * 30, f"{prose(3, 70)} {stem} {prose(4, 9)}", items[0], items[9], prose(5)]
+    expected = defaultdict(list)
+    for (number, n), score in all_copies(texts, items).items():
+        expected[number].append((score, n))
+    found = by_id(contamination(documents(spark, texts), items_of(spark, items.items())))
+    assert found[0][1:] == (True, 3, 1, 10 / 16)
+    for number in range(len(texts)):
+        row, copies = found[number], expected[number]
+        assert (row.contaminated, row.n_items) == (bool(copies), len(copies))
+        assert (row.score, row.item_id) == max(copies, default=(0.0, None))
 
 
 def test_leaking_rows_go_whatever_their_id_and_others_stay_unchanged(spark):
