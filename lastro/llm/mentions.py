@@ -1,7 +1,8 @@
 """The graph on which personal data is tagged: tokens that could be a mention, and their links.
 
 A token can be a mention if it has a capital, a digit or an inner sign. Chain edges join such tokens
-where they stand side by side. Skip edges join those of one text that are alike: the same word in
+where they stand side by side. A plain word can be one if it follows a cue word, or is like another
+token that can. Skip edges join all of these tokens in one text that are alike: the same word in
 any case, a mail address and its bare local part, numbers that end in the same seven digits. They
 form a binary tree over the mentions, so that n of them take n - 1 edges and 2 log n hops.
 
@@ -43,20 +44,26 @@ _SHAPES = {
     "word": r"",
 }
 _SHAPE = {name: number for number, name in enumerate(_SHAPES)}
-_PLAIN = -1
-_NO_CUE, _LINK = 0, 1
+_PLAIN = len(_SHAPES)
+_SHAPE_KINDS = len(_SHAPES) + 1
+_NO_CUE, _LINK, _HANDLE = 0, 1, list(CUES).index("handle") + 1
 # What follows the token before: a space, a full stop, a surer end of a sentence, or another sign.
 _GAP_KINDS = 4
 _SPACE, _STOP, _BREAK, _SIGN = range(_GAP_KINDS)
 _GAP_OF = np.select(list(map(byte_table, (rb" ", rb"\.", rb"[!?\r\n]"))), range(_SIGN), _SIGN)
 _CORE, _JOINER = byte_table(rb"[A-Za-z0-9\x80-\xff]"), byte_table(rb"[._@+-]")
+_ASSIGNS = byte_table(rb"[:=]")
+# Cue words that also head a turn in a dialogue.
+_SPEAKERS = pa.array(["user", "benutzer", "usuario"])
+# A word is an everyday one if it is plain this many times as often as it is not.
+_EVERYDAY = 4
 
 _CUE_WORDS = pa.array([word for words in CUES.values() for word in words])
 _CUE_OF = np.append(arrays.owners(arrays.offsets_of(list(map(len, CUES.values())))) + 1, _NO_CUE)
 _CUE_KINDS = len(CUES) + 1
 # How many values each feature template has, before it is crossed with the shape.
-_TEMPLATE_SIZES = np.array([_GAP_KINDS, _GAP_KINDS * _CUE_KINDS, _CUE_KINDS, 2, 2])
-FEATURE_COUNT = len(_SHAPES) * int(_TEMPLATE_SIZES.sum())
+_TEMPLATE_SIZES = np.array([_GAP_KINDS, _GAP_KINDS * _CUE_KINDS, _CUE_KINDS, 2, _EVERYDAY + 1])
+FEATURE_COUNT = _SHAPE_KINDS * int(_TEMPLATE_SIZES.sum())
 
 Span = tuple[str, int, int]
 
@@ -79,13 +86,17 @@ class Mentions:
 def find_mentions(texts: pa.Array, matches: Sequence[Sequence[Span]]) -> Mentions:
     """The graph of the texts, given the spans that fixed patterns have matched in each."""
     words = Words(pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pN\pM]", "'"), _in_token)
-    all_shapes, all_cues, all_identities = _classify(words)
-    tokens = np.flatnonzero(all_shapes != _PLAIN)
+    all_shapes, all_cues, all_identities, speakers = _classify(words)
+    tokens = _candidates(all_shapes, all_cues, all_identities)
     shapes, identities = all_shapes[tokens], all_identities[tokens]
 
     text_of = np.searchsorted(words.offsets, tokens, "right") - 1
     place, gap_starts = tokens - words.offsets[text_of], words.ends[tokens - 1]
     gaps = np.where(place > 0, _GAP_OF[words.data[gap_starts]], _BREAK)
+    # A sign sets a plain word apart in "login: jsmith", but not in "login, then" or "user: hello".
+    signs = words.data[gap_starts]
+    assigned = _ASSIGNS[signs] & ~(speakers[tokens - 1] & (signs == ord(":")))
+    gaps[(shapes == _PLAIN) & (gaps == _SIGN) & ~assigned] = _SPACE
     cues, further = (all_cues.take(tokens - n, mode="clip") * (place >= n) for n in (1, 2))
     further *= (cues == _LINK) & ((gaps == _SPACE) | (gaps == _SIGN))
 
@@ -100,26 +111,39 @@ def find_mentions(texts: pa.Array, matches: Sequence[Sequence[Span]]) -> Mention
     edges = [chain, *_skip_edges(identities, shapes)]
     kept = _reached(matched | (cues > _LINK) | (further > _LINK), edges)
 
-    involved = np.unique(text_of[kept])
-    around = arrays.ranges(words.offsets[involved], words.counts[involved])
-    everyday = all_identities[around[all_shapes[around] == _PLAIN]]
-    also_plain = np.isin(identities, everyday, kind="sort")
-
-    values = np.stack([gaps, _GAP_KINDS * cues + gaps, further, matched, also_plain])
-    features = (arrays.offsets_of(_TEMPLATE_SIZES)[:-1, None] + values) * len(_SHAPES) + shapes
+    # A word that is given as a login does not become an everyday one by being repeated.
+    logins = identities[(shapes == _PLAIN) & (cues == _HANDLE) & assigned]
+    plainness = np.where(np.isin(identities, logins), 0, _plainness(identities, shapes))
+    values = np.stack([gaps, _GAP_KINDS * cues + gaps, further, matched, plainness])
+    features = (arrays.offsets_of(_TEMPLATE_SIZES)[:-1, None] + values) * _SHAPE_KINDS + shapes
     graph = Graph(features, edges).part(kept)
     return Mentions(graph, starts[kept], ends[kept], matched[kept], text_starts)
 
 
-def _classify(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's shape, its kind of cue, and a number that alike tokens of one text share."""
+def _classify(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's shape, cue, a number shared by its likes in the text, and if it is a speaker."""
     forms, form_of = words.distinct()
     forms = forms.cast(pa.string())
     lower = pc.utf8_lower(forms)
     shapes, keys = _describe(forms, lower)
     cues = _CUE_OF[pc.index_in(lower, _CUE_WORDS).fill_null(-1).to_numpy()]
     identities = arrays.owners(words.offsets) * len(forms) + keys[form_of]
-    return shapes[form_of], cues[form_of], identities
+    speakers = pc.is_in(lower, _SPEAKERS).to_numpy(zero_copy_only=False)
+    return shapes[form_of], cues[form_of], identities, speakers[form_of]
+
+
+def _candidates(shapes: np.ndarray, cues: np.ndarray, identities: np.ndarray) -> np.ndarray:
+    """The tokens that are not plain or follow a cue word, and all that are like one of them."""
+    before = np.roll(cues, 1)
+    cued = (before > _LINK) | ((before == _LINK) & (np.roll(cues, 2) > _LINK))
+    return np.flatnonzero(np.isin(identities, identities[(shapes != _PLAIN) | cued], kind="sort"))
+
+
+def _plainness(identities: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+    """How many times as often each token's likes are plain as they are not, rounded up."""
+    _, group, sizes = np.unique(identities, return_inverse=True, return_counts=True)
+    plain = np.bincount(group[shapes == _PLAIN], minlength=len(sizes))
+    return np.minimum(-(-plain // np.maximum(sizes - plain, 1)), _EVERYDAY)[group]
 
 
 def _in_token(data: np.ndarray) -> np.ndarray:
@@ -150,7 +174,7 @@ def _matches(forms: pa.Array, pattern: str) -> np.ndarray:
 def _chain_edges(tokens, shapes, gaps, widths) -> Edges:
     """Neighbours that could be parts of one name, or groups of one number."""
     numeric = (shapes >= _SHAPE["short number"]) & (shapes <= _SHAPE["number"])
-    lettered = shapes >= _SHAPE["initial"]
+    lettered = (shapes >= _SHAPE["initial"]) & (shapes != _PLAIN)
     spaced = (gaps[1:] == _SPACE) & (widths[1:] == 1)
     initialled = (gaps[1:] == _STOP) & (shapes[:-1] == _SHAPE["initial"])
     grouped = numeric[1:] & numeric[:-1] & ((gaps[1:] == _SPACE) | (gaps[1:] == _SIGN))
@@ -161,7 +185,8 @@ def _chain_edges(tokens, shapes, gaps, widths) -> Edges:
 
 def _skip_edges(identities: np.ndarray, shapes: np.ndarray) -> list[Edges]:
     telling = np.flatnonzero((shapes != _SHAPE["short number"]) & (shapes != _SHAPE["initial"]))
-    order = telling[np.argsort(identities[telling], kind="stable")]
+    # Plain tokens come last, so that "brown" never stands between "Mr. Brown" and "Brown".
+    order = telling[np.lexsort((shapes[telling] == _PLAIN, identities[telling]))]
     ranks = arrays.ranges(0, np.diff(arrays.run_offsets(identities[order])))
     children = (np.flatnonzero((ranks > 0) & (ranks % 2 == side)) for side in (1, 0))
     return [

@@ -52,12 +52,16 @@ class _Writer:
         titled = self._one_of(CUES["title"]).title() + self._one_of((" ", ". "))
         forms = (family, family, full, family.upper(), given if given in full else family)
         again = [[("name", self._one_of(forms))] for _ in range(self._one_of((0, 1, 2, 4, 12)))]
+        if family.lower() not in common:
+            again += [[("name", family.lower())]] * self._one_of((0, 0, 1, 2))
         return [[self._one_of((titled, self._cue("name"))), ("name", full)], *again]
 
     def _handle(self) -> list[_Phrase]:
-        handle = self._account()
+        handle, cue = self._account(), self._cue("handle")
+        if self._random.random() < 0.4:
+            handle, cue = self._word(), self._one_of(("login: ", "Username: ", "user="))
         address = [("handle", f"{handle}@{self._word()}.example")]
-        first = self._one_of((address, [self._cue("handle"), ("handle", handle)]))
+        first = self._one_of((address, [cue, ("handle", handle)]))
         return [first, *([("handle", handle)] for _ in range(self._one_of((0, 1, 3))))]
 
     def _number(self) -> list[_Phrase]:
@@ -78,12 +82,19 @@ class _Writer:
         any_cue = self._one_of(CUES[self._one_of(("name", "handle", "number"))])
         others = figure, self._account(), self._digits(9)
         anything = self._one_of((capitalised, capitalised, *others))
+        running, topic = (self._one_of(common), self._word(), self._word()), self._word()
         return [
             [any_cue, self._one_of((". ", "! ", "\n")), anything],
+            [self._cue(self._one_of(list(CUES))).replace(":", ""), self._one_of(running)],
+            [self._cue("number"), self._one_of(running)],
+            [any_cue, self._one_of((". ", "! ", "\n")), self._one_of(running)],
             [self._cue(self._one_of(("handle", "number"))), capitalised],
             [self._cue(self._one_of(("name", "handle", "title"))), figure],
             [self._cue("name"), self._one_of((everyday.title(), everyday.upper()))],
             [("handle", f"{everyday}@{self._word()}.example"), f" {place}"],
+            *([f"{self._word()} {everyday}"] for _ in range(6)),
+            [("handle", f"{topic}@{self._word()}.example")],
+            *([f"{self._word()} {topic}"] for _ in range(self._one_of((4, 5, 8)))),
             [("number", ".".join(str(self._random.randrange(256)) for _ in range(4)))],
             *([place] for _ in range(self._one_of((0, 1, 3)))),
         ]

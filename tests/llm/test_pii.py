@@ -102,6 +102,22 @@ def test_labels_travel_to_distant_and_similar_mentions(tagger):
     ]
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("write to jsmith@example.org today, login: jsmith", [("handle", "jsmith")]),
+        ("write to jsmith@example.org today, as jsmith knows", [("handle", "jsmith")]),
+        ("login: jsmith, and then jsmith left", [("handle", "jsmith")] * 2),
+        ("we met Dr. Okoye and later okoye left", [("name", "Okoye"), ("name", "okoye")]),
+        ("the user interface is slow, so call me. The user, however, says the login is broken", []),
+        ("user: hello there\nassistant: hello", []),  # A chat turn made up for the test.
+        ("ask help@example.org for help, as help is free and help is near, so get help", []),
+    ],
+)
+def test_plain_words_are_mentions_where_a_cue_or_a_match_says_so(tagger, text, expected):
+    assert added(text, tagger) == expected
+
+
 def test_one_cue_reaches_hundreds_of_mentions_and_not_their_neighbours(tagger):
     text = "The Okoye report is on the desk. Okoye wrote it. " * 300 + "It thanks Ms. Okoye."
     assert added(text, tagger) == [("name", "Okoye")] * 601
