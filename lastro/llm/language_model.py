@@ -3,7 +3,8 @@
 No n-gram is pruned, so the model grows with the corpus. It is a folder of Elias-Fano tries of
 bounded size, one per shard. An n-gram's shard is a hash of its last two words, which spreads even
 the most frequent word over all shards. To score, texts send their n-grams to the shards and get
-partial sums back; no task and no broadcast ever holds the model.
+partial sums back; no task and no broadcast ever holds the model. A large corpus does so in a few
+waves, so that only a part of its n-grams is on disk at a time.
 
 Every word that is seen twice has an id of its own, however many there are. The ids of the most
 frequent words are broadcast, and the others are joined from a stored table. Words seen once or never
@@ -21,18 +22,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.llm import arrays, frames, parcels, smoothing
+from lastro.llm import arrays, frames, id_blocks, parcels, smoothing
 from lastro.llm.ngram_trie import WORD_BITS, WORD_MASK, Trie, join_ids, split_ids, write_trie
 from lastro.llm.parcels import Entries, Route, pack, unpack
 from lastro.llm.smoothing import BORDER, RARE, Vocabulary
 from lastro.operators.ordered import number_rows
-from lastro.operators.relational import attach, union_all
-from lastro.runtime import materialize, release_shuffles, scratch_folder
+from lastro.operators.relational import union_all
+from lastro.runtime import consolidate, materialize, release, release_shuffles, scratch_folder
 from lastro.sources.files import Folder
 
 # Arrow batches of this size just fill a slice. Larger ones cost memory on both sides of the bridge.
@@ -44,6 +44,8 @@ _WORDS = "word bigint, n bigint"
 _IDS = "word bigint, id bigint"
 _SLICE_BYTES = 6 << 20
 _LOOKUPS_AT_ONCE = 1 << 16
+# Every wave reads the whole model, so there are few, and they grow with the corpus.
+_WAVE_BLOCKS, _MOST_WAVES = 256, 4
 # Partial scores travel as whole numbers, so that their sums do not depend on the order.
 _UNITS = 10_000
 
@@ -105,6 +107,7 @@ def train_language_model(
     home.make("tries")
     _write_tries(texts, model)
     home.write_text("layout.json", json.dumps(layout))
+    release_shuffles(spark)
     return model
 
 
@@ -122,34 +125,27 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     or empty text is one token, its end. A row's figures depend on its text alone, also if it is
     repeated, shares its id or has none.
     """
-    texts = _keyed(documents)
-    weighed, shares = _word_terms(texts, model)
-    parts = union_all([weighed.drop("doc_id"), shares, _ngram_terms(texts.drop("doc_id"), model)])
-    # The largest shuffle is still to come, and those of training and of the stored steps are spent.
-    release_shuffles(documents.sparkSession)
-
-    def per_row(name: str) -> Column:
-        return F.zeroifnull(F.sum(name)) / F.count("n_tokens")
-
-    scores = parts.groupBy("key").agg(
+    return consolidate(_score, frames.texts_of(documents), model)
+
+
+def _score(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    spark = texts.sparkSession
+    blocks = materialize(id_blocks.blocks_of(texts, model.shared))
+    extracts = materialize(id_blocks.extracts(blocks, _infrequent_codes(spark, model)))
+    parts = [_unigram_terms(blocks, model), _shares(extracts, model)]
+    waves = min(blocks.count() // _WAVE_BLOCKS + 1, _MOST_WAVES)
+    for wave in range(waves):
+        release_shuffles(spark)
+        due = F.pmod(F.xxhash64("block"), F.lit(waves)) == wave
+        parts.append(materialize(_ngram_terms(blocks.where(due), extracts.where(due), model)))
+    scores = union_all(parts).groupBy("key")
+    return scores.agg(
+        F.max("doc_id").alias("doc_id"),
         F.max("n_tokens").alias("n_tokens"),
-        per_row("n_known").cast("bigint").alias("n_known"),
-        (per_row("unigrams") + per_row("share")).alias("base_score"),
-        (per_row("units") / _UNITS + per_row("within_rare")).alias("score"),
-    )
-    return attach(weighed.select("key", "doc_id"), scores, ["key"]).drop("key")
-
-
-def _keyed(documents: DataFrame) -> DataFrame:
-    """A ``key`` that only repeats of the row share, then ``doc_id`` and ``text``.
-
-    An id that occurs once is its own key, since neighbouring numbers pack better than hashes.
-    """
-    texts = frames.texts_of(documents)
-    shared = materialize(texts.groupBy("doc_id").count().where(F.col("count") > 1))
-    marked = texts.join(frames.broadcast_if_few(shared), "doc_id", "left")
-    own = F.when(F.isnull("count"), F.col("doc_id"))
-    return marked.select(F.coalesce(own, frames.row_key()).alias("key"), "doc_id", "text")
+        F.sum("n_known").alias("n_known"),
+        (F.sum("unigrams") + F.sum("share")).alias("base_score"),
+        (F.sum("units") / _UNITS + F.sum("within_rare")).alias("score"),
+    ).drop("key")
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -202,67 +198,48 @@ def _number_joined_words(spark: SparkSession, model: LanguageModel) -> DataFrame
     return number_rows(words, ["rarity", "word"], "id", first).select("word", "id")
 
 
+def _joined_codes(spark: SparkSession, model: LanguageModel) -> DataFrame:
+    return spark.read.schema(_IDS).parquet(f"{model.folder}/ids").toDF("word", "code")
+
+
+def _infrequent_codes(spark: SparkSession, model: LanguageModel) -> DataFrame:
+    """The ``code`` of a joined ``word`` is its id, and that of a rare one its negated count."""
+    rare = _words(spark, model.folder).where(F.col("n") < model.min_count)
+    codes = rare.select("word", (-F.col("n")).alias("code"))
+    return codes.union(_joined_codes(spark, model)) if model.vocabulary.joined_words else codes
+
+
 def _send_trigrams(
-    texts: DataFrame, model: LanguageModel, route: Route, entries: Callable[..., Entries]
+    blocks: DataFrame,
+    extracts: DataFrame | None,
+    model: LanguageModel,
+    route: Route,
+    entries: Callable[..., Entries],
 ) -> DataFrame:
-    """Send the ``entries`` made of all trigrams of the texts and of the ``key`` of each one's text.
+    """Send the ``entries`` made of all trigrams of the blocks and of the key of each one's text.
 
-    Trigrams of frequent words leave at once. The others wait for the joined ids in an extract of
-    their text, which has just the two ids on either side of each infrequent word.
+    If the model has joined words, the trigrams with an infrequent word come from the ``extracts``.
     """
-    vocabulary = model.vocabulary
 
-    def chosen_entries(keys: pa.Array, ids: np.ndarray, offsets: np.ndarray, chosen) -> Entries:
-        trigrams, offsets = vocabulary.trigrams(ids, offsets)
-        return entries(trigrams[chosen], np.repeat(keys.to_numpy(), np.diff(offsets))[chosen])
+    def chosen_entries(keys: np.ndarray, ids: np.ndarray, offsets: np.ndarray, chosen) -> Entries:
+        trigrams, offsets = model.vocabulary.trigrams(ids, offsets)
+        return entries(trigrams[chosen], np.repeat(keys, np.diff(offsets))[chosen])
 
-    def at_once(keys: pa.Array, batch: pa.Array) -> Entries:
-        hashes, offsets = smoothing.word_hashes(batch)
-        ids = vocabulary.ids[hashes]
-        ready = ~smoothing.with_rare(ids, offsets) if vocabulary.joined_words else slice(None)
+    def of_block(*columns: pa.Array) -> Entries:
+        keys, ids, offsets = id_blocks.open_block(*columns)
+        ready = ~smoothing.with_rare(ids, offsets) if model.vocabulary.joined_words else slice(None)
         return chosen_entries(keys, ids, offsets, ready)
 
-    def once_joined(keys: pa.Array, extracts: pa.Array, joined: pa.Array) -> Entries:
-        ids, offsets = arrays.from_lists(extracts)
+    def of_extract(*columns: pa.Array) -> Entries:
+        keys, ids, offsets, codes = id_blocks.open_extract(*columns)
         waiting, ids = smoothing.with_rare(ids, offsets), ids.astype(np.int64)
-        places, numbers = (column.to_numpy() for column in pc.list_flatten(joined).flatten())
-        found = pc.list_value_length(joined).fill_null(0).to_numpy()
-        ids[np.repeat(offsets[:-1], found) + places] = numbers
+        ids[ids == RARE] = np.where(codes > 0, codes, RARE)
         return chosen_entries(keys, ids, offsets, waiting)
 
-    sent = route.send(texts, at_once, _SLICE_BYTES)
-    if not vocabulary.joined_words:
+    sent = route.send(blocks.select(*id_blocks.IDS), of_block, id_blocks.SINGLY)
+    if not model.vocabulary.joined_words:
         return sent
-    return sent.union(route.send(_joined_extracts(texts, model), once_joined, _SLICE_BYTES))
-
-
-def _joined_extracts(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each text's ``key`` and ``extract``, with the place in it and the id of each joined word."""
-
-    def cut(batch: pa.Array):
-        hashes, offsets = smoothing.word_hashes(batch)
-        ids = model.vocabulary.ids[hashes]
-        infrequent = np.pad(ids == RARE, 2)
-        near = np.any([infrequent[shift : shift + len(ids)] for shift in range(5)], axis=0)
-        return hashes[near], ids[near], arrays.offsets_of(near)[offsets]
-
-    def extract(keys: pa.Array, batch: pa.Array):
-        _, ids, offsets = cut(batch)
-        return keys, arrays.to_lists(ids, offsets)
-
-    def locate(keys: pa.Array, batch: pa.Array):
-        hashes, ids, offsets = cut(batch)
-        places = np.flatnonzero(ids == RARE)
-        rows = np.searchsorted(offsets, places, "right") - 1
-        return keys.take(rows), places - offsets[rows], hashes[places].view(np.int64)
-
-    words = frames.map_slices(texts, locate, "key bigint, place int, word bigint")
-    ids = texts.sparkSession.read.schema(_IDS).parquet(f"{model.folder}/ids")
-    listed = F.collect_set(F.struct("place", "id")).alias("joined")
-    joined = materialize(words.join(ids, "word").groupBy("key").agg(listed))
-    extracts = frames.map_slices(texts, extract, "key bigint, extract array<int>")
-    # After a broadcast join, each task would keep two Python workers.
-    return extracts.where(F.size("extract") > 0).join(joined.hint("merge"), "key", "left")
+    return sent.union(route.send(extracts, of_extract, id_blocks.SINGLY))
 
 
 def _write_tries(texts: DataFrame, model: LanguageModel) -> None:
@@ -273,53 +250,61 @@ def _write_tries(texts: DataFrame, model: LanguageModel) -> None:
         write_trie(model.trie_file(shard), trigrams, model.vocabulary.smooth(trigrams, counts))
         return [[shard]]
 
-    route = _count_route(model)
+    spark, route = texts.sparkSession, _count_route(model)
+    blocks = materialize(id_blocks.blocks_of(texts.withColumn("doc_id", F.lit(0)), model.shared))
+    extracts = None
+    if model.vocabulary.joined_words:
+        extracts = id_blocks.extracts(blocks, _joined_codes(spark, model))
+    release_shuffles(spark)
     nothing = map(F.lit, route.wrap(*route.merge([])))
-    one_for_each = texts.sparkSession.range(model.shards).select("id", *nothing)
-    keyed = texts.select(F.xxhash64("text").alias("key"), "text")
-    sent = _send_trigrams(keyed, model, route, count).union(one_for_each)
+    one_for_each = spark.range(model.shards).select("id", *nothing)
+    sent = _send_trigrams(blocks, extracts, model, route, count).union(one_for_each)
     route.deliver(sent, build, "shard bigint").write.format("noop").mode("overwrite").save()
+    release(blocks)
 
 
-def _word_terms(texts: DataFrame, model: LanguageModel) -> tuple[DataFrame, DataFrame]:
-    """Token counts, unigram terms of the broadcast ids, and the shares of all other words.
+def _unigram_terms(blocks: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each text's token counts and unigram terms, with the rare class for any infrequent word."""
 
-    A ``share`` turns the unigram term of the rare class into the word's own. The n-grams need it
-    only ``within_rare``, as joined words stand in them for themselves.
-    """
-    vocabulary = model.vocabulary
-
-    def weigh(keys: pa.Array, doc_ids: pa.Array, batch: pa.Array):
-        hashes, offsets = smoothing.word_hashes(batch)
-        ids = vocabulary.ids[hashes]
-        is_rare = ids == RARE
-        rare_offsets = arrays.offsets_of(is_rare)[offsets]
-        terms = np.log10(vocabulary.unigram(np.insert(ids, offsets[1:], BORDER)))
+    def weigh(doc_ids: pa.Array, *columns: pa.Array):
+        keys, ids, offsets = id_blocks.open_block(*columns)
+        terms = np.log10(model.vocabulary.unigram(np.insert(ids, offsets[1:], BORDER)))
         return (
             keys,
-            doc_ids,
+            doc_ids.flatten(),
             np.diff(offsets) + 1,
-            np.diff(offsets - rare_offsets) + (vocabulary.counts[BORDER] > 0),
-            np.add.reduceat(terms, offsets[:-1] + np.arange(len(batch))),
-            arrays.to_lists(hashes[is_rare].view(np.int64), rare_offsets),
+            arrays.segment_sums(ids != RARE, offsets) + (model.vocabulary.counts[BORDER] > 0),
+            np.add.reduceat(terms, offsets[:-1] + np.arange(len(keys))),
         )
 
-    schema = """key bigint, doc_id bigint, n_tokens bigint, n_known bigint, unigrams double,
-        rare array<bigint>"""
-    weighed = materialize(frames.map_slices(texts, weigh, schema))
-    counts = _words(texts.sparkSession, model.folder).where(F.col("n") < model.frequent_count)
-    rare = weighed.select("key", F.explode("rare").alias("word")).join(counts, "word", "left")
-    share = F.log10(F.zeroifnull("n") + 1) - math.log10(vocabulary.rare_mass)
-    known = F.col("n").isNotNull().cast("bigint")
-    within_rare = F.when(F.zeroifnull("n") < model.min_count, share).alias("within_rare")
-    shares = rare.select("key", known.alias("n_known"), share.alias("share"), within_rare)
-    return weighed.drop("rare"), shares
+    schema = "key bigint, doc_id bigint, n_tokens bigint, n_known bigint, unigrams double"
+    texts = blocks.select("doc_ids", *id_blocks.IDS)
+    return frames.map_slices(texts, weigh, schema, id_blocks.SINGLY)
+
+
+def _shares(extracts: DataFrame, model: LanguageModel) -> DataFrame:
+    """For each text, how many of its infrequent words are known, and the sums of their shares.
+
+    A ``share`` turns the unigram term of the rare class into the word's own. The n-grams need it
+    only ``within_rare``, as joined words stand in them for themselves.
+    """
+
+    def weigh(*columns: pa.Array):
+        keys, ids, offsets, codes = id_blocks.open_extract(*columns)
+        counts = np.where(codes > 0, model.vocabulary.count(np.maximum(codes, 0)), -codes)
+        shares = np.log10(counts + 1) - math.log10(model.vocabulary.rare_mass)
+        per_text = partial(np.bincount, arrays.owners(offsets)[ids == RARE], minlength=len(keys))
+        known = per_text(counts > 0).astype(np.int64)
+        return keys, known, per_text(shares), per_text(shares * (counts < model.min_count))
+
+    schema = "key bigint, n_known bigint, share double, within_rare double"
+    return frames.map_slices(extracts, weigh, schema, id_blocks.SINGLY)
 
 
-def _ngram_terms(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """The log10 probability of the sequences of word ids under each key, in ``units``."""
+def _ngram_terms(blocks: DataFrame, extracts: DataFrame, model: LanguageModel) -> DataFrame:
+    """The log10 probability of the sequence of word ids under each key, in ``units``."""
     there = _request_route(model)
-    back = _answer_route(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    back = _answer_route(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def answer(shards: pa.Array, *columns: pa.Array) -> Entries:
         return parcels.sum_by_key(
@@ -328,7 +313,7 @@ def _ngram_terms(texts: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
     # Any task can open any shard, so a shard in great demand is split like any other.
-    requests = parcels.gather(_send_trigrams(texts, model, there, lambda *asked: asked))
+    requests = parcels.gather(_send_trigrams(blocks, extracts, model, there, lambda *asked: asked))
     answers = back.send(requests, answer, parcels.SLICE_BYTES)
     return back.deliver(answers, lambda _, *sums: sums, "key bigint, units bigint")
 

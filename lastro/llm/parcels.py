@@ -27,6 +27,10 @@ FAN_OUT = 8192
 SLICE_BYTES = 3 << 20
 
 _FOLD_AT = 2_000_000
+# A task gathers so many entries, from however many slices, before it packs them.
+_LOAD = 800_000
+# From this length on, a byte plane saves more by a code table of its own than the table costs.
+_LONG_PLANE = 1024
 
 # Keys, and a value for each.
 Entries = tuple[np.ndarray, np.ndarray]
@@ -35,7 +39,12 @@ Entries = tuple[np.ndarray, np.ndarray]
 def pack(values: np.ndarray) -> bytes:
     """Compress numbers byte plane by byte plane, so that their unused upper bytes cost nothing."""
     planes = np.ascontiguousarray(values).reshape(-1, 1).view(np.uint8).T
-    return zstandard.compress(planes.tobytes(), 1)
+    if planes.shape[1] < _LONG_PLANE:
+        return zstandard.compress(planes.tobytes(), 1)
+    stream = zstandard.ZstdCompressor(1).compressobj(planes.size)
+    end = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    parts = [stream.compress(plane.tobytes()) + stream.flush(end) for plane in planes]
+    return b"".join([*parts, stream.flush()])
 
 
 def unpack(packed: bytes, dtype=np.int64) -> np.ndarray:
@@ -86,18 +95,28 @@ class Route:
     def _hop(
         self, rows: DataFrame, entries: Callable[..., Entries], span: int, slice_bytes: int
     ) -> DataFrame:
-        def deal(*columns: pa.Array):
-            keys, values = entries(*columns)
-            if not len(keys):
-                return [[]] * (1 + len(self.columns))
+        schema = ", ".join(["destination bigint", *(f"{name} binary" for name in self.columns)])
+        make = frames.batch_maker(schema)
+
+        def deal(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
             hubs = self.address(keys) // span
             order = np.argsort(hubs.astype(np.min_scalar_type(hubs.max())), kind="stable")
             shares = (order[a:b] for a, b in pairwise(arrays.run_offsets(hubs[order])))
             made = ((int(hubs[s[0]]), *self.wrap(keys[s], values[s])) for s in shares)
-            return list(zip(*made, strict=True))
+            return make(list(zip(*made, strict=True)))
 
-        schema = ", ".join(["destination bigint", *(f"{name} binary" for name in self.columns)])
-        return frames.map_slices(rows, deal, schema, slice_bytes)
+        def run(batches):
+            held, size = [], 0
+            for piece in frames.slices(batches, slice_bytes):
+                held.append(entries(*piece.columns))
+                size += len(held[-1][0])
+                if size >= _LOAD:
+                    yield deal(*self.merge(held))
+                    held, size = [], 0
+            if size:
+                yield deal(*self.merge(held))
+
+        return rows.mapInArrow(run, schema)
 
 
 def spans(destinations: int) -> list[int]:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lastro.llm import parcels, smoothing
+from lastro.llm import language_model, parcels, smoothing
 from lastro.llm.elias_fano import EliasFano, pack_sorted
 from lastro.llm.language_model import load_language_model, score_texts, train_language_model
 from lastro.llm.ngram_trie import ABSENT, NARROW, WIDE, WORD_MASK, Trie, join_ids, write_trie
@@ -172,3 +172,31 @@ def test_no_training_texts_and_no_rows(spark):
     scored = score_texts(table(spark, [(1, "a b"), (1, "a b"), (None, None)]), untrained)
     assert Counter(scored.collect()) == {(1, 3, 0, 0.0, 0.0): 2, (None, 1, 0, 0.0, 0.0): 1}
     assert score_texts(table(spark, []), untrained).collect() == []
+
+
+def test_waves_give_the_same_scores_and_leave_only_those(spark, tmp_path, scratch, monkeypatch):
+    texts = documents(spark, [*ODD_TEXTS, *map(prose, range(20))])
+    model = train_language_model(texts, str(tmp_path / "model"), 20, 3000)
+    before = set(scratch.iterdir())
+    at_once = by_id(score_texts(texts, model))
+    assert len(set(scratch.iterdir()) - before) == 1
+
+    freed = []
+    monkeypatch.setattr(language_model, "_WAVE_BLOCKS", 1)
+    monkeypatch.setattr(language_model, "release_shuffles", freed.append)
+    assert by_id(score_texts(texts, model)) == at_once
+    assert len(freed) > 1 and len(set(scratch.iterdir()) - before) == 2
+
+
+def test_a_task_adds_up_its_slices_before_it_sends_them(spark):
+    route = language_model._answer_route(1)
+    rows = spark.range(0, 50, 1, 1)
+    (parcel,) = route.send(rows, lambda _: (np.arange(3), np.arange(3)), 1).collect()
+    assert [part.tolist() for part in route.unwrap(*parcel[1:])] == [[0, 1, 2], [0, 50, 100]]
+
+
+def test_ids_take_no_more_room_when_divided_among_more_parcels():
+    ids = np.exp2(np.random.default_rng(0).uniform(1, 20, 1 << 18)).astype(np.int32)
+    small = [parcels.pack(part) for part in np.split(ids, 16)]
+    assert np.array_equal(np.concatenate([parcels.unpack(p, np.int32) for p in small]), ids)
+    assert sum(map(len, small)) < 1.02 * len(parcels.pack(ids))
